@@ -1,0 +1,79 @@
+"""One-pass frequency sketch: mergeable Misra-Gries heavy hitters.
+
+Each task streams its rows batch by batch into at most ``k`` counters
+(Misra and Gries, 1982). Summaries merge by adding counters and cutting
+back to ``k`` (Agarwal et al., "Mergeable Summaries", PODS 2012), so the
+merged estimate of every key is a lower bound on its true count and falls
+short by at most N / (k + 1) rows, N being all rows. Memory per task is
+bounded by k plus one Arrow batch, whatever the number of distinct keys.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from airshed.session import ensure_checkpoint_dir
+
+
+def _cut(counts: pd.Series, k: int) -> pd.Series:
+    """Keep the k largest counters, each reduced by the (k+1)-th largest."""
+    if len(counts) <= k:
+        return counts
+    ordered = counts.sort_values(ascending=False, kind="mergesort")
+    floor = ordered.iloc[k]
+    kept = ordered.iloc[:k] - floor
+    return kept[kept > 0]
+
+
+def _partition_summary(k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        rows = 0
+        for pdf in batches:
+            rows += len(pdf)
+            batch = pdf["key"].value_counts()
+            counters = _cut(counters.add(batch, fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"key": counters.index.astype(str), "count": counters.values,
+                            "rows": 0})
+        # One extra row carries this task's total row count.
+        total = pd.DataFrame({"key": [None], "count": [0], "rows": [rows]})
+        yield pd.concat([out, total], ignore_index=True)
+    return summarise
+
+
+def heavy_hitters(df: DataFrame, key: F.Column, k: int) -> tuple[DataFrame, int]:
+    """Estimated counts of the frequent values of ``key`` in one pass.
+
+    Returns (estimates with columns key, count; total row count N). Every
+    estimate is <= the true count and >= true count - N / (k + 1).
+    """
+    keyed = df.select(key.cast("string").alias("key"))
+    summaries = keyed.mapInPandas(_partition_summary(k), "key string, count long, rows long")
+    merged = summaries.groupBy("key").agg(F.sum("count").alias("count"),
+                                          F.sum("rows").alias("rows"))
+    # The merged summary is read three times below; fix it once in the
+    # shared checkpoint folder so the pass over the data runs once.
+    ensure_checkpoint_dir(df.sparkSession)
+    merged = merged.checkpoint(eager=True)
+    total = merged.where(F.col("key").isNull()).select("rows").first()
+    n_rows = int(total["rows"]) if total and total["rows"] is not None else 0
+    counters = merged.where(F.col("key").isNotNull()).select("key", "count")
+    # Cut the merged counters back to k: subtract the (k+1)-th largest.
+    top = counters.orderBy(F.col("count").desc(), F.col("key")).limit(k + 1)
+    ranked = top.withColumn("_rn", F.row_number().over(
+        Window.orderBy(F.col("count").desc(), F.col("key"))))
+    floor_row = ranked.where(F.col("_rn") == k + 1).select("count").first()
+    floor = int(floor_row["count"]) if floor_row else 0
+    est = (counters.withColumn("count", F.col("count") - F.lit(floor))
+           .where(F.col("count") > 0))
+    return est, n_rows
+
+
+def counters_for(error_share: float) -> int:
+    """Counters needed so that the estimate error stays below error_share * N."""
+    return int(math.ceil(1.0 / error_share))

@@ -12,6 +12,7 @@ from airshed.operators.fires import (
     CLEANSED_COLUMNS, attach_fips, county_keys, large_fires, latest_per_key,
     project_fires, size_class_of)
 from airshed.operators.topk import top_k, top_k_per_group
+from airshed.sources.sinks import write_checked
 from airshed.sources.tables import read_table
 
 # Fire size (acres) from which a fire counts as large in summaries.
@@ -454,19 +455,7 @@ def run_fire_validation(spark: SparkSession, root: str, clean_target: str,
     """Write clean reports and whole failing reports (with their reason) to two
     tables, and return the number of rows per reason (NULL = clean)."""
     checked = fire_reasons(_reports(spark, root))
-    return _split_write(checked, clean_target, quarantine_target, mode)
-
-
-def _split_write(checked: DataFrame, clean_target: str, quarantine_target: str,
-                 mode: str) -> DataFrame:
-    spark = checked.sparkSession
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(clean_target)
-    checked.where(F.col("reason").isNotNull()).write.mode(mode).parquet(quarantine_target)
-    clean = spark.read.parquet(clean_target).agg(F.count(F.lit(1)).alias("rows")) \
-        .select(F.lit(None).cast("string").alias("reason"), "rows")
-    bad = spark.read.parquet(quarantine_target).groupBy("reason").agg(
-        F.count(F.lit(1)).alias("rows"))
-    return clean.unionByName(bad)
+    return write_checked(checked, clean_target, quarantine_target, mode)
 
 
 # ------------------------------------------------------------------ hotspots
