@@ -43,7 +43,7 @@ def _pipeline(labels: list[str] | None = None) -> Pipeline:
     stages = [
         StringIndexer(inputCol="state", outputCol="state_ix", handleInvalid="keep"),
         StringIndexer(inputCol="owner", outputCol="owner_ix", handleInvalid="keep"),
-        StringIndexer(inputCol="stat_cause_descr", outputCol="label", handleInvalid="skip"),
+        StringIndexer(inputCol="stat_cause_descr", outputCol="label", handleInvalid="keep"),
         VectorAssembler(inputCols=["month", "hour", "state_ix", "owner_ix", "log_size",
                                    "lat", "lon"], outputCol="features"),
         RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60,
