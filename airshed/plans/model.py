@@ -39,7 +39,7 @@ def cause_features(current: DataFrame) -> DataFrame:
         F.coalesce(F.col("longitude"), F.lit(0.0)).alias("lon"))
 
 
-def _pipeline(labels: list[str] | None = None) -> Pipeline:
+def _pipeline() -> Pipeline:
     stages = [
         StringIndexer(inputCol="state", outputCol="state_ix", handleInvalid="keep"),
         StringIndexer(inputCol="owner", outputCol="owner_ix", handleInvalid="keep"),

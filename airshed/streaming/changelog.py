@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airshed.operators.fires import latest_per_key
 
@@ -28,9 +30,16 @@ def changelog_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def current_rows(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
-    """The latest row of every key in the change log (batch id column dropped)."""
-    log = spark.read.parquet(table_dir)
+def current_rows(spark: SparkSession, table_dir: str, keys: list[str],
+                 schema: StructType) -> DataFrame:
+    """The latest row of every key in the change log (batch id column dropped).
+
+    A stream that never emitted a row leaves no log; its table is empty.
+    """
+    try:
+        log = spark.read.parquet(table_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
     return latest_per_key(log, keys, [BATCH_COLUMN]).drop(BATCH_COLUMN)
 
 
@@ -42,3 +51,13 @@ def run_to_end(stream: DataFrame, checkpoint: str, table_dir: str,
              .foreachBatch(changelog_writer(table_dir))
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def compact(spark: SparkSession, table_dir: str, keys: list[str], target: str) -> None:
+    """Fold the change log into one snapshot table at ``target`` (a new folder).
+
+    Readers can switch to the snapshot and the log can then be trimmed by
+    whoever owns the storage; nothing is deleted here.
+    """
+    log = spark.read.parquet(table_dir)
+    latest_per_key(log, keys, [BATCH_COLUMN]).write.mode("errorifexists").parquet(target)

@@ -49,7 +49,7 @@ def hourly_rollup_stream(spark: SparkSession, folder: str, schema: StructType,
     """
     summary = hourly_rollup(landing_stream(spark, folder, schema))
     run_to_end(summary, f"{state_dir}/checkpoint", f"{state_dir}/table")
-    return current_rows(spark, f"{state_dir}/table", SUMMARY_KEY)
+    return current_rows(spark, f"{state_dir}/table", SUMMARY_KEY, summary.schema)
 
 
 def fire_upsert_stream(spark: SparkSession, folder: str, schema: StructType,
@@ -64,7 +64,7 @@ def fire_upsert_stream(spark: SparkSession, folder: str, schema: StructType,
               .agg(F.max_by(F.struct(*FIRE_STREAM_COLUMNS[1:]), "reported_at").alias("r"))
               .select("fod_id", *[F.col(f"r.{c}").alias(c) for c in FIRE_STREAM_COLUMNS[1:]]))
     run_to_end(latest, f"{state_dir}/checkpoint", f"{state_dir}/table")
-    return current_rows(spark, f"{state_dir}/table", ["fod_id"])
+    return current_rows(spark, f"{state_dir}/table", ["fod_id"], latest.schema)
 
 
 def pm25_alerts(samples: DataFrame, level: float = ALERT_LEVEL,
@@ -85,7 +85,7 @@ def pm25_alert_stream(spark: SparkSession, folder: str, schema: StructType,
     """PM2.5 alerts kept current as samples land; late samples still count."""
     alerts = pm25_alerts(landing_stream(spark, folder, schema), level)
     run_to_end(alerts, f"{state_dir}/checkpoint", f"{state_dir}/table")
-    return current_rows(spark, f"{state_dir}/table", ALERT_KEY)
+    return current_rows(spark, f"{state_dir}/table", ALERT_KEY, alerts.schema)
 
 
 _NUM = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
