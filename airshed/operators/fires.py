@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions import county_key, doy_to_date
@@ -71,16 +71,17 @@ def attach_fips(fires: DataFrame, crosswalk: DataFrame, state: str = "STATE",
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` values.
 
-    ``max_by`` over a struct of all columns aggregates partially on the map
-    side, so a key repeated millions of times (re-sent reports) shrinks to
-    one row per task before the shuffle. Rows tied on ``order`` must be
+    Exact copies are dropped first with a hash aggregation that runs partly
+    on the map side, so a row re-sent millions of times shrinks to one row
+    per task before any shuffle. The survivors (revisions of a key) are
+    ranked with a window on the key. Rows tied on ``order`` must be
     identical for the result to be unique; here ties are exact copies.
+    (max_by over a struct of strings would plan as a sort-based aggregate,
+    which measured slower.)
     """
-    cols = df.columns
-    ordering = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    packed = (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_row")))
-    return packed.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    return (df.dropDuplicates().withColumn("_rank", F.row_number().over(w))
+            .where(F.col("_rank") == 1).drop("_rank"))
 
 
 def size_class_of(acres: F.Column) -> F.Column:
