@@ -16,6 +16,7 @@ from airshed.operators.readings import (
     daily_rollup, hourly_rollup, project_daily,
     project_hourly, reduction_audit as audit_of, rollup_all)
 from airshed.operators.topk import top_k_per_group
+from airshed.session import fresh_folder
 from airshed.sources.tables import read_table
 
 # PM2.5 (FRM/FEM) parameter code and the daily-mean level counted as high.
@@ -172,6 +173,17 @@ def run_hourly_rollup(spark: SparkSession, root: str, target: str,
     return write_summary(aq_hourly_rollup(spark, root), target, mode)
 
 
+def parquet_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Write the hourly summary to a fresh Parquet folder and read it back.
+
+    The folder is new under the session's checkpoint root, so the default
+    'errorifexists' mode applies to an empty target.
+    """
+    target = fresh_folder(spark, "parquet_sink")
+    run_hourly_rollup(spark, root, target)
+    return spark.read.parquet(target)
+
+
 def run_daily_rollup(spark: SparkSession, root: str, target: str,
                      mode: str = "errorifexists") -> dict[str, int]:
     """Roll up the daily summaries of ``root`` into a Parquet table at ``target``."""

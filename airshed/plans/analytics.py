@@ -127,13 +127,15 @@ def smoke_episode_regions(spark: SparkSession, root: str) -> DataFrame:
 def approx_site_reach(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct monitoring sites per parameter and year.
 
-    HyperLogLog++ with 1% relative standard deviation; the site triple is
-    encoded as JSON so a NULL part stays distinct from any text.
+    HyperLogLog++ with 1% relative standard deviation. The site triple is
+    hashed together with its NULL flags, so a NULL part stays distinct from
+    any text and NULLs in different positions stay apart.
     """
     cols = ["parameter_code", "date_local", "state_code", "county_code", "site_num"]
     rows = (read_table(spark, root, "hourly_samples").select(*cols)
             .unionByName(read_table(spark, root, "daily_summaries").select(*cols)))
-    site = F.to_json(F.array("state_code", "county_code", "site_num"))
+    parts = ["state_code", "county_code", "site_num"]
+    site = F.xxhash64(*parts, *[F.col(c).isNull() for c in parts])
     return (rows.withColumn("year", F.year(iso_date("date_local")))
             .where(F.col("year").isNotNull())
             .groupBy("parameter_code", "year")
@@ -213,21 +215,33 @@ def upsert_latest(current: DataFrame, updates: DataFrame, keys: list[str],
     return latest_per_key(current.unionByName(updates), keys, [order])
 
 
-def write_current_samples(spark: SparkSession, current_path: str | None, updates: DataFrame,
-                          target: str) -> str:
-    """Upsert a batch of samples into the current-samples table.
+def merge_into_table(spark: SparkSession, current_path: str | None, updates: DataFrame,
+                     keys: list[str], order: str, target: str) -> str:
+    """Upsert a batch into a current-record table keyed by ``keys``.
 
     The merged table is written to ``target`` (a new version folder) rather
     than over the table being read; readers switch to it afterwards.
     """
     if current_path:
-        merged = upsert_latest(spark.read.parquet(current_path), updates, SAMPLE_KEY, "landed_at")
+        merged = upsert_latest(spark.read.parquet(current_path), updates, keys, order)
     else:
-        merged = latest_per_key(updates, SAMPLE_KEY, ["landed_at"])
+        merged = latest_per_key(updates, keys, [order])
     merged.write.mode("errorifexists").parquet(target)
     return target
 
 
+def write_current_samples(spark: SparkSession, current_path: str | None, updates: DataFrame,
+                          target: str) -> str:
+    """Upsert hourly samples into the current-samples table (natural key)."""
+    return merge_into_table(spark, current_path, updates, SAMPLE_KEY, "landed_at", target)
+
+
+def write_current_fires(spark: SparkSession, current_path: str | None, updates: DataFrame,
+                        target: str) -> str:
+    """Upsert fire reports into the fires table keyed by fod_id."""
+    return merge_into_table(spark, current_path, updates, ["fod_id"], "reported_at", target)
+
+
 def sample_reasons(samples: DataFrame) -> DataFrame:
     """Samples with ``reason``: the first failed check, NULL when clean."""
     def digits(c: str, n: int) -> F.Column:

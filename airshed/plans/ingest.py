@@ -209,12 +209,9 @@ def zip_member_scan(spark: SparkSession, root: str) -> DataFrame:
     return zips.long_form(zips.member_lines(read_table(spark, root, "archive_blobs")))
 
 
-def csv_member_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Header and shape checks of every archive member before extraction.
-
-    A member's header is compared, in order, with the header most members
-    of the same granularity carry; members of other archives get NULL.
-    """
+def _facts_with_usual_header(spark: SparkSession, root: str) -> DataFrame:
+    """Member facts with their granularity and the header most members of
+    that granularity carry (NULL granularity for other archives)."""
     facts = zips.member_facts(read_table(spark, root, "archive_blobs")).withColumn(
         "granularity",
         F.when(F.col("archive").startswith("daily_") & ~F.col("archive").startswith("daily_aqi_"),
@@ -223,7 +220,16 @@ def csv_member_validation(spark: SparkSession, root: str) -> DataFrame:
              .groupBy("granularity", "header").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("granularity")
              .agg(F.max_by("header", F.struct("n", F.array_join("header", ","))).alias("usual")))
-    checked = facts.join(broadcast_if_small(usual), "granularity", "left")
+    return facts.join(broadcast_if_small(usual), "granularity", "left")
+
+
+def csv_member_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Header and shape checks of every archive member before extraction.
+
+    A member's header is compared, in order, with the header most members
+    of the same granularity carry; members of other archives get NULL.
+    """
+    checked = _facts_with_usual_header(spark, root)
     return checked.select(
         "archive", "member",
         F.when(F.col("granularity").isNotNull(), F.col("header") == F.col("usual"))
@@ -277,7 +283,7 @@ def ingest_archives(spark: SparkSession, root: str, landing: str, ledger_path: s
     1. Members already in the ledger (by category and member name) are
        skipped; the ledger starts from the table ``extracted_members`` and
        lives as Parquet at ``ledger_path``.
-    2. Members whose header differs from the usual header of their
+    2. Members whose column set differs from the usual header of their
        granularity are written to ``quarantine_path`` instead of landing.
     3. The remaining members' rows are landed (see land_new_members), and
        only then are they appended to the ledger, so a stop between the two
@@ -293,7 +299,11 @@ def ingest_archives(spark: SparkSession, root: str, landing: str, ledger_path: s
     members = _routed_members(spark, root)
     new = members.join(ledger.select("category", "member").distinct(),
                        ["category", "member"], "left_anti")
-    checks = csv_member_validation(spark, root).select("archive", "member", "header_ok")
+    # Rows land bound by header name, so only a different column set (a
+    # missing, extra or renamed column) would be misread; order does not matter.
+    checks = _facts_with_usual_header(spark, root).select(
+        "archive", "member",
+        (F.array_sort("header") == F.array_sort("usual")).alias("header_ok"))
     judged = new.join(checks, ["archive", "member"], "left")
     ckpt = judged.select("category", "archive", "member", "data_rows",
                          F.coalesce("header_ok", F.lit(True)).alias("header_ok"))

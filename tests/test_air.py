@@ -100,3 +100,11 @@ def test_single_shuffle_rollup(spark, root):
         .queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_parquet_sink_round_trip(spark, small_root):
+    back = air.parquet_sink(spark, small_root)
+    direct = air.aq_hourly_rollup(spark, small_root)
+    assert [(f.name, f.dataType) for f in back.schema] == \
+        [(f.name, f.dataType) for f in direct.schema]
+    assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0

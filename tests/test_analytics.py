@@ -159,3 +159,13 @@ def test_hourly_validation_write(spark, small_root, tmp_path):
                                              str(tmp_path / "bad"))
     assert sum(r.rows for r in counts.collect()) == \
         spark.read.parquet(f"{small_root}/hourly_samples.parquet").count()
+
+
+def test_fire_table_merge_round_trip(spark, small_root, tmp_path):
+    reports = spark.read.parquet(f"{small_root}/fire_reports.parquet")
+    a, b = reports.randomSplit([0.5, 0.5], seed=3)
+    first = analytics.write_current_fires(spark, None, a, str(tmp_path / "v1"))
+    second = analytics.write_current_fires(spark, first, b, str(tmp_path / "v2"))
+    merged = spark.read.parquet(second)
+    want = analytics.fires.fire_report_upsert(spark, small_root)
+    assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
