@@ -283,13 +283,13 @@ def daily_hourly_agreement(spark: SparkSession, root: str) -> DataFrame:
     h = aq_hourly_rollup(spark, root).select(
         "PCODE", "RECORD_DATE", "STCOUNTYFP", F.col("MEAN").alias("hourly_mean"))
     # Both sides come out of aggregations keyed on the join key, so the full
-    # outer join reuses their partitioning and adds no shuffle.
+    # outer join reuses their partitioning and adds no shuffle. The key
+    # columns are never NULL (missing code parts are written as '*'), so a
+    # plain key join matches exactly.
     key = ["PCODE", "RECORD_DATE", "STCOUNTYFP"]
-    joined = d.join(h, on=[d[k].eqNullSafe(h[k]) for k in key], how="full")
-    return joined.select(
-        *[F.coalesce(d[k], h[k]).alias(k) for k in key],
-        "daily_mean", "hourly_mean",
-        (F.col("hourly_mean") - F.col("daily_mean")).alias("diff"))
+    joined = d.join(h, on=key, how="full")
+    return joined.select(*key, "daily_mean", "hourly_mean",
+                         (F.col("hourly_mean") - F.col("daily_mean")).alias("diff"))
 
 
 DAILY_HOURLY_AGREEMENT_SQL = f"""

@@ -36,7 +36,8 @@ def fire_links(points: DataFrame, degrees: float = COMPLEX_DEGREES,
     placed in grid cells of ``degrees`` x ``degrees`` x (days + 1) days; any
     two fires of one cell are linked, so a cell is wired as a star around
     its smallest id instead of as all pairs. Fires of neighbouring cells are
-    paired through an equi-join on the cell and then checked exactly.
+    matched through an equi-join on the cell and checked exactly, and each
+    pair of linked cells contributes a single edge.
     """
     span = days + 1
     cells = points.select(
@@ -53,15 +54,20 @@ def fire_links(points: DataFrame, degrees: float = COMPLEX_DEGREES,
     probes = cells.select(
         F.col("fod_id").alias("a_id"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
         F.col("day").alias("a_day"), F.explode(offsets).alias("o"),
-        "cy", "cx", "ct").select(
-        "a_id", "a_lat", "a_lon", "a_day",
-        (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cx") + F.col("o.dx")).alias("cx"),
-        (F.col("ct") + F.col("o.dt")).alias("ct"))
+        F.col("cy").alias("hy"), F.col("cx").alias("hx"), F.col("ct").alias("ht")).select(
+        "a_id", "a_lat", "a_lon", "a_day", "hy", "hx", "ht",
+        (F.col("hy") + F.col("o.dy")).alias("cy"), (F.col("hx") + F.col("o.dx")).alias("cx"),
+        (F.col("ht") + F.col("o.dt")).alias("ct"))
     near = probes.join(cells, ["cy", "cx", "ct"]).where(
         (F.abs(F.col("a_lat") - F.col("lat")) <= degrees)
         & (F.abs(F.col("a_lon") - F.col("lon")) <= degrees)
         & (F.abs(F.col("a_day") - F.col("day")) <= days))
-    cross = near.select(F.col("a_id").alias("src"), F.col("fod_id").alias("dst"))
+    # Every cell is a clique tied to its leader, so one link per pair of
+    # linked cells connects them; the exact-checked pairs of two dense cells
+    # shrink to one edge (partially on the map side) before the components.
+    cross = (near.groupBy("hy", "hx", "ht", "cy", "cx", "ct")
+             .agg(F.min("a_id").alias("src"), F.min("fod_id").alias("dst"))
+             .select("src", "dst"))
     return star.unionByName(cross)
 
 
