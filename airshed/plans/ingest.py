@@ -304,8 +304,8 @@ def ingest_archives(spark: SparkSession, root: str, landing: str, ledger_path: s
     checks = _facts_with_usual_header(spark, root).select(
         "archive", "member",
         (F.array_sort("header") == F.array_sort("usual")).alias("header_ok"))
-    judged = new.join(checks, ["archive", "member"], "left")
-    ckpt = judged.select("category", "archive", "member", "data_rows",
+    with_checks = new.join(checks, ["archive", "member"], "left")
+    ckpt = with_checks.select("category", "archive", "member", "data_rows",
                          F.coalesce("header_ok", F.lit(True)).alias("header_ok"))
     # Cut lineage in the shared checkpoint folder: the member list is fixed
     # before anything is written, even if an executor is lost later.
