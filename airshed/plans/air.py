@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.functions import fips, granularity, iso_date, to_float
+from airshed.functions.aqi import PM25_BREAKPOINTS, pm25_aqi, pm25_category
 from airshed.operators.readings import (
     daily_rollup, hourly_rollup, project_daily,
     project_hourly, reduction_audit as audit_of, rollup_all)
@@ -463,3 +464,31 @@ r AS (SELECT CAST(year(day) AS INTEGER) AS year,
              STCOUNTYFP, day AS RECORD_DATE, MEAN FROM p)
 SELECT * FROM r WHERE rank <= 10
 """
+
+
+def county_daily_aqi(spark: SparkSession, root: str) -> DataFrame:
+    """Daily PM2.5 Air Quality Index and category per county.
+
+    From PM2.5 county-day means with a valid date; the mean is truncated to
+    one decimal and placed in the published breakpoint bands.
+    """
+    days = _pm25_days(spark, root)
+    return days.select("STCOUNTYFP", F.col("day").alias("RECORD_DATE"), "MEAN",
+                       pm25_aqi(F.col("MEAN")).alias("AQI"),
+                       pm25_category(F.col("MEAN")).alias("CATEGORY"))
+
+
+def _sql_aqi_case(value: str) -> str:
+    c = f"floor({value} * 10) / 10"
+    index = " ".join(
+        f"WHEN {c} BETWEEN {lo} AND {hi} THEN CAST(round(({ihi} - {ilo}) / ({hi} - {lo}) * "
+        f"({c} - {lo}) + {ilo}) AS INTEGER)" for lo, hi, ilo, ihi, _ in PM25_BREAKPOINTS)
+    name = " ".join(f"WHEN {c} BETWEEN {lo} AND {hi} THEN '{n}'"
+                    for lo, hi, _, _, n in PM25_BREAKPOINTS)
+    return f"CASE {index} END AS AQI, CASE {name} END AS CATEGORY"
+
+
+COUNTY_DAILY_AQI_SQL = f"""
+SELECT STCOUNTYFP, day AS RECORD_DATE, MEAN, {_sql_aqi_case('MEAN')}
+FROM ({_SQL_PM25_DAYS})
+"""

@@ -28,6 +28,7 @@ ORACLE_CASES = [
     (air.county_monthly_air, air.COUNTY_MONTHLY_AIR_SQL),
     (air.pm25_rolling_week, air.PM25_ROLLING_WEEK_SQL),
     (air.worst_county_days, air.WORST_COUNTY_DAYS_SQL),
+    (air.county_daily_aqi, air.COUNTY_DAILY_AQI_SQL),
 ]
 
 
@@ -108,3 +109,14 @@ def test_parquet_sink_round_trip(spark, small_root):
     assert [(f.name, f.dataType) for f in back.schema] == \
         [(f.name, f.dataType) for f in direct.schema]
     assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
+
+
+def test_pm25_aqi_by_hand(spark):
+    from airshed.functions.aqi import pm25_aqi, pm25_category
+    vals = [(0.0,), (9.0,), (9.05,), (12.0,), (35.49,), (35.5,), (55.5,), (500.0,), (None,)]
+    df = spark.createDataFrame(vals, "c double")
+    got = [(r.a, r.k) for r in df.select(pm25_aqi(F.col("c")).alias("a"),
+                                         pm25_category(F.col("c")).alias("k")).collect()]
+    assert got == [(0, "Good"), (50, "Good"), (50, "Good"), (56, "Moderate"),
+                   (100, "Moderate"), (101, "Unhealthy for Sensitive Groups"),
+                   (151, "Unhealthy"), (None, None), (None, None)]
