@@ -61,8 +61,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     current = _canonical(edges, src, dst).checkpoint(eager=True)
     for _ in range(MAX_ROUNDS):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        unchanged = (nxt.exceptAll(current).limit(1).count() == 0
-                     and current.exceptAll(nxt).limit(1).count() == 0)
+        # Both tables are distinct edge sets, so they are equal exactly when
+        # the symmetric difference is empty; one small job checks that.
+        unchanged = (nxt.exceptAll(current).unionByName(current.exceptAll(nxt))
+                     .limit(1).count() == 0)
         current = nxt
         if unchanged:
             break
