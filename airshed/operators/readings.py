@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from airshed.functions import fips, granularity, to_float
 
@@ -39,6 +40,17 @@ def _labels() -> list[F.Column]:
     ]
 
 
+def _rollup_labels() -> list[F.Column]:
+    """Label columns for the roll-up: coordinates stay text until the
+    distinct step, so only the few distinct values per group are parsed."""
+    return [c if name not in ("LATITUDE", "LONGITUDE") else F.col(name.lower()).alias(name)
+            for c, name in zip(_labels(), _LABEL_NAMES)]
+
+
+_LABEL_NAMES = ["STATE_CODE", "COUNTY_CODE", "STATE_LONG", "COUNTY", "SITE_NUM", "LATITUDE",
+                "LONGITUDE", "RECORD_DATE", "PCODE", "PNAME"]
+
+
 def project_hourly(samples: DataFrame) -> DataFrame:
     """Hourly sample columns the roll-up needs; VALUE is the measurement."""
     return samples.select(*_labels(), to_float("sample_measurement").alias("VALUE"))
@@ -50,19 +62,26 @@ def project_daily(summaries: DataFrame) -> DataFrame:
                             to_float("first_max_value").alias("MAX"))
 
 
-def _distinct_mean(values: F.Column) -> F.Column:
-    """Mean of the distinct non-NULL values of a float column, as float.
+def _distinct_mean(values: F.Column, as_text: bool) -> F.Column:
+    """Mean of the distinct non-NULL float values of a column, as float.
 
-    collect_set keeps one copy of each value per group; summing the sorted
-    set makes the result independent of row order.
+    collect_set keeps one copy of each value per group; for a text column
+    the set's members are converted after the shuffle and deduplicated
+    again as floats, so per row nothing is parsed. Summing the sorted set
+    makes the result independent of row order.
     """
-    vals = F.sort_array(F.collect_set(values))
+    vals = F.collect_set(values)
+    if as_text:
+        vals = F.array_distinct(F.filter(F.transform(vals, lambda x: to_float(x)),
+                                         lambda x: x.isNotNull()))
+    vals = F.array_sort(vals)
     total = F.aggregate(vals, F.lit(0.0).cast("double"),
                         lambda acc, x: acc + x.cast("double"))
     return F.try_divide(total, F.size(vals)).cast("float")
 
 
-def summary_aggregates(mean_input: str, max_input: str) -> list[F.Column]:
+def summary_aggregates(mean_input: str, max_input: str,
+                       coords_as_text: bool = False) -> list[F.Column]:
     """The aggregate columns of the county-day summary.
 
     Labels take the smallest non-NULL value (repeatable, unlike first()).
@@ -75,8 +94,8 @@ def summary_aggregates(mean_input: str, max_input: str) -> list[F.Column]:
         F.min("STATE_LONG").alias("STATE_LONG"),
         F.min("COUNTY").alias("COUNTY"),
         F.size(F.collect_set("SITE_NUM")).cast("long").alias("SITE_COUNT"),
-        _distinct_mean(F.col("LATITUDE")).alias("LATITUDE"),
-        _distinct_mean(F.col("LONGITUDE")).alias("LONGITUDE"),
+        _distinct_mean(F.col("LATITUDE"), coords_as_text).alias("LATITUDE"),
+        _distinct_mean(F.col("LONGITUDE"), coords_as_text).alias("LONGITUDE"),
         F.avg(mean_input).alias("MEAN"),
         F.max(max_input).cast("float").alias("MAX"),
         F.count(F.lit(1)).alias("REC_COUNT"),
@@ -89,22 +108,27 @@ def county_day_rollup(readings: DataFrame, mean_input: str, max_input: str,
 
     ``mean_input`` feeds MEAN (an unweighted average, NULLs skipped) and
     ``max_input`` feeds MAX. ``extra_keys`` (for example the category) lead
-    the grouping key and the output.
+    the grouping key and the output. LATITUDE and LONGITUDE may be floats or
+    the raw text (converted after deduplication).
     """
+    as_text = isinstance(readings.schema["LATITUDE"].dataType, StringType)
     keyed = readings.withColumn("STCOUNTYFP", fips("STATE_CODE", "COUNTY_CODE"))
     return (keyed.groupBy(*extra_keys, *SUMMARY_KEY)
-            .agg(*summary_aggregates(mean_input, max_input))
+            .agg(*summary_aggregates(mean_input, max_input, as_text))
             .select(*extra_keys, *SUMMARY_COLUMNS))
 
 
 def hourly_rollup(samples: DataFrame) -> DataFrame:
     """County-day summary of raw hourly samples; one value feeds MEAN and MAX."""
-    return county_day_rollup(project_hourly(samples), "VALUE", "VALUE")
+    readings = samples.select(*_rollup_labels(), to_float("sample_measurement").alias("VALUE"))
+    return county_day_rollup(readings, "VALUE", "VALUE")
 
 
 def daily_rollup(summaries: DataFrame) -> DataFrame:
     """County-day summary of raw daily summaries: mean of means, max of maxima."""
-    return county_day_rollup(project_daily(summaries), "MEAN", "MAX")
+    readings = summaries.select(*_rollup_labels(), to_float("arithmetic_mean").alias("MEAN"),
+                                to_float("first_max_value").alias("MAX"))
+    return county_day_rollup(readings, "MEAN", "MAX")
 
 
 def routed_readings(hourly: DataFrame, daily: DataFrame) -> DataFrame:
@@ -115,10 +139,10 @@ def routed_readings(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     rule. Categories whose name holds neither 'daily' nor 'hourly' are
     dropped before the shuffle.
     """
-    h = hourly.select("category", *_labels(),
+    h = hourly.select("category", *_rollup_labels(),
                       to_float("sample_measurement").alias("MEAN_IN"))
     h = h.withColumn("MAX_IN", F.col("MEAN_IN"))
-    d = daily.select("category", *_labels(),
+    d = daily.select("category", *_rollup_labels(),
                      to_float("arithmetic_mean").alias("MEAN_IN"),
                      to_float("first_max_value").alias("MAX_IN"))
     return h.unionByName(d).where(granularity("category").isNotNull())
