@@ -320,3 +320,59 @@ def ingest_archives(spark: SparkSession, root: str, landing: str, ledger_path: s
      .partitionBy("category", "archive", "member").parquet(landing))
     good.write.mode("append").parquet(ledger_path)
     return todo.select("category", "archive", "member", "data_rows", "header_ok")
+
+
+# ------------------------------------------------------------ archive roll-up
+
+# Table columns the roll-up reads, by the rule that turns a CSV header name
+# into a column name (lower case, spaces to underscores, '1st' to 'first').
+ROLLUP_COLUMNS = [
+    "state_code", "county_code", "site_num", "parameter_code", "latitude", "longitude",
+    "parameter_name", "date_local", "state_name", "county_name", "sample_measurement",
+    "arithmetic_mean", "first_max_value",
+]
+
+
+def column_name(header_name: F.Column) -> F.Column:
+    """Table column name of a CSV header name: '1st Max Value' -> 'first_max_value'."""
+    lowered = F.lower(F.trim(header_name))
+    return F.regexp_replace(F.regexp_replace(lowered, "^1st ", "first "), " +", "_")
+
+
+def archive_readings(blobs: DataFrame, catalog: DataFrame,
+                     columns: list[str] = ROLLUP_COLUMNS) -> DataFrame:
+    """Readings straight from landed archives: one row per data line of every
+    routed member, with ``category`` and the named columns as text.
+
+    Fields are bound by the member's own header names, so members with the
+    same columns in another order read the same; a column a member lacks,
+    or an empty field, is NULL. Runs as one plan: scan, route, parse, project.
+    """
+    named = blobs.select("path", "content", path_tail("path").alias("archive"))
+    routed = route_by_prefix(named.select("archive"), catalog, "archive")
+    lines = zips.member_lines(named.join(routed.select("archive").distinct(), "archive",
+                                         "left_semi"))
+    names = F.transform("header", lambda h: column_name(h))
+    bound = lines.select("archive", "member", "line_no", names.alias("names"), "fields")
+    def field(c: str) -> F.Column:
+        value = F.get(F.col("fields"), F.array_position(F.col("names"), c).cast("int") - 1)
+        # As with Spark's CSV reader, an empty field reads as NULL.
+        return F.when(value != "", value).alias(c)
+    wide = bound.select("archive", *[field(c) for c in columns])
+    return wide.join(broadcast_if_small(routed), "archive").drop("archive")
+
+
+def archive_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """County-day summaries of every category computed from the landed archives.
+
+    The archive-to-summary path in one plan: route archives to categories,
+    read members by header name, and roll each category up by its rule.
+    """
+    from airshed.operators.readings import rollup_all
+
+    readings = archive_readings(read_table(spark, root, "archive_blobs"),
+                                read_table(spark, root, "category_catalog"))
+    hourly = readings.where(F.col("category").contains("hourly")
+                            & ~F.col("category").contains("daily"))
+    daily = readings.where(F.col("category").contains("daily"))
+    return rollup_all(hourly, daily)

@@ -104,3 +104,42 @@ def test_category_sink_reads_one_category(spark, small_root):
     assert cats
     one = stored.where(F.col("category") == cats[0])
     assert one.select("category").distinct().count() == 1
+
+
+def test_archive_rollup_equals_table_rollup(spark, tmp_path):
+    from airshed.operators.readings import hourly_rollup
+    # Made-up readings, written once as rows and once as a zipped CSV whose
+    # header is in another order.
+    rows = [("06", "013", "0001", "88101", "37.5", "-121.0", "PM2.5", "2020-08-01", "S", "C", " 12.5"),
+            ("06", "013", "0002", "88101", "37.6", "-121.1", "PM2.5", "2020-08-01", "S", "C", "n/a"),
+            ("06", None, "0003", "88101", "37.6", "-121.1", "PM2.5", "2020-08-01", "S", "C", "30")]
+    cols = ["state_code", "county_code", "site_num", "parameter_code", "latitude", "longitude",
+            "parameter_name", "date_local", "state_name", "county_name", "sample_measurement"]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+    header = ["Sample Measurement", "State Code", "County Code", "Site Num", "Parameter Code",
+              "Latitude", "Longitude", "Parameter Name", "Date Local", "State Name", "County Name"]
+    order = [10, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9]
+    text = ",".join(f'"{h}"' for h in header) + "\n" + "".join(
+        ",".join(f'"{r[i]}"' if r[i] is not None else "" for i in order) + "\n" for r in rows)
+    blob = spark.createDataFrame([("s3://b/input/aq_data/hourly_88101_2020.zip",
+                                   _zip({"hourly_88101_2020.csv": text.encode()}))],
+                                 "path string, content binary")
+    catalog = spark.createDataFrame([("hourly_88101", "pm25_frm_hourly_summary")],
+                                    "prefix string, category string")
+    readings = ingest.archive_readings(blob, catalog)
+    assert readings.where(F.col("category") != "pm25_frm_hourly_summary").count() == 0
+    got = hourly_rollup(readings)
+    want = hourly_rollup(table)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_archive_rollup_counts_every_line(spark, root):
+    out = ingest.archive_rollup(spark, root)
+    facts = ingest.csv_member_validation(spark, root)
+    routed = ingest.member_status(spark, root).select("category", "archive", "member")
+    lines = routed.join(facts, ["archive", "member"]).groupBy("category").agg(
+        F.sum("data_rows").alias("n"))
+    summed = out.groupBy("category").agg(F.sum("REC_COUNT").alias("n"))
+    routed_lines = lines.where(F.col("n") > 0)
+    assert summed.exceptAll(routed_lines).count() == 0
+    assert routed_lines.exceptAll(summed).count() == 0
