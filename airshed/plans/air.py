@@ -492,3 +492,26 @@ COUNTY_DAILY_AQI_SQL = f"""
 SELECT STCOUNTYFP, day AS RECORD_DATE, MEAN, {_sql_aqi_case('MEAN')}
 FROM ({_SQL_PM25_DAYS})
 """
+
+
+def csv_category_rollup(spark: SparkSession, csv_root: str, category: str,
+                        header: list[str]) -> DataFrame:
+    """Roll up one category folder of unzipped CSV files (``<csv_root>/<category>/*.csv``).
+
+    ``header`` is the expected CSV header; files whose header differs fail
+    the read. Columns are bound by name and renamed to table columns
+    ('1st Max Value' -> first_max_value), then the category's rule (daily or
+    hourly, from its name) applies. A category naming neither returns no rows.
+    """
+    from airshed.plans.ingest import column_name_of
+    from airshed.sources.csv import read_category_csv
+
+    raw = read_category_csv(spark, csv_root, category, header)
+    names = [column_name_of(h) for h in header]
+    table = raw.toDF(*names).withColumn("category", F.lit(category))
+    rule = "daily" if "daily" in category else "hourly" if "hourly" in category else None
+    if rule == "daily":
+        return daily_rollup(table)
+    if rule == "hourly":
+        return hourly_rollup(table)
+    return hourly_rollup(table).limit(0)

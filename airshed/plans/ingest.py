@@ -8,6 +8,8 @@ repeat nothing and no list ever passes through the driver.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -339,6 +341,12 @@ def column_name(header_name: F.Column) -> F.Column:
     return F.regexp_replace(F.regexp_replace(lowered, "^1st ", "first "), " +", "_")
 
 
+def column_name_of(header_name: str) -> str:
+    """The same rule for a header name known up front (file metadata)."""
+    lowered = header_name.strip().lower()
+    return re.sub(" +", "_", re.sub("^1st ", "first ", lowered))
+
+
 def archive_readings(blobs: DataFrame, catalog: DataFrame,
                      columns: list[str] = ROLLUP_COLUMNS) -> DataFrame:
     """Readings straight from landed archives: one row per data line of every

@@ -62,3 +62,46 @@ def test_archive_folder_round_trip(spark, tmp_path):
     rows = zips.long_form(zips.member_lines(zips.read_archives(spark, str(folder)))).collect()
     assert {(r.column, r.value) for r in rows} == {("Site Num", "0001"),
                                                    ("Sample Measurement", "0.031")}
+
+
+def test_csv_category_rollup_matches_table_rollup(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from airshed.plans.air import csv_category_rollup
+    root = tmp_path / "unzipped"
+    header = ["State Code", "County Code", "Site Num", "Parameter Code", "Latitude", "Longitude",
+              "Parameter Name", "Date Local", "State Name", "County Name", "Sample Measurement"]
+    lines = ['"06","013","0001","88101","37.5","-121.0","PM2.5","2020-08-01","S","C","12.5"',
+             '"06","013","0002","88101","37.25","-121.0","PM2.5","2020-08-01","S","C","n/a"',
+             '"06","013","0002","88101","37.25","-121.0","PM2.5","2020-08-02","S","C","40"']
+    _write(root / "pm25_frm_hourly_summary" / "x.csv",
+           ",".join(f'"{h}"' for h in header) + "\n" + "\n".join(lines) + "\n")
+    got = csv_category_rollup(spark, str(root), "pm25_frm_hourly_summary", header)
+    rows = {(r.RECORD_DATE, r.SITE_COUNT, r.MEAN, r.REC_COUNT) for r in got.collect()}
+    assert rows == {("2020-08-01", 2, 12.5, 2), ("2020-08-02", 1, 40.0, 1)}
+    assert {r.LATITUDE for r in got.where(F.col("RECORD_DATE") == "2020-08-01").collect()} == {37.375}
+
+
+def test_daily_and_hourly_agree_on_consistent_input(spark):
+    from pyspark.sql import functions as F
+
+    from airshed.operators.readings import daily_rollup, hourly_rollup
+    # Hourly samples of two sites, and the daily rows they summarise.
+    hourly = spark.createDataFrame(
+        [("06", "013", s, "88101", "37.5", "-121.0", "PM2.5", "2020-08-01", "S", "C", str(v))
+         for s, vals in (("0001", [1.0, 3.0]), ("0002", [5.0, 9.0])) for v in vals],
+        "state_code string, county_code string, site_num string, parameter_code string, "
+        "latitude string, longitude string, parameter_name string, date_local string, "
+        "state_name string, county_name string, sample_measurement string")
+    daily = spark.createDataFrame(
+        [("06", "013", "0001", "88101", "37.5", "-121.0", "PM2.5", "2020-08-01", "S", "C", "2.0", "3.0"),
+         ("06", "013", "0002", "88101", "37.5", "-121.0", "PM2.5", "2020-08-01", "S", "C", "7.0", "9.0")],
+        "state_code string, county_code string, site_num string, parameter_code string, "
+        "latitude string, longitude string, parameter_name string, date_local string, "
+        "state_name string, county_name string, arithmetic_mean string, first_max_value string")
+    key = ["PCODE", "RECORD_DATE", "STCOUNTYFP", "MAX", "SITE_COUNT"]
+    h = hourly_rollup(hourly).select(*key)
+    d = daily_rollup(daily).select(*key)
+    assert h.exceptAll(d).count() == 0 and d.exceptAll(h).count() == 0
+    assert hourly_rollup(hourly).select("MEAN").first()[0] == daily_rollup(daily).select(
+        F.col("MEAN")).first()[0] == 4.5

@@ -69,3 +69,15 @@ def test_incremental_restart_does_not_double_count(spark, small_root, tmp_path):
     assert not incremental.apply_batch(spark, samples, state, cuts[0] - dt.timedelta(days=1))
     assert_same_rows(incremental.current_summary(spark, state),
                      air.HOURLY_COUNTY_DAY_SUMMARY_SQL, small_root)
+
+
+def test_rollup_stream_resumes_across_landings(spark, small_root, tmp_path):
+    samples = spark.read.parquet(f"{small_root}/hourly_samples.parquet")
+    cut = incremental.landing_cuts(samples, 2)[0]
+    src, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    samples.where(F.col("landed_at") <= F.lit(cut)).write.parquet(src, mode="append")
+    jobs.hourly_rollup_stream(spark, src, samples.schema, state)
+    # More files land after the stream stopped; the restart picks up only them.
+    samples.where(F.col("landed_at") > F.lit(cut)).write.parquet(src, mode="append")
+    out = jobs.hourly_rollup_stream(spark, src, samples.schema, state)
+    assert_same_rows(out, air.HOURLY_COUNTY_DAY_SUMMARY_SQL, small_root)
