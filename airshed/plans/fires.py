@@ -212,17 +212,16 @@ WHERE a.stcountyfp < b.stcountyfp
 """
 
 
-def _large_fire_counties(spark: SparkSession, root: str) -> DataFrame:
+def large_fire_counties(reports: DataFrame, shapes: DataFrame) -> DataFrame:
     """Large fires with the county name to match on: the reported one, else
     the boundary lookup's, keeping the lookup's result for the audit.
 
     Only points of reports without a county name are located, and each
     distinct point once. Reports are never deduplicated.
     """
-    fires = large_fires(project_fires(_reports(spark, root)), "FIRE_SIZE_CLASS")
+    fires = large_fires(project_fires(reports), "FIRE_SIZE_CLASS")
     missing = fires.where(F.col("COUNTY").isNull())
-    located = geo.locate_points(missing, read_table(spark, root, "county_shapes"),
-                                lat="LATITUDE", lon="LONGITUDE")
+    located = geo.locate_points(missing, shapes, lat="LATITUDE", lon="LONGITUDE")
     joined = fires.join(located, (fires["COUNTY"].isNull())
                         & (fires["LATITUDE"] == located["lat"])
                         & (fires["LONGITUDE"] == located["lon"]), "left")
@@ -230,6 +229,24 @@ def _large_fire_counties(spark: SparkSession, root: str) -> DataFrame:
                          located["countyname"].alias("FOUND_COUNTY"))
 
 
+def _large_fire_counties(spark: SparkSession, root: str) -> DataFrame:
+    return large_fire_counties(_reports(spark, root), read_table(spark, root, "county_shapes"))
+
+
+def cleanse_fires(reports: DataFrame, crosswalk: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Large fires with start date and county FIPS, from any three inputs.
+
+    ``reports`` has the fire report columns (lower-case names), ``crosswalk``
+    the ZIP-level county file and ``shapes`` the county rings.
+    """
+    fires = large_fire_counties(reports, shapes)
+    # The lookup yields a name only for points inside a county, so reports
+    # with a NULL coordinate or an offshore point drop out here.
+    named = (fires.withColumn("COUNTY", F.coalesce("COUNTY", "FOUND_COUNTY"))
+             .where(F.col("COUNTY").isNotNull()))
+    return attach_fips(named, crosswalk).select(*CLEANSED_COLUMNS)
+
+
 def fire_cleanse(spark: SparkSession, root: str) -> DataFrame:
     """Large fires with start date and county FIPS.
 
@@ -237,13 +254,8 @@ def fire_cleanse(spark: SparkSession, root: str) -> DataFrame:
     name of the county whose boundary holds their point; fires with neither
     are dropped. The name's short key is matched to the crosswalk by state.
     """
-    fires = _large_fire_counties(spark, root)
-    # The lookup yields a name only for points inside a county, so reports
-    # with a NULL coordinate or an offshore point drop out here.
-    named = (fires.withColumn("COUNTY", F.coalesce("COUNTY", "FOUND_COUNTY"))
-             .where(F.col("COUNTY").isNotNull()))
-    joined = attach_fips(named, read_table(spark, root, "county_crosswalk"))
-    return joined.select(*CLEANSED_COLUMNS)
+    return cleanse_fires(_reports(spark, root), read_table(spark, root, "county_crosswalk"),
+                         read_table(spark, root, "county_shapes"))
 
 
 FIRE_CLEANSE_SQL = f"""

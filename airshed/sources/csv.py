@@ -20,6 +20,11 @@ def read_category_csv(spark: SparkSession, root: str, category: str,
             .schema(schema).csv(f"{root.rstrip('/')}/{category}/*.csv"))
 
 
-def read_csv_file(spark: SparkSession, path: str) -> DataFrame:
-    """One CSV file with a header row, every column as a string."""
-    return spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+def read_csv_file(spark: SparkSession, path: str, lower_names: bool = False) -> DataFrame:
+    """One CSV file with a header row, every column as a string.
+
+    With ``lower_names`` the columns are renamed to lower case, the naming
+    the jobs use (for example FOD_ID -> fod_id).
+    """
+    df = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    return df.toDF(*[c.lower() for c in df.columns]) if lower_names else df

@@ -105,3 +105,31 @@ def test_daily_and_hourly_agree_on_consistent_input(spark):
     assert h.exceptAll(d).count() == 0 and d.exceptAll(h).count() == 0
     assert hourly_rollup(hourly).select("MEAN").first()[0] == daily_rollup(daily).select(
         F.col("MEAN")).first()[0] == 4.5
+
+
+def test_fire_cleanse_from_csv_files(spark, root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from airshed.plans.fires import cleanse_fires
+    from airshed.sources.csv import read_csv_file
+    reports = spark.read.parquet(f"{root}/fire_reports.parquet")
+    crosswalk = spark.read.parquet(f"{root}/county_crosswalk.parquet")
+    keep_spaces = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+                   "ignoreTrailingWhiteSpace": "false"}
+    reports.toDF(*[c.upper() for c in reports.columns]).write.options(**keep_spaces) \
+        .csv(str(tmp_path / "fires"))
+    crosswalk.toDF(*[c.upper() for c in crosswalk.columns]).write.options(**keep_spaces) \
+        .csv(str(tmp_path / "crosswalk"))
+    csv_reports = read_csv_file(spark, str(tmp_path / "fires"), lower_names=True)
+    typed = csv_reports.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                                 for f in reports.schema])
+    got = cleanse_fires(typed, read_csv_file(spark, str(tmp_path / "crosswalk"), lower_names=True),
+                        spark.read.parquet(f"{root}/county_shapes.parquet"))
+    # CSV reads an empty field as NULL; apply the same to the table rows.
+    strings = [f.name for f in reports.schema if f.dataType.simpleString() == "string"]
+    normal = reports.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if c in strings
+                              else F.col(c) for c in reports.columns])
+    want = cleanse_fires(normal, crosswalk, spark.read.parquet(f"{root}/county_shapes.parquet"))
+    key = ["FOD_ID", "STCOUNTYFP", "START_DATE"]
+    assert got.select(*key).exceptAll(want.select(*key)).count() == 0
+    assert want.select(*key).exceptAll(got.select(*key)).count() == 0
