@@ -20,13 +20,22 @@ DEFAULT_CONF = {
 }
 
 
+# State store for the streaming jobs: RocksDB keeps per-key state off the
+# JVM heap, so state that holds every county-day ever seen does not press on
+# executor memory. Set before a stream first starts; a checkpoint keeps its
+# provider for life.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "airshed",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
+                  extra_conf: dict[str, str] | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
     On a cluster leave ``master`` unset so spark-submit decides, and size
     ``shuffle_partitions`` so one shuffle partition stays near 128-256 MB.
+    ``rocksdb_state`` selects the RocksDB state store for streaming jobs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +43,8 @@ def build_session(master: str | None = None, app_name: str = "airshed",
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
