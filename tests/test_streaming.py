@@ -81,3 +81,20 @@ def test_rollup_stream_resumes_across_landings(spark, small_root, tmp_path):
     samples.where(F.col("landed_at") > F.lit(cut)).write.parquet(src, mode="append")
     out = jobs.hourly_rollup_stream(spark, src, samples.schema, state)
     assert_same_rows(out, air.HOURLY_COUNTY_DAY_SUMMARY_SQL, small_root)
+
+
+def test_fire_stream_with_rocksdb_state(spark, small_root, tmp_path):
+    from airshed.session import ROCKSDB_STATE_STORE
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB_STATE_STORE)
+    try:
+        src = str(tmp_path / "fires")
+        schema = _stage(spark, small_root, "fire_reports", "reported_at", src)
+        out = jobs.fire_upsert_stream(spark, src, schema, str(tmp_path / "state"))
+        assert_same_rows(out, jobs.FIRE_UPSERT_STREAM_SQL, small_root)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
