@@ -59,10 +59,13 @@ def to_double(text: Column | str) -> Column:
 
 
 def iso_date(text: Column | str) -> Column:
-    """Parse 'YYYY-MM-DD' text into a date; anything else gives NULL."""
+    """Parse 'YYYY-MM-DD' text into a date; anything else gives NULL.
+
+    The pattern fixes the shape; the cast then rejects impossible dates
+    (month 13, 30 February) and is cheaper than a formatter-based parse.
+    """
     c = _col(text)
-    return F.when(c.rlike(_ISO_DATE_PATTERN),
-                  F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def county_key(name: Column | str) -> Column:

@@ -120,3 +120,14 @@ def test_pm25_aqi_by_hand(spark):
     assert got == [(0, "Good"), (50, "Good"), (50, "Good"), (56, "Moderate"),
                    (100, "Moderate"), (101, "Unhealthy for Sensitive Groups"),
                    (151, "Unhealthy"), (None, None), (None, None)]
+
+
+def test_iso_date_cases(spark):
+    import datetime as dt
+
+    from airshed.functions import iso_date
+    texts = ["2020-02-29", "2021-02-29", "2020-13-01", "2020-1-05", "2020-01-05x", "", None,
+             "2020-01-05\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.d for r in df.select(iso_date("t").alias("d")).collect()]
+    assert got == [dt.date(2020, 2, 29), None, None, None, None, None, None, None]
