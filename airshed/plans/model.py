@@ -46,8 +46,8 @@ def _pipeline() -> Pipeline:
         StringIndexer(inputCol="stat_cause_descr", outputCol="label", handleInvalid="keep"),
         VectorAssembler(inputCols=["month", "hour", "state_ix", "owner_ix", "log_size",
                                    "lat", "lon"], outputCol="features"),
-        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60,
-                               maxDepth=10, maxBins=64, seed=SEED),
+        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40,
+                               maxDepth=8, maxBins=64, seed=SEED),
     ]
     return Pipeline(stages=stages)
 
