@@ -71,16 +71,17 @@ def attach_fips(fires: DataFrame, crosswalk: DataFrame, state: str = "STATE",
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` values.
 
-    Exact copies are dropped first with a hash aggregation that runs partly
-    on the map side, so a row re-sent millions of times shrinks to one row
-    per task before any shuffle. The survivors (revisions of a key) are
-    ranked with a window on the key. Rows tied on ``order`` must be
+    A row_number window filtered to rank 1. Spark plans this with a partial
+    window group limit before the shuffle: every map task keeps only its
+    best row per key, so a key repeated millions of times (re-sent copies)
+    reaches the shuffle as one row per task. Rows tied on ``order`` must be
     identical for the result to be unique; here ties are exact copies.
-    (max_by over a struct of strings would plan as a sort-based aggregate,
-    which measured slower.)
+    (max_by over a struct of strings plans as a sort-based aggregate and
+    measured slower.) The limit is on by default
+    (spark.sql.optimizer.windowGroupLimitThreshold); keep it on.
     """
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return (df.dropDuplicates().withColumn("_rank", F.row_number().over(w))
+    return (df.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
 
 

@@ -1,35 +1,25 @@
-"""Exact top-k per group without sorting a whole group in one task."""
+"""Exact top-k per group without gathering a whole group in one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sub-groups a large group is split into before the final ranking.
-DEFAULT_SALT_BUCKETS = 64
-
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column],
-                    k: int, salt_cols: list[str] | None = None,
-                    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-                    rank_col: str = "rank") -> DataFrame:
+                    k: int, rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each group by ``order`` (ties must be broken
     by ``order`` itself so the ranking is total).
 
     A group such as 'all county-days of one year' can hold a large share of
-    the data. Ranking it directly sorts the whole group in one task. Here
-    each group is first split into ``salt_buckets`` sub-groups by a hash of
-    ``salt_cols``; every row of the final top k is within the top k of its
-    sub-group, so ranking the survivors again gives the exact answer while
-    each task sorts only a slice.
+    the data. Filtering a row_number window to rank <= k lets Spark plan a
+    partial window group limit before the shuffle: each map task forwards at
+    most k rows per group, so the task that ranks a group sees at most
+    k x (map tasks) rows. The limit is on by default
+    (spark.sql.optimizer.windowGroupLimitThreshold, k up to 1000).
     """
-    if salt_cols:
-        salt = F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets))
-        local = Window.partitionBy(*group_cols, salt).orderBy(*order)
-        df = (df.withColumn("_local_rank", F.row_number().over(local))
-              .where(F.col("_local_rank") <= k).drop("_local_rank"))
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    return (df.withColumn(rank_col, F.row_number().over(final).cast("int"))
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+    return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
             .where(F.col(rank_col) <= k))
 
 

@@ -452,7 +452,7 @@ def worst_county_days(spark: SparkSession, root: str) -> DataFrame:
     return top_k_per_group(days, ["year"],
                            [F.col("MEAN").desc(), F.col("STCOUNTYFP").asc(),
                             F.col("RECORD_DATE").asc()],
-                           k=10, salt_cols=["STCOUNTYFP"]).select(
+                           k=10).select(
         "year", "rank", "STCOUNTYFP", "RECORD_DATE", "MEAN")
 
 

@@ -25,3 +25,11 @@ def test_repartitioning_changes_nothing(spark, small_root):
     a = hourly_rollup(samples)
     b = hourly_rollup(samples.repartition(7))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_latest_and_top_k_limit_groups_before_the_shuffle(spark, small_root):
+    from airshed.plans import air, analytics
+    for df in (analytics.hourly_latest_revision(spark, small_root),
+               air.worst_county_days(spark, small_root)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "WindowGroupLimit" in plan and "Partial" in plan
