@@ -4,15 +4,19 @@ After each landing batch (rows with landed_at in (last applied, cut]) only
 the county-days the batch touched are recomputed, from every row landed so
 far for those keys, and swapped into the summary. Distinct-site counts and
 distinct-coordinate means are not additive, so touched keys are recomputed
-rather than patched; untouched keys are carried over as they are.
+rather than patched; untouched keys are not rewritten.
 
 State under ``state_dir``:
-    versions/v=<n>/   one full summary per applied batch
-    commits/          (version, applied_upto) rows, appended after the
-                      version is written; the commit is the switch-over.
-A stop between writing a version and committing it leaves an orphan
-version that the next run replaces by recomputing the same batch, so a
-restart neither loses nor double counts rows.
+    summary/           the summary, partitioned by month of RECORD_DATE;
+                       a batch rewrites only the months it touched
+    staging/v=<n>/     the rewritten months of batch n, written first so
+                       the overwrite never reads the table it replaces
+    commits/           (version, applied_upto) rows, appended last; the
+                       commit is the switch-over point
+A stop anywhere before the commit makes the next run redo the same batch,
+which rewrites the same months with the same rows, so a restart neither
+loses nor double counts rows. When the landed table is partitioned by date,
+the semi-join on touched keys lets Spark prune the scan to those dates.
 """
 
 from __future__ import annotations
@@ -24,19 +28,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions import fips
-from airshed.operators.readings import SUMMARY_KEY, hourly_rollup
+from airshed.operators.readings import SUMMARY_COLUMNS, SUMMARY_KEY, hourly_rollup
 
+MONTH = "month"
 
-def _commits(spark: SparkSession, state_dir: str) -> DataFrame | None:
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{state_dir}/commits")
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
 def last_commit(spark: SparkSession, state_dir: str) -> tuple[int, dt.datetime | None]:
     """(version, applied_upto) of the last committed batch; (0, None) if none."""
-    commits = _commits(spark, state_dir)
+    commits = _read(spark, f"{state_dir}/commits")
     if commits is None:
         return 0, None
     row = commits.orderBy(F.col("version").desc()).select("version", "applied_upto").first()
@@ -48,13 +54,25 @@ def current_summary(spark: SparkSession, state_dir: str) -> DataFrame:
     version, _ = last_commit(spark, state_dir)
     if version == 0:
         raise ValueError(f"no batch has been applied under {state_dir}")
-    return spark.read.parquet(f"{state_dir}/versions/v={version}")
+    summary = _read(spark, f"{state_dir}/summary")
+    if summary is None:
+        return hourly_rollup(spark.createDataFrame([], _EMPTY_SAMPLES)).select(*SUMMARY_COLUMNS)
+    return summary.select(*SUMMARY_COLUMNS)
+
+
+_EMPTY_SAMPLES = ("state_code string, county_code string, state_name string, "
+                  "county_name string, site_num string, latitude string, longitude string, "
+                  "date_local string, parameter_code string, parameter_name string, "
+                  "sample_measurement string")
+
+
+def _month(record_date: F.Column) -> F.Column:
+    return F.substring(record_date, 1, 7)
 
 
-def _touched_keys(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("parameter_code").alias("PCODE"),
-                       F.col("date_local").alias("RECORD_DATE"),
-                       fips("state_code", "county_code").alias("STCOUNTYFP")).distinct()
+def _keys_of_rows(rows: DataFrame) -> list[F.Column]:
+    return [F.col("parameter_code").alias("PCODE"), F.col("date_local").alias("RECORD_DATE"),
+            fips("state_code", "county_code").alias("STCOUNTYFP")]
 
 
 def apply_batch(spark: SparkSession, samples: DataFrame, state_dir: str,
@@ -69,21 +87,25 @@ def apply_batch(spark: SparkSession, samples: DataFrame, state_dir: str,
         return False
     landed = samples.where(F.col("landed_at") <= F.lit(upto))
     batch = landed if applied is None else landed.where(F.col("landed_at") > F.lit(applied))
-    touched = _touched_keys(batch)
-    key_of_row = [F.col("parameter_code").alias("PCODE"), F.col("date_local").alias("RECORD_DATE"),
-                  fips("state_code", "county_code").alias("STCOUNTYFP")]
-    affected = (landed.select("*", *key_of_row)
-                .join(touched, SUMMARY_KEY, "left_semi")
-                .drop(*SUMMARY_KEY))
+    touched = batch.select(*_keys_of_rows(batch)).distinct()
+    affected = (landed.select("*", *_keys_of_rows(landed))
+                .join(touched, SUMMARY_KEY, "left_semi").drop(*SUMMARY_KEY))
     fresh = hourly_rollup(affected)
-    if version:
-        kept = spark.read.parquet(f"{state_dir}/versions/v={version}").join(
-            touched, SUMMARY_KEY, "left_anti")
-        merged = kept.unionByName(fresh)
+    current = _read(spark, f"{state_dir}/summary")
+    if current is not None:
+        months = touched.select(_month(F.col("RECORD_DATE")).alias(MONTH)).distinct()
+        kept = (current.join(months, MONTH, "left_semi")
+                .join(touched, SUMMARY_KEY, "left_anti").select(*SUMMARY_COLUMNS))
+        rewritten = kept.unionByName(fresh)
     else:
-        merged = fresh
+        rewritten = fresh
     nxt = version + 1
-    merged.write.mode("overwrite").parquet(f"{state_dir}/versions/v={nxt}")
+    staging = f"{state_dir}/staging/v={nxt}"
+    (rewritten.withColumn(MONTH, _month(F.col("RECORD_DATE")))
+     .write.mode("overwrite").parquet(staging))
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH)
+     .parquet(f"{state_dir}/summary"))
     (spark.createDataFrame([(nxt, upto)], "version long, applied_upto timestamp_ntz")
      .write.mode("append").parquet(f"{state_dir}/commits"))
     return True

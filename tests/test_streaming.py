@@ -98,3 +98,25 @@ def test_fire_stream_with_rocksdb_state(spark, small_root, tmp_path):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def test_incremental_rewrites_only_touched_months(spark, small_root, tmp_path):
+    samples = spark.read.parquet(f"{small_root}/hourly_samples.parquet")
+    state = str(tmp_path / "state")
+    first_cut = incremental.landing_cuts(samples, 2)[0]
+    incremental.apply_batch(spark, samples, state, first_cut)
+    # A later batch holding one sample of one old county-day.
+    late = samples.orderBy("landed_at").limit(1).withColumn(
+        "landed_at", F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz"))
+    landed = samples.where(F.col("landed_at") <= F.lit(first_cut)).unionByName(late)
+    before = {p.name for p in (tmp_path / "state" / "summary").iterdir() if p.name.startswith("month=")}
+    mtimes = {p.name: p.stat().st_mtime_ns for p in (tmp_path / "state" / "summary").iterdir()
+              if p.name.startswith("month=")}
+    incremental.apply_batch(spark, landed, state, dt.datetime(2030, 1, 2))
+    after = {p.name: p.stat().st_mtime_ns for p in (tmp_path / "state" / "summary").iterdir()
+             if p.name.startswith("month=")}
+    changed = {m for m in after if after[m] != mtimes.get(m)}
+    assert set(after) == before and len(changed) == 1
+    want = air.aq_hourly_rollup(spark, small_root).limit(0)
+    got = incremental.current_summary(spark, state)
+    assert got.columns == want.columns
