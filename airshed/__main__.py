@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m airshed aq_hourly_rollup --root s3a://bucket/tables \
-        --out s3a://bucket/out/hourly [--mode errorifexists]
+    spark-submit --py-files airshed.zip airshed/__main__.py aq_hourly_rollup \
+        --root s3a://bucket/tables --out s3a://bucket/out/hourly [--mode errorifexists]
 
 ``python -m airshed --list`` prints the job names.
 """
