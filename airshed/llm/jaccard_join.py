@@ -108,7 +108,7 @@ def largest_light_size(percent: int) -> int:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        words = [word_hashes(text) for text in utf8_values(batch.column("text"))]
+        words = [word_hashes(text.lower()) for text in utf8_values(batch.column("text"))]
         if words:
             counts += np.bincount((np.concatenate(words) % BUCKETS).astype(np.int64), minlength=BUCKETS)
     found = np.flatnonzero(counts)
@@ -155,7 +155,7 @@ def _enter_lists(width: int, lists: Lists, levels):
         for batch in batches:
             keys, members = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             for text in utf8_values(batch.column("text")):
-                words = word_hashes(text)
+                words = word_hashes(text.lower())
                 s = distinct(shingles(words, width))
                 member = int.from_bytes(set_identity(s)[:8], "big", signed=True)
                 # A copy of a set that this task has listed adds nothing.
@@ -259,6 +259,18 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             .toDF(id_col, "n_shingles", "component_id"))
 
 
+def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without near duplicates: of each class the smallest id stays.
+
+    ``options`` are those of ``near_duplicate_classes``. Of rows that repeat
+    both id and text, one stays.
+    """
+    classes = near_duplicate_classes(docs, id_col, text_col, **options)
+    stay = classes.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_id")).distinct()
+    kept = docs.join(stay, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
+    return (kept.withColumn("_text", F.xxhash64(text_col)).dropDuplicates([id_col, "_text"]).drop("_text"))
+
+
 def four_word_near_duplicates(spark, root: str) -> DataFrame:
     """Classes of documents that share 85% of their four-word shingles."""
     return near_duplicate_classes(read_table(spark, root, "documents"), width=4, percent=85)

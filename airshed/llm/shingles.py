@@ -11,8 +11,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """A hash for each word of a UTF-8 text, with A-Z lower-cased."""
-    words = text.lower().split()
+    """A hash for each word of a UTF-8 text."""
+    words = text.split()
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
@@ -39,8 +39,8 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """The distinct shingles of a UTF-8 text, sorted by hash."""
-    return distinct(shingles(word_hashes(text), width))
+    """The distinct shingles of a UTF-8 text with A-Z lower-cased, sorted."""
+    return distinct(shingles(word_hashes(text.lower()), width))
 
 
 def set_identity(shingle_set: np.ndarray) -> bytes:
