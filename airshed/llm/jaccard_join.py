@@ -112,7 +112,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if words:
             counts += np.bincount((np.concatenate(words) % BUCKETS).astype(np.int64), minlength=BUCKETS)
     found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])],
+    yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(counts[found])],
                                      names=["bucket", "count"])
 
 
@@ -121,10 +121,11 @@ def word_levels(texts: DataFrame) -> np.ndarray:
 
     At most BUCKETS rows reach the driver, however large the table is.
     """
-    counted = (texts.select("text").mapInArrow(_count_words, "bucket bigint, count bigint")
-               .groupBy("bucket").agg(F.sum("count").alias("count")).toPandas())
+    level = F.least(4 * F.log2(F.sum("count")), F.lit(127)).cast("tinyint")
+    counted = (texts.select("text").mapInArrow(_count_words, "bucket int, count bigint")
+               .groupBy("bucket").agg(level.alias("level")).toArrow())
     levels = np.zeros(BUCKETS, np.uint8)
-    levels[counted["bucket"]] = np.minimum(4 * np.log2(counted["count"]), 255)
+    levels[counted["bucket"].to_numpy()] = counted["level"].to_numpy()
     return levels
 
 
