@@ -88,8 +88,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     kept = F.when(F.col("_repeats").isNull(), text).otherwise(_unrepeated(text, F.col("_repeats"), least_words))
     return joined.withColumn("_kept", kept).select(
         *[F.col("_kept").alias(c) if c == text_col else F.col(c) for c in docs.columns],
-        F.coalesce(F.size(F.split(text, "\n")) - F.when(F.col("_kept") == "", 0)
-                   .otherwise(F.size(F.split("_kept", "\n"))), F.lit(0)).cast("long").alias("removed_lines"))
+        F.when(F.col("_kept").eqNullSafe(text), 0).when(F.col("_kept") == "", F.size(F.split(text, "\n")))
+        .otherwise(F.size(F.split(text, "\n")) - F.size(F.split("_kept", "\n"))).cast("long").alias("removed_lines"))
 
 
 def documents_without_repeats(spark, root: str) -> DataFrame:

@@ -107,11 +107,12 @@ def take_mix(docs: DataFrame, weights, id_col: str = "doc_id", text_col: str = "
     marked = docs.withColumn("_text", F.xxhash64(text))
     taken = mix_sources(marked, weights, id_col=id_col, text_col=text_col, keep=("_text",), **options)
     taken = taken.where("taken > 0").select(
-        F.col(id_col).alias("_id"), F.col("_text").alias("_of"), "epochs", "cut", "size")
+        F.col(id_col).alias("_id"), F.col("_text").alias("_of"), F.col("epochs").alias("_epochs"),
+        F.col("cut").alias("_cut"), F.col("size").alias("_size"))
     joined = marked.join(taken, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_of")))
-    whole = F.array_repeat(text, F.col("epochs").cast("int"))
-    last = F.when(F.col("cut") == F.col("size"), text).otherwise(first_words(text, F.col("cut").cast("int")))
-    copies = F.when(F.col("cut") > 0, F.concat(whole, F.array(last))).otherwise(whole)
+    whole = F.array_repeat(text, F.col("_epochs").cast("int"))
+    last = F.when(F.col("_cut") == F.col("_size"), text).otherwise(first_words(text, F.col("_cut").cast("int")))
+    copies = F.when(F.col("_cut") > 0, F.concat(whole, F.array(last))).otherwise(whole)
     return joined.withColumn("_copy", F.explode(copies)).select(
         *[F.col("_copy").alias(c) if c == text_col else F.col(c) for c in docs.columns])
 
