@@ -3,7 +3,8 @@
 Breakpoints of the US daily PM2.5 index (2024 revision): concentration
 range in ug/m3 (low, high), index range (low, high) and category name.
 The concentration is truncated to one decimal, then interpolated linearly
-inside its band and rounded to the nearest whole index.
+inside its band and rounded to the nearest whole index. The last band has no
+upper end: its line goes on, so the index of extreme smoke exceeds 500.
 """
 
 from __future__ import annotations
@@ -26,14 +27,18 @@ def _truncated(conc: Column) -> Column:
     return F.floor(conc * 10) / 10
 
 
+def _in_band(c: Column, low: float, high: float) -> Column:
+    return (c >= low) if high == PM25_BREAKPOINTS[-1][1] else (c >= low) & (c <= high)
+
+
 def pm25_aqi(conc: Column) -> Column:
-    """Index value (int) of a daily mean; NULL for NULL, negative or off-scale."""
+    """Index value (int) of a daily mean; NULL for NULL or negative."""
     c = _truncated(conc)
     out = F.lit(None).cast("int")
     for c_lo, c_hi, i_lo, i_hi, _ in reversed(PM25_BREAKPOINTS):
         value = F.round((F.lit(i_hi - i_lo) / F.lit(c_hi - c_lo)) * (c - F.lit(c_lo))
                         + F.lit(i_lo)).cast("int")
-        out = F.when((c >= c_lo) & (c <= c_hi), value).otherwise(out)
+        out = F.when(_in_band(c, c_lo, c_hi), value).otherwise(out)
     return out
 
 
@@ -42,5 +47,5 @@ def pm25_category(conc: Column) -> Column:
     c = _truncated(conc)
     out = F.lit(None).cast("string")
     for c_lo, c_hi, _, _, name in reversed(PM25_BREAKPOINTS):
-        out = F.when((c >= c_lo) & (c <= c_hi), F.lit(name)).otherwise(out)
+        out = F.when(_in_band(c, c_lo, c_hi), F.lit(name)).otherwise(out)
     return out

@@ -40,14 +40,14 @@ def fips(state_code: Column | str, county_code: Column | str) -> Column:
 
 def numeric_text(text: Column | str) -> Column:
     """The text with surrounding white space removed, NULL unless numeric."""
-    trimmed = F.trim(_col(text))
+    trimmed = F.trim(_col(text), F.lit(" \t\n\v\f\r"))
     return F.when(trimmed.rlike(_NUMBER_PATTERN), trimmed)
 
 
 def to_float(text: Column | str) -> Column:
     """Lenient conversion of measurement text to a 4-byte float.
 
-    Surrounding spaces are ignored; empty, NULL or non-numeric text gives
+    Surrounding white space is ignored; empty, NULL or non-numeric text gives
     NULL instead of failing the job.
     """
     return numeric_text(text).try_cast("float")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions import county_key, doy_to_date
-from airshed.operators.joins import broadcast_if_small
 
 # Size classes below D (under 100 acres) that the cleansing drops.
 SMALL_SIZE_CLASSES = ("A", "B", "C")
@@ -62,7 +61,7 @@ def attach_fips(fires: DataFrame, crosswalk: DataFrame, state: str = "STATE",
         F.col("STATE").alias("_cw_state"), F.col("COUNTY").alias("_cw_key"),
         "COUNTYNAME", "STCOUNTYFP")
     keyed = fires.withColumn("_key", county_key(name))
-    joined = keyed.join(broadcast_if_small(counties),
+    joined = keyed.join(counties,
                         (keyed[state] == F.col("_cw_state")) & (F.col("_key") == F.col("_cw_key")),
                         "inner")
     return joined.drop("_key", "_cw_state", "_cw_key")

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.codes import NOT_AVAILABLE
-from airshed.operators.joins import broadcast_if_small
 
 # Height of a latitude band in degrees. Smaller bands mean fewer candidate
 # edges per point and more copies of tall edges; 0.05 keeps both small for
@@ -68,7 +67,7 @@ def locate_points(points: DataFrame, shapes: DataFrame, lat: str = "lat", lon: s
            .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
            .distinct()
            .withColumn("band", F.floor(F.col("lat") / F.lit(band))))
-    edges = broadcast_if_small(banded_edges(shapes, band))
+    edges = banded_edges(shapes, band)
     crossing = (((F.col("y1") > F.col("lat")) != (F.col("y2") > F.col("lat")))
                 & (F.col("lon") < F.col("x1") + (F.col("lat") - F.col("y1"))
                    * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))))

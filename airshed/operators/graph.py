@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from airshed.session import ensure_checkpoint_dir
 
-# Safety bound on rounds; the method needs O(log^2 n).
-MAX_ROUNDS = 200
-
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
     return (edges.select(F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi"))
@@ -59,17 +56,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     current = _canonical(edges, src, dst).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    unchanged = False
+    while not unchanged:
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
         # Both tables are distinct edge sets, so they are equal exactly when
         # the symmetric difference is empty; one small job checks that.
         unchanged = (nxt.exceptAll(current).unionByName(current.exceptAll(nxt))
                      .limit(1).count() == 0)
         current = nxt
-        if unchanged:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = current.select(F.col("hi").alias(node), F.col("lo").alias("component"))
     all_nodes = nodes.select(node).distinct()
     return (all_nodes.join(labels, node, "left")

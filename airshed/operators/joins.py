@@ -1,29 +1,9 @@
-"""Join helpers: size-checked broadcast and prefix matching as an equi-join."""
+"""Prefix matching as an equi-join."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task. Reference
-# tables here hold a few thousand rows; anything that grows past the bound
-# is joined with a shuffle instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds <= max_rows rows.
-
-    The check runs ``limit(max_rows + 1).count()``, which stops reading as
-    soon as the bound is exceeded. Past the bound the plain DataFrame is
-    returned and Spark plans a shuffle join (adaptive execution may still
-    switch to broadcast from runtime statistics).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def all_prefixes(text_col: str, alias: str = "prefix") -> F.Column:
     """Explode every non-empty prefix of a string column.
 

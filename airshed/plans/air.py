@@ -1,4 +1,4 @@
-"""Air-quality jobs: projections, county-day roll-ups and reading analyses.
+"""Air monitoring jobs: projections, county-day roll-ups and reading analyses.
 
 Every public function taking ``(spark, root)`` reads the tables of the data
 folder ``root`` and returns the job's result as a lazy DataFrame. SQL
@@ -478,12 +478,17 @@ def county_daily_aqi(spark: SparkSession, root: str) -> DataFrame:
                        pm25_category(F.col("MEAN")).alias("CATEGORY"))
 
 
+def _sql_in_band(c: str, lo: float, hi: float) -> str:
+    """The last band has no upper end."""
+    return f"{c} >= {lo}" if hi == PM25_BREAKPOINTS[-1][1] else f"{c} BETWEEN {lo} AND {hi}"
+
+
 def _sql_aqi_case(value: str) -> str:
     c = f"floor({value} * 10) / 10"
     index = " ".join(
-        f"WHEN {c} BETWEEN {lo} AND {hi} THEN CAST(round(({ihi} - {ilo}) / ({hi} - {lo}) * "
+        f"WHEN {_sql_in_band(c, lo, hi)} THEN CAST(round(({ihi} - {ilo}) / ({hi} - {lo}) * "
         f"({c} - {lo}) + {ilo}) AS INTEGER)" for lo, hi, ilo, ihi, _ in PM25_BREAKPOINTS)
-    name = " ".join(f"WHEN {c} BETWEEN {lo} AND {hi} THEN '{n}'"
+    name = " ".join(f"WHEN {_sql_in_band(c, lo, hi)} THEN '{n}'"
                     for lo, hi, _, _, n in PM25_BREAKPOINTS)
     return f"CASE {index} END AS AQI, CASE {name} END AS CATEGORY"
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.functions import doy_to_date, fips, iso_date, to_float
@@ -10,7 +10,6 @@ from airshed.functions.codes import NOT_AVAILABLE
 from airshed.operators import geo
 from airshed.operators.fires import latest_per_key
 from airshed.operators.graph import connected_components
-from airshed.operators.sketches import counters_for, heavy_hitters
 from airshed.plans import air, fires
 from airshed.plans.air import PM25_CODE
 from airshed.sources.sinks import write_checked
@@ -178,23 +177,17 @@ def pm25_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
                     F.col("q")[1].alias("p98")))
 
 
-def heavy_reporting_sites(spark: SparkSession, root: str, min_share: float = 0.01,
-                          error_share: float = 0.0025) -> DataFrame:
-    """Sites holding at least ``min_share`` of all hourly samples, found in one pass.
+def heavy_reporting_sites(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
+    """Sites holding at least ``min_share`` of all hourly samples, with their rows.
 
-    Counts are Misra-Gries estimates with error at most ``error_share`` of
-    all rows; sites are reported when the estimate reaches min_share -
-    error_share, so every site at min_share is found and none below
-    min_share - 2 * error_share is.
+    Rows are counted on the map side first, so what follows handles one row per
+    site.
     """
-    samples = read_table(spark, root, "hourly_samples")
-    site = F.to_json(F.array("state_code", "county_code", "site_num"))
-    est, n_rows = heavy_hitters(samples, site, counters_for(error_share))
-    cut = (min_share - error_share) * n_rows
-    parts = F.from_json("key", "array<string>")
-    return (est.where(F.col("count") >= F.lit(cut))
-            .select(parts[0].alias("state_code"), parts[1].alias("county_code"),
-                    parts[2].alias("site_num"), F.col("count").alias("rows")))
+    sites = (read_table(spark, root, "hourly_samples")
+             .groupBy("state_code", "county_code", "site_num").agg(F.count(F.lit(1)).alias("rows")))
+    total = F.sum("rows").over(Window.partitionBy())
+    return (sites.withColumn("total", total).where(F.col("rows") >= F.lit(min_share) * F.col("total"))
+            .drop("total"))
 
 
 # ------------------------------------------------------- revisions and checks

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from airshed.functions import iso_date
 from airshed.functions.codes import NOT_AVAILABLE
-from airshed.operators.joins import broadcast_if_small
 from airshed.plans import air, fires
 from airshed.plans.air import HOURLY_COUNTY_DAY_SUMMARY_SQL, PM25_CODE, PM25_CODES
 from airshed.plans.fires import FIRE_CLEANSE_SQL
@@ -92,7 +91,7 @@ def population_impacted(spark: SparkSession, root: str) -> DataFrame:
     """
     county_years = (smoke_days(spark, root)
                     .select("STCOUNTYFP", F.year("RECORD_DATE").alias("year")).distinct())
-    people = county_years.join(broadcast_if_small(_population(spark, root)),
+    people = county_years.join(_population(spark, root),
                                ["STCOUNTYFP", "year"])
     rolled = (people.rollup("year", "state")
               .agg(F.count(F.lit(1)).alias("counties"),
@@ -116,7 +115,7 @@ def smoke_person_days(spark: SparkSession, root: str) -> DataFrame:
     per_year = (smoke_days(spark, root)
                 .groupBy("STCOUNTYFP", F.year("RECORD_DATE").alias("year"))
                 .agg(F.count(F.lit(1)).alias("smoke_days")))
-    people = per_year.join(broadcast_if_small(_population(spark, root)), ["STCOUNTYFP", "year"])
+    people = per_year.join(_population(spark, root), ["STCOUNTYFP", "year"])
     return people.select("STCOUNTYFP", "year", "smoke_days", "population",
                          (F.col("smoke_days") * F.col("population")).alias("person_days"))
 
@@ -173,13 +172,13 @@ def unmonitored_fires(spark: SparkSession, root: str) -> DataFrame:
     """Large fires whose county had no PM2.5 monitor reporting in the first week."""
     starts = (_fire_starts(spark, root).groupBy("FOD_ID", "STCOUNTYFP", "START")
               .agg(F.max("FIRE_SIZE").alias("FIRE_SIZE")))
-    week = starts.select("FOD_ID", "STCOUNTYFP",
+    week = starts.select("FOD_ID", "STCOUNTYFP", "START",
                          F.explode(F.sequence("START", F.date_add("START", 6))).alias("day"))
     monitored_days = (_pm25_county_days(spark, root, PM25_CODES, need_mean=False)
                       .select("STCOUNTYFP", "day").distinct())
     monitored = (week.join(monitored_days, ["STCOUNTYFP", "day"], "left_semi")
-                 .select("FOD_ID", "STCOUNTYFP").distinct())
-    result = starts.join(monitored, ["FOD_ID", "STCOUNTYFP"], "left_anti")
+                 .select("FOD_ID", "STCOUNTYFP", "START").distinct())
+    result = starts.join(monitored, ["FOD_ID", "STCOUNTYFP", "START"], "left_anti")
     return result.select("FOD_ID", "STCOUNTYFP", F.col("START").alias("START_DATE"), "FIRE_SIZE")
 
 

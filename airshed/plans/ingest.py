@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions import path_head, path_tail, strip_prefix
-from airshed.operators.joins import all_prefixes, broadcast_if_small
+from airshed.operators.joins import all_prefixes
 from airshed.session import ensure_checkpoint_dir, fresh_folder
 from airshed.sources import archives as zips
 from airshed.sources.listing import LANDING_PREFIX, landed_names, manifest_names, under_prefix
@@ -103,7 +103,7 @@ def pending_files(spark: SparkSession, root: str, prefix: str = LANDING_PREFIX)
     landed = landed_names(_listing(spark, root), prefix)
     manifest = manifest_names(read_table(spark, root, "file_manifest"))
     # Anti-join, not subtract: subtract would also collapse repeated names.
-    return manifest.join(broadcast_if_small(landed),
+    return manifest.join(landed,
                          manifest["file_name"] == landed["name"], "left_anti")
 
 
@@ -150,7 +150,7 @@ def route_by_prefix(names: DataFrame, catalog: DataFrame, name_col: str = "name"
     give no row.
     """
     prefixes = names.select("*", all_prefixes(name_col, "_prefix"))
-    cat = broadcast_if_small(catalog.select(F.col("prefix").alias("_prefix"), "category"))
+    cat = catalog.select(F.col("prefix").alias("_prefix"), "category")
     return prefixes.join(cat, "_prefix").drop("_prefix")
 
 
@@ -193,7 +193,7 @@ def member_status(spark: SparkSession, root: str) -> DataFrame:
     members = _routed_members(spark, root).select("category", "archive", "member")
     ledger = (read_table(spark, root, "extracted_members")
               .select("category", "member").distinct().withColumn("_seen", F.lit(True)))
-    joined = members.join(broadcast_if_small(ledger), ["category", "member"], "left")
+    joined = members.join(ledger, ["category", "member"], "left")
     return joined.select("category", "archive", "member",
                          F.when(F.col("_seen"), "present").otherwise("new").alias("status"))
 
@@ -202,7 +202,7 @@ def archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     """New members to extract per category, with their data line counts."""
     members = _routed_members(spark, root)
     ledger = read_table(spark, root, "extracted_members").select("category", "member")
-    new = members.join(broadcast_if_small(ledger.distinct()), ["category", "member"], "left_anti")
+    new = members.join(ledger.distinct(), ["category", "member"], "left_anti")
     return new.select("category", "archive", "member", "data_rows")
 
 
@@ -222,7 +222,7 @@ def _facts_with_usual_header(spark: SparkSession, root: str) -> DataFrame:
              .groupBy("granularity", "header").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("granularity")
              .agg(F.max_by("header", F.struct("n", F.array_join("header", ","))).alias("usual")))
-    return facts.join(broadcast_if_small(usual), "granularity", "left")
+    return facts.join(usual, "granularity", "left")
 
 
 def csv_member_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -258,10 +258,10 @@ def new_member_rows(spark: SparkSession, root: str,
     members = _routed_members(spark, root).select("category", "archive", "member")
     if ledger is None:
         ledger = read_table(spark, root, "extracted_members")
-    new = members.join(broadcast_if_small(ledger.select("category", "member").distinct()),
+    new = members.join(ledger.select("category", "member").distinct(),
                        ["category", "member"], "left_anti")
     rows = zips.long_form(zips.member_lines(read_table(spark, root, "archive_blobs")))
-    return rows.join(broadcast_if_small(new), ["archive", "member"])
+    return rows.join(new, ["archive", "member"])
 
 
 def land_new_members(spark: SparkSession, root: str, landing: str,
@@ -278,25 +278,37 @@ def land_new_members(spark: SparkSession, root: str, landing: str,
      .partitionBy("category", "archive", "member").parquet(landing))
 
 
+def _wide_rows(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per line with a string column for each header name."""
+    def field(name: str) -> F.Column:
+        place = F.array_position("header", name).cast("int")
+        return F.when(place > 0, F.get("fields", place - 1)).alias(name)
+    return lines.select("category", "archive", "member", "line_no", *map(field, columns))
+
+
 def ingest_archives(spark: SparkSession, root: str, landing: str, ledger_path: str,
                     quarantine_path: str) -> DataFrame:
     """Extract new archive members by category with a ledger that makes reruns safe.
 
     1. Members already in the ledger (by category and member name) are
        skipped; the ledger starts from the table ``extracted_members`` and
-       lives as Parquet at ``ledger_path``.
-    2. Members whose column set differs from the usual header of their
-       granularity are written to ``quarantine_path`` instead of landing.
-    3. The remaining members' rows are landed (see land_new_members), and
-       only then are they appended to the ledger, so a stop between the two
-       steps repeats the landing (idempotent) instead of losing members.
+       lives as Parquet at ``ledger_path``, with a status per member.
+    2. The other members' rows land under their category: one row per line,
+       with a string column for each header name. Only archives that hold such
+       members are read.
+    3. Members whose column set differs from the usual header of their
+       granularity are listed at ``quarantine_path`` and do not land.
+    4. Only then do all of them enter the ledger, as 'landed' or
+       'quarantined'. A stop before that repeats the steps, which replace
+       what they wrote for the same members.
     Returns the members handled in this run with their data line counts.
     """
     try:
         ledger = spark.read.parquet(ledger_path)
     except AnalysisException:
         ledger = read_table(spark, root, "extracted_members")
-        ledger.select("category", "archive", "member").write.mode("overwrite").parquet(ledger_path)
+        (ledger.select("category", "archive", "member", F.lit("landed").alias("status"))
+         .write.mode("overwrite").parquet(ledger_path))
         ledger = spark.read.parquet(ledger_path)
     members = _routed_members(spark, root)
     new = members.join(ledger.select("category", "member").distinct(),
@@ -306,21 +318,27 @@ def ingest_archives(spark: SparkSession, root: str, landing: str, ledger_path: s
     checks = _facts_with_usual_header(spark, root).select(
         "archive", "member",
         (F.array_sort("header") == F.array_sort("usual")).alias("header_ok"))
-    with_checks = new.join(checks, ["archive", "member"], "left")
-    ckpt = with_checks.select("category", "archive", "member", "data_rows",
-                         F.coalesce("header_ok", F.lit(True)).alias("header_ok"))
+    with_checks = new.join(checks, ["archive", "member"], "left").select(
+        "category", "archive", "member", "header", "data_rows",
+        F.coalesce("header_ok", F.lit(True)).alias("header_ok"))
     # Cut lineage in the shared checkpoint folder: the member list is fixed
     # before anything is written, even if an executor is lost later.
     ensure_checkpoint_dir(spark)
-    todo = ckpt.checkpoint(eager=True)
-    todo.where(~F.col("header_ok")).write.mode("append").parquet(quarantine_path)
-    good = todo.where(F.col("header_ok")).select("category", "archive", "member")
-    rows = zips.long_form(zips.member_lines(read_table(spark, root, "archive_blobs")))
-    landed = rows.join(broadcast_if_small(good), ["archive", "member"])
-    (landed.select("category", "archive", "member", "line_no", "column", "value")
+    todo = with_checks.checkpoint(eager=True)
+    good = todo.where("header_ok")
+    columns = [r.name for r in good.select(F.explode("header").alias("name")).distinct()
+               .orderBy("name").collect()]
+    blobs = read_table(spark, root, "archive_blobs").withColumn("archive", path_tail("path"))
+    blobs = blobs.join(good.select("archive").distinct(), "archive", "left_semi")
+    lines = zips.member_lines(blobs).join(good.select("category", "archive", "member"), ["archive", "member"])
+    by_member = ["category", "archive", "member"]
+    (_wide_rows(lines, columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by_member).parquet(landing))
+    (todo.where("not header_ok").select(*by_member, "data_rows")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("category", "archive", "member").parquet(landing))
-    good.write.mode("append").parquet(ledger_path)
+     .partitionBy(*by_member).parquet(quarantine_path))
+    (todo.select(*by_member, F.when(F.col("header_ok"), "landed").otherwise("quarantined").alias("status"))
+     .write.mode("append").parquet(ledger_path))
     return todo.select("category", "archive", "member", "data_rows", "header_ok")
 
 
@@ -367,7 +385,7 @@ def archive_readings(blobs: DataFrame, catalog: DataFrame,
         # As with Spark's CSV reader, an empty field reads as NULL.
         return F.when(value != "", value).alias(c)
     wide = bound.select("archive", *[field(c) for c in columns])
-    return wide.join(broadcast_if_small(routed), "archive").drop("archive")
+    return wide.join(routed, "archive").drop("archive")
 
 
 def archive_rollup(spark: SparkSession, root: str) -> DataFrame:

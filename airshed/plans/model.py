@@ -39,7 +39,8 @@ def cause_features(current: DataFrame) -> DataFrame:
         F.coalesce(F.col("longitude"), F.lit(0.0)).alias("lon"))
 
 
-def _pipeline() -> Pipeline:
+def _pipeline(categories: int) -> Pipeline:
+    """``categories``: most distinct values of a text feature; each needs a bin."""
     stages = [
         StringIndexer(inputCol="state", outputCol="state_ix", handleInvalid="keep"),
         StringIndexer(inputCol="owner", outputCol="owner_ix", handleInvalid="keep"),
@@ -47,7 +48,7 @@ def _pipeline() -> Pipeline:
         VectorAssembler(inputCols=["month", "hour", "state_ix", "owner_ix", "log_size",
                                    "lat", "lon"], outputCol="features"),
         RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40,
-                               maxDepth=8, maxBins=64, seed=SEED),
+                               maxDepth=8, maxBins=max(64, categories + 1), seed=SEED),
     ]
     return Pipeline(stages=stages)
 
@@ -62,7 +63,8 @@ def train_and_score(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str
     labelled = F.col("stat_cause_descr") != UNKNOWN_CAUSE
     holdout = F.col("fod_id") % HOLDOUT_MODULUS == 0
     train = feats.where(labelled & ~holdout)
-    model = _pipeline().fit(train)
+    most = train.agg(F.greatest(F.countDistinct("state"), F.countDistinct("owner"))).first()[0]
+    model = _pipeline(most).fit(train)
     label_names = model.stages[2].labels
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_cause",
                             labels=label_names)

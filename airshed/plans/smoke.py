@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from airshed.functions import iso_date
 from airshed.functions.codes import NOT_AVAILABLE
 from airshed.operators import geo
-from airshed.operators.joins import broadcast_if_small
 from airshed.plans import air, fires
 from airshed.plans.exposure import SMOKE_THRESHOLD
 from airshed.sources.tables import read_table
@@ -78,7 +77,7 @@ def attribute_smoke(smoke_days: DataFrame, fire_points: DataFrame,
                   .withColumn("cy", F.floor(F.col("LATITUDE") / CELL_DEGREES) + F.col("dy"))
                   .withColumn("cx", F.floor(F.col("LONGITUDE") / CELL_DEGREES) + F.col("dx"))
                   .drop("dy", "dx"))
-    days = (smoke_days.join(broadcast_if_small(centres), "STCOUNTYFP")
+    days = (smoke_days.join(centres, "STCOUNTYFP")
             .withColumn("cy", F.floor(F.col("c_lat") / CELL_DEGREES))
             .withColumn("cx", F.floor(F.col("c_lon") / CELL_DEGREES)))
     pairs = days.join(fire_cells, ["cy", "cx", "RECORD_DATE"])
@@ -138,7 +137,7 @@ def fill_gaps(hourly: DataFrame, daily: DataFrame, pm10: DataFrame,
     both_ways = (adjacency.select(F.col("county_a").alias("STCOUNTYFP"), F.col("county_b").alias("n"))
                  .unionByName(adjacency.select(F.col("county_b").alias("STCOUNTYFP"),
                                                F.col("county_a").alias("n"))))
-    nbr = (missing.join(broadcast_if_small(both_ways), "STCOUNTYFP")
+    nbr = (missing.join(both_ways, "STCOUNTYFP")
            .join(hourly.select(F.col("STCOUNTYFP").alias("n"), "day", "MEAN"), ["n", "day"])
            .groupBy("STCOUNTYFP", "day").agg(F.avg("MEAN").alias("from_neighbours")))
     # 3. Own means within three days.
@@ -161,7 +160,7 @@ def fill_gaps(hourly: DataFrame, daily: DataFrame, pm10: DataFrame,
            .join(from_pm10.groupBy("STCOUNTYFP", "day").agg(F.avg("from_pm10").alias("from_pm10")),
                  ["STCOUNTYFP", "day"], "left")
            .withColumn("m", F.month("day"))
-           .join(broadcast_if_small(monthly), ["STCOUNTYFP", "m"], "left")
+           .join(monthly, ["STCOUNTYFP", "m"], "left")
            .join(span.select("STCOUNTYFP").join(
                hourly.groupBy("STCOUNTYFP").agg(F.avg("MEAN").alias("from_county_mean")),
                "STCOUNTYFP"), "STCOUNTYFP", "left"))

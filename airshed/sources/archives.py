@@ -102,19 +102,11 @@ def _scan_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 header = None
                 rows: list[list[str]] = []
                 first = 1
-                pending_blank = 0
                 for fields in reader:
                     if header is None:
                         header = _header_names(fields)
                         continue
-                    if not fields:
-                        # Blank lines count only when a data line follows,
-                        # so a final line break adds no row.
-                        pending_blank += 1
-                        continue
-                    rows.extend([[""]] * pending_blank)
-                    pending_blank = 0
-                    rows.append(fields)
+                    rows.append(fields or [""])  # a blank line is a row too
                     if len(rows) >= LINES_PER_BATCH:
                         yield _lines_batch(archive, member, header, first, rows)
                         first += len(rows)

@@ -77,16 +77,19 @@ def _keys_of_rows(rows: DataFrame) -> list[F.Column]:
 
 def apply_batch(spark: SparkSession, samples: DataFrame, state_dir: str,
                 upto: dt.datetime) -> bool:
-    """Apply rows landed after the last commit and up to ``upto``.
+    """Apply rows landed since the last commit and up to ``upto``.
 
     ``samples`` is the landed table (it may hold rows landed later; they are
-    ignored). Returns False when ``upto`` is already applied.
+    ignored). Rows that share the last applied landing time may arrive after
+    it was applied, so that time is read again; touched county-days are
+    recomputed whole, which makes that safe. Returns False when a later time
+    than ``upto`` is already applied.
     """
     version, applied = last_commit(spark, state_dir)
-    if applied is not None and upto <= applied:
+    if applied is not None and upto < applied:
         return False
     landed = samples.where(F.col("landed_at") <= F.lit(upto))
-    batch = landed if applied is None else landed.where(F.col("landed_at") > F.lit(applied))
+    batch = landed if applied is None else landed.where(F.col("landed_at") >= F.lit(applied))
     touched = batch.select(*_keys_of_rows(batch)).distinct()
     affected = (landed.select("*", *_keys_of_rows(landed))
                 .join(touched, SUMMARY_KEY, "left_semi").drop(*SUMMARY_KEY))

@@ -1,4 +1,4 @@
-"""Air-quality jobs against their SQL statements and hand-worked rows."""
+"""Air monitoring jobs against their SQL statements and hand-worked rows."""
 
 from __future__ import annotations
 
@@ -119,7 +119,7 @@ def test_pm25_aqi_by_hand(spark):
                                          pm25_category(F.col("c")).alias("k")).collect()]
     assert got == [(0, "Good"), (50, "Good"), (50, "Good"), (56, "Moderate"),
                    (100, "Moderate"), (101, "Unhealthy for Sensitive Groups"),
-                   (151, "Unhealthy"), (None, None), (None, None)]
+                   (151, "Unhealthy"), (848, "Hazardous"), (None, None)]
 
 
 def test_iso_date_cases(spark):

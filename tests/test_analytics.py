@@ -1,4 +1,4 @@
-"""Components, sketches, revisions and checks: SQL, brute force and bounds."""
+"""Components, heavy sites, revisions and checks: SQL, brute force and bounds."""
 
 from __future__ import annotations
 

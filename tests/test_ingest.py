@@ -88,14 +88,19 @@ def test_archive_members_match_validation_counts(spark, root):
 def test_ingest_twice_adds_nothing(spark, small_root, tmp_path):
     landing, ledger, quarantine = (str(tmp_path / n) for n in ("landing", "ledger", "quarantine"))
     first = ingest.ingest_archives(spark, small_root, landing, ledger, quarantine)
-    handled = first.count()
-    assert handled > 0
-    landed = spark.read.parquet(landing).count()
-    second = ingest.ingest_archives(spark, small_root, landing, ledger, quarantine)
-    assert second.where(F.col("header_ok")).count() == 0
-    assert spark.read.parquet(landing).count() == landed
-    if first.where(~F.col("header_ok")).count():
-        assert spark.read.parquet(quarantine).count() >= 1
+    assert first.where("header_ok").count() > 0
+
+    def state() -> list[list]:
+        tables = (spark.read.parquet(landing).groupBy("category", "archive", "member").count(),
+                  spark.read.parquet(ledger), spark.read.schema("data_rows long").parquet(quarantine))
+        return [sorted(map(str, table.collect())) for table in tables]
+    before = state()
+    landed = spark.read.parquet(landing)
+    assert landed.count() == first.where("header_ok").agg(F.sum("data_rows")).first()[0]
+    assert {dict(landed.dtypes)[c] for c in ("State Code", "County Code")} == {"string"}
+    for _ in range(2):
+        assert ingest.ingest_archives(spark, small_root, landing, ledger, quarantine).count() == 0
+        assert state() == before
 
 
 def test_category_sink_reads_one_category(spark, small_root):

@@ -35,21 +35,13 @@ def test_latest_and_top_k_limit_groups_before_the_shuffle(spark, small_root):
         assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_broadcast_only_within_the_bound(spark):
-    from airshed.operators.joins import broadcast_if_small
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-    dim = spark.range(10).withColumnRenamed("id", "k")
-    # Turn off size-based automatic broadcasts so only the explicit hint counts.
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = facts.join(broadcast_if_small(dim, max_rows=20), "k")
-        large = facts.join(broadcast_if_small(dim, max_rows=5), "k")
-        small_plan = small._jdf.queryExecution().executedPlan().toString()
-        large_plan = large._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" in small_plan
-        assert "BroadcastHashJoin" not in large_plan
-        assert small.count() == large.count() == 10
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+def test_building_a_query_starts_no_job_beyond_schema_reads(spark, small_root):
+    from airshed.plans import air, exposure, fires, ingest
+    sc = spark.sparkContext
+    # Each query with the number of reads of tables it makes.
+    for i, (query, reads) in enumerate([(air.aq_rollup_all, 2), (fires.fire_cleanse, 4),
+                                        (exposure.population_impacted, 8), (ingest.pending_files, 3)]):
+        sc.setJobGroup(f"building-{i}", "")
+        query(spark, small_root)
+        assert len(sc.statusTracker().getJobIdsForGroup(f"building-{i}")) <= reads, query.__name__
+    sc.setJobGroup("tests", "")

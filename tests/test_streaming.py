@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from airshed.operators.readings import hourly_rollup
 from airshed.plans import air
 from airshed.plans.incremental import hourly_rollup_incremental
 from airshed.streaming import incremental, jobs
@@ -116,7 +117,24 @@ def test_incremental_rewrites_only_touched_months(spark, small_root, tmp_path):
     after = {p.name: p.stat().st_mtime_ns for p in (tmp_path / "state" / "summary").iterdir()
              if p.name.startswith("month=")}
     changed = {m for m in after if after[m] != mtimes.get(m)}
-    assert set(after) == before and len(changed) == 1
+    # The late sample's month, and those of rows that share the applied landing
+    # time, which is read again.
+    again = (landed.where(F.col("landed_at") >= F.lit(first_cut))
+             .select(F.substring("date_local", 1, 7).alias("m")).distinct().collect())
+    assert set(after) == before and changed == {f"month={r.m}" for r in again}
+
+
+def test_incremental_keeps_rows_that_share_a_cut(spark, small_root, tmp_path):
+    samples = spark.read.parquet(f"{small_root}/hourly_samples.parquet").limit(60)
+    cut = dt.datetime(2030, 1, 1)
+    tied = samples.withColumn("landed_at", F.lit(cut).cast("timestamp_ntz")).orderBy("site_num", "time_local")
+    state = str(tmp_path / "state")
+    incremental.apply_batch(spark, tied.limit(20), state, cut)
+    incremental.apply_batch(spark, tied, state, cut)
+    got = incremental.current_summary(spark, state)
+    want = hourly_rollup(tied)
+    assert got.select("RECORD_DATE", "STCOUNTYFP", "MEAN").exceptAll(
+        want.select("RECORD_DATE", "STCOUNTYFP", "MEAN")).count() == 0 and got.count() == want.count()
     want = air.aq_hourly_rollup(spark, small_root).limit(0)
     got = incremental.current_summary(spark, state)
     assert got.columns == want.columns
