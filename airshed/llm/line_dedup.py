@@ -9,10 +9,13 @@ wherever that lies in a document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.text import word_count
+from airshed.session import fresh_folder
 from airshed.sources.tables import read_table
 
 
@@ -29,28 +32,42 @@ def _two_lines(text: Column, line: Column) -> Column:
     return F.concat_ws("\n", F.element_at(lines, line + 1), F.element_at(lines, line + 2))
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _unrepeated(text: Column, repeats: Column, least_words: int) -> Column:
     """The text without runs of repeated lines that have enough words.
 
-    ``repeats`` has the sorted numbers of lines that repeat with their next.
+    ``repeats`` has the sorted numbers of lines that repeat with their next. The
+    work grows with the length of the text, however many lines repeat.
     """
-    lines = F.split(text, "\n")
-    # Line i repeats if a pair starts at it or one line earlier.
-    flagged = F.transform(lines, lambda line, i: F.struct(
-        line.alias("line"),
-        (F.array_contains(repeats, i) | F.array_contains(repeats, i - 1)).alias("repeats")))
-    start = F.struct(F.array().cast("array<string>").alias("kept"), F.array().cast("array<string>").alias("run"))
+    # Lines r and r + 1 repeat, so the next run starts beyond r + 2.
+    starts = F.filter(repeats, lambda r, i: (i == 0) | (F.get(repeats, i - 1) < r - 2))
+    ends = F.filter(repeats, lambda r, i: F.coalesce(F.get(repeats, i + 1) > r + 2, F.lit(True)))
+    runs = F.zip_with(starts, ends, lambda r, last: F.struct(r.alias("start"), (last + 2).alias("stop")))
+
+    def part(lines: Column, start: Column, stop: Column) -> Column:
+        return F.slice(lines, start + 1, stop - start)
+
+    def without(lines: Column, gone: Column) -> Column:
+        """The lines before, between and after the runs that go."""
+        return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), lambda i: part(
+            lines, F.coalesce(F.get(gone, i - 1)["stop"], F.lit(0)),
+            F.coalesce(F.get(gone, i)["start"], F.size(lines))))), "\n")
+
+    return _given(F.split(text, "\n"), lambda lines: _given(
+        F.filter(runs, lambda run: word_count(
+            F.array_join(part(lines, run["start"], run["stop"]), "\n")) >= least_words),
+        lambda gone: without(lines, gone)))
 
-    def settled(state: Column) -> Column:
-        short = word_count(F.array_join(state["run"], "\n")) < least_words
-        return F.when(short, F.concat(state["kept"], state["run"])).otherwise(state["kept"])
 
-    def step(state: Column, x: Column) -> Column:
-        return F.when(x["repeats"], F.struct(
-            state["kept"].alias("kept"), F.concat(state["run"], F.array(x["line"])).alias("run"))).otherwise(
-            F.struct(F.concat(settled(state), F.array(x["line"])).alias("kept"),
-                     F.array().cast("array<string>").alias("run")))
-    return F.aggregate(flagged, start, step, lambda state: F.array_join(settled(state), "\n"))
+def _written(table: DataFrame) -> DataFrame:
+    """The table read back from the shared folder, so that Spark knows its size."""
+    folder = fresh_folder(table.sparkSession, "repeated_lines")
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -70,9 +87,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     text = F.col(text_col)
     named = docs.withColumn("_row", F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text")))
     pairs = named.select("_row", F.explode(_pairs(text)).alias("at")).select("_row", "at.*")
-    first = (pairs.groupBy("pair").agg(F.min(F.struct("_row", "line")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
-    found = pairs.join(first, "pair")
+    repeated = _written(pairs.groupBy("pair").count().where("count > 1").select("pair"))
+    found = _written(pairs.join(repeated, "pair"))
+    first = found.groupBy("pair").agg(F.min(F.struct("_row", "line")).alias("first"))
 
     wanted = found.groupBy("_row").agg(F.collect_set(F.struct("line", "pair")).alias("at"))
     read = (named.select("_row", text.alias("text")).join(wanted, "_row")
@@ -82,7 +99,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
              .where("low = high").select("pair"))
 
     later = F.struct("_row", "line") != F.col("first")
-    repeats = (found.where(later).join(equal, "pair").groupBy("_row")
+    repeats = (found.join(first, "pair").where(later).join(equal, "pair").groupBy("_row")
                .agg(F.array_sort(F.collect_set("line")).alias("_repeats")))
     joined = named.join(repeats, "_row", "left")
     kept = F.when(F.col("_repeats").isNull(), text).otherwise(_unrepeated(text, F.col("_repeats"), least_words))
