@@ -17,7 +17,7 @@ is never collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.codes import NOT_AVAILABLE
@@ -27,6 +27,10 @@ from airshed.functions.codes import NOT_AVAILABLE
 # county-sized rings.
 BAND_DEGREES = 0.05
 
+# How far a vertex may lie from a border that it belongs to, about 0.1 mm:
+# coordinates are rounded where a border is cut.
+ON_LINE_DEGREES = 1e-9
+
 
 def ring_edges(shapes: DataFrame) -> DataFrame:
     """One row per ring edge: county, ring number and end points.
@@ -107,24 +111,56 @@ def reverse_geocode(rows: DataFrame, shapes: DataFrame, lat: str = "latitude",
         .alias("stcountyfp"))
 
 
-def county_adjacency(shapes: DataFrame) -> DataFrame:
-    """Ordered pairs (county_a < county_b) whose rings share an edge.
+def _cells_along(edges: DataFrame, cell: float) -> DataFrame:
+    """Edges copied into every grid cell (cy, cx) they pass through.
 
-    Neighbouring boundaries are drawn from the same vertices, so a shared
-    border appears as the same segment in both counties' rings, possibly
-    in opposite directions. Each segment is normalised to (smaller end,
-    larger end) and grouped; a segment drawn by two counties makes them
-    neighbours. Zero-length segments are ignored, so touching at a vertex
-    alone never counts.
+    The number of copies grows with an edge's length, not with the area of the
+    box around it.
+    """
+    # A hair's breadth more on all sides, for edges that run along cell limits.
+    pad = ON_LINE_DEGREES
+    low, high = F.least("y1", "y2"), F.greatest("y1", "y2")
+    rows = edges.withColumn("cy", F.explode(F.sequence(
+        F.floor((low - pad) / cell), F.floor((high + pad) / cell))))
+
+    def lon_at(lat: Column) -> Column:
+        inside = F.least(F.greatest(lat, low), high)
+        return F.col("x1") + (inside - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
+    level = F.col("y1") == F.col("y2")
+    a = F.when(level, F.col("x1")).otherwise(lon_at(F.col("cy") * cell - pad))
+    b = F.when(level, F.col("x2")).otherwise(lon_at((F.col("cy") + 1) * cell + pad))
+    return rows.withColumn("cx", F.explode(F.sequence(
+        F.floor((F.least(a, b) - pad) / cell), F.floor((F.greatest(a, b) + pad) / cell))))
+
+
+def county_adjacency(shapes: DataFrame, cell: float = BAND_DEGREES) -> DataFrame:
+    """Ordered pairs (county_a < county_b) that share a stretch of border.
+
+    Two counties are neighbours when an edge of one runs along an edge of the
+    other for more than a point, whichever way each is drawn and wherever each
+    has its vertices. Touching at a vertex alone never counts. Edges meet in
+    the grid cells they pass through.
     """
-    edges = ring_edges(shapes).where((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
-    p1 = F.struct(F.col("x1").alias("x"), F.col("y1").alias("y"))
-    p2 = F.struct(F.col("x2").alias("x"), F.col("y2").alias("y"))
-    seg = edges.select("stcountyfp", F.least(p1, p2).alias("s"), F.greatest(p1, p2).alias("t"))
-    # Valid boundaries draw a segment in at most two counties, so the
-    # smallest and largest code of a segment name the neighbour pair.
-    per_segment = (seg.groupBy("s", "t")
-                   .agg(F.min("stcountyfp").alias("county_a"),
-                        F.max("stcountyfp").alias("county_b"))
-                   .where(F.col("county_a") < F.col("county_b")))
-    return per_segment.select("county_a", "county_b").distinct()
+    edges = (ring_edges(shapes).drop("ring_no", "countyname")
+             .where((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2"))).distinct())
+    placed = _cells_along(edges, cell)
+    a, b = placed.alias("a"), placed.alias("b")
+
+    def along(e: str, o: str) -> Column:
+        """Whether edge o lies on the line of edge e and overlaps it."""
+        dx, dy = F.col(f"{e}.x2") - F.col(f"{e}.x1"), F.col(f"{e}.y2") - F.col(f"{e}.y1")
+        length = F.hypot(dx, dy)
+
+        def off(n: int) -> Column:
+            return F.abs(dx * (F.col(f"{o}.y{n}") - F.col(f"{e}.y1"))
+                         - dy * (F.col(f"{o}.x{n}") - F.col(f"{e}.x1"))) / length
+
+        def at(n: int) -> Column:
+            return (dx * (F.col(f"{o}.x{n}") - F.col(f"{e}.x1"))
+                    + dy * (F.col(f"{o}.y{n}") - F.col(f"{e}.y1"))) / length
+        shared = F.least(length, F.greatest(at(1), at(2))) - F.greatest(F.lit(0.0), F.least(at(1), at(2)))
+        return (off(1) <= ON_LINE_DEGREES) & (off(2) <= ON_LINE_DEGREES) & (shared > ON_LINE_DEGREES)
+
+    same_cell = (F.col("a.cy") == F.col("b.cy")) & (F.col("a.cx") == F.col("b.cx"))
+    met = a.join(b, same_cell & (F.col("a.stcountyfp") < F.col("b.stcountyfp")) & (along("a", "b") | along("b", "a")))
+    return met.select(F.col("a.stcountyfp").alias("county_a"), F.col("b.stcountyfp").alias("county_b")).distinct()

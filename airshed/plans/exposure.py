@@ -83,16 +83,14 @@ def _population(spark: SparkSession, root: str) -> DataFrame:
         F.col("stcountyfp").alias("STCOUNTYFP"), "state", "year", "population")
 
 
-def population_impacted(spark: SparkSession, root: str) -> DataFrame:
+def people_reached(days: DataFrame, population: DataFrame) -> DataFrame:
     """People in counties with a smoke day, per year and state and per year.
 
     A county counts once a year. County-years without a population row
     add nothing. The national row of a year has state NULL.
     """
-    county_years = (smoke_days(spark, root)
-                    .select("STCOUNTYFP", F.year("RECORD_DATE").alias("year")).distinct())
-    people = county_years.join(_population(spark, root),
-                               ["STCOUNTYFP", "year"])
+    county_years = days.select("STCOUNTYFP", F.year("RECORD_DATE").alias("year")).distinct()
+    people = county_years.join(population, ["STCOUNTYFP", "year"])
     rolled = (people.rollup("year", "state")
               .agg(F.count(F.lit(1)).alias("counties"),
                    F.sum("population").cast("long").alias("population"),
@@ -100,6 +98,11 @@ def population_impacted(spark: SparkSession, root: str) -> DataFrame:
     return rolled.where(F.col("_level") < 3).select("year", "state", "counties", "population")
 
 
+def population_impacted(spark: SparkSession, root: str) -> DataFrame:
+    """People in counties with a smoke day, per year and state and per year."""
+    return people_reached(smoke_days(spark, root), _population(spark, root))
+
+
 POPULATION_IMPACTED_SQL = f"""
 WITH cy AS (SELECT DISTINCT STCOUNTYFP, CAST(year(RECORD_DATE) AS INTEGER) AS year
             FROM ({SMOKE_DAYS_SQL})),
@@ -110,16 +113,20 @@ FROM p GROUP BY GROUPING SETS ((year, state), (year))
 """
 
 
-def smoke_person_days(spark: SparkSession, root: str) -> DataFrame:
+def person_days(days: DataFrame, population: DataFrame) -> DataFrame:
     """Smoke days times population, per county and year."""
-    per_year = (smoke_days(spark, root)
-                .groupBy("STCOUNTYFP", F.year("RECORD_DATE").alias("year"))
+    per_year = (days.groupBy("STCOUNTYFP", F.year("RECORD_DATE").alias("year"))
                 .agg(F.count(F.lit(1)).alias("smoke_days")))
-    people = per_year.join(_population(spark, root), ["STCOUNTYFP", "year"])
+    people = per_year.join(population, ["STCOUNTYFP", "year"])
     return people.select("STCOUNTYFP", "year", "smoke_days", "population",
                          (F.col("smoke_days") * F.col("population")).alias("person_days"))
 
 
+def smoke_person_days(spark: SparkSession, root: str) -> DataFrame:
+    """Smoke days times population, per county and year."""
+    return person_days(smoke_days(spark, root), _population(spark, root))
+
+
 SMOKE_PERSON_DAYS_SQL = f"""
 WITH s AS (SELECT STCOUNTYFP, CAST(year(RECORD_DATE) AS INTEGER) AS year, count(*) AS smoke_days
            FROM ({SMOKE_DAYS_SQL}) GROUP BY 1, 2)

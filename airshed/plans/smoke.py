@@ -31,12 +31,11 @@ from airshed.plans.exposure import SMOKE_THRESHOLD
 from airshed.sources.tables import read_table
 
 # Attribution parameters: search radius, days after a fire's start, decay
-# length in days, distance scale in km and fires kept per smoke day.
+# length in days and distance scale in km.
 MAX_KM = 300.0
 MAX_DAYS = 7
 DECAY_DAYS = 3.0
 DISTANCE_SCALE_KM = 25.0
-TOP_FIRES = 3
 # Grid cell (degrees) used to find fires near a county without pairing all.
 CELL_DEGREES = 3.0
 EARTH_KM = 6371.0
@@ -65,22 +64,29 @@ def attribute_smoke(smoke_days: DataFrame, fire_points: DataFrame,
     """Candidate fires of each smoke county-day with score, share and rank.
 
     ``smoke_days``: STCOUNTYFP, RECORD_DATE. ``fire_points``: FOD_ID, START,
-    LATITUDE, LONGITUDE, FIRE_SIZE. Fires are copied to the days they can
-    affect and to the grid cells around them, then equi-joined with smoke
-    days on (cell, date); the distance check is exact.
+    LATITUDE, LONGITUDE, FIRE_SIZE. The few smoke days are copied to the start
+    dates and grid cells that can matter to them, then equi-joined with the
+    fires; the distance check is exact. Every fire within MAX_KM comes back.
     """
-    reach = math.ceil(MAX_KM / 111.0 / CELL_DEGREES) + 1
-    rng = F.sequence(F.lit(-reach), F.lit(reach))
-    fire_cells = (fire_points
-                  .withColumn("RECORD_DATE", F.explode(F.sequence("START", F.date_add("START", MAX_DAYS))))
-                  .withColumn("dy", F.explode(rng)).withColumn("dx", F.explode(rng))
-                  .withColumn("cy", F.floor(F.col("LATITUDE") / CELL_DEGREES) + F.col("dy"))
-                  .withColumn("cx", F.floor(F.col("LONGITUDE") / CELL_DEGREES) + F.col("dx"))
-                  .drop("dy", "dx"))
+    around = int(360 / CELL_DEGREES)
+    radius = MAX_KM / EARTH_KM
+    # A circle spans more degrees of longitude the closer it is to a pole, and
+    # all of them once it holds the pole.
+    holds_pole = F.abs("c_lat") + math.degrees(radius) >= 90
+    width = F.when(holds_pole, 180.0).otherwise(
+        F.degrees(F.asin(F.least(F.lit(1.0), math.sin(radius) / F.cos(F.radians("c_lat"))))))
+
+    def cells(centre: str, reach: F.Column | float) -> F.Column:
+        return F.sequence(F.floor((F.col(centre) - reach) / CELL_DEGREES),
+                          F.floor((F.col(centre) + reach) / CELL_DEGREES))
+    columns = F.array_distinct(F.transform(cells("c_lon", width), lambda x: F.pmod(x, F.lit(around))))
     days = (smoke_days.join(centres, "STCOUNTYFP")
-            .withColumn("cy", F.floor(F.col("c_lat") / CELL_DEGREES))
-            .withColumn("cx", F.floor(F.col("c_lon") / CELL_DEGREES)))
-    pairs = days.join(fire_cells, ["cy", "cx", "RECORD_DATE"])
+            .withColumn("START", F.explode(F.sequence(F.date_sub("RECORD_DATE", MAX_DAYS), "RECORD_DATE")))
+            .withColumn("cy", F.explode(cells("c_lat", math.degrees(radius))))
+            .withColumn("cx", F.explode(columns)))
+    fire_cells = (fire_points.withColumn("cy", F.floor(F.col("LATITUDE") / CELL_DEGREES))
+                  .withColumn("cx", F.pmod(F.floor(F.col("LONGITUDE") / CELL_DEGREES), F.lit(around))))
+    pairs = days.join(fire_cells, ["cy", "cx", "START"])
     km = _km(F.col("c_lat"), F.col("c_lon"), F.col("LATITUDE"), F.col("LONGITUDE"))
     scored = (pairs.withColumn("distance_km", km).where(F.col("distance_km") <= MAX_KM)
               .withColumn("days_after_start", F.datediff("RECORD_DATE", "START"))
@@ -92,7 +98,6 @@ def attribute_smoke(smoke_days: DataFrame, fire_points: DataFrame,
         F.col("score").desc(), F.col("FOD_ID"))
     return (scored.withColumn("share", F.col("score") / F.sum("score").over(per_day))
             .withColumn("rank", F.row_number().over(ranked).cast("int"))
-            .where(F.col("rank") <= TOP_FIRES)
             .select("STCOUNTYFP", "RECORD_DATE", "rank", "FOD_ID", "distance_km",
                     "days_after_start", "score", "share"))
 

@@ -7,21 +7,21 @@ distinct-coordinate means are not additive, so touched keys are recomputed
 rather than patched; untouched keys are not rewritten.
 
 State under ``state_dir``:
-    summary/           the summary, partitioned by month of RECORD_DATE;
-                       a batch rewrites only the months it touched
-    staging/v=<n>/     the rewritten months of batch n, written first so
-                       the overwrite never reads the table it replaces
-    commits/           (version, applied_upto) rows, appended last; the
-                       commit is the switch-over point
-A stop anywhere before the commit makes the next run redo the same batch,
-which rewrites the same months with the same rows, so a restart neither
-loses nor double counts rows. When the landed table is partitioned by date,
+    summary/batch=<id>/month=<m>/  the months of RECORD_DATE that a batch
+                                   touched, written whole
+    commits/                       (version, applied_upto, batch) rows,
+                                   appended last; the commit is the
+                                   switch-over point
+A month's rows are those of the last committed batch that wrote it. Nothing is
+overwritten, so readers never see a batch half done; a stop before the commit
+leaves files that no one reads, and the next run redoes the batch. When the landed table is partitioned by date,
 the semi-join on touched keys lets Spark prune the scan to those dates.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +49,22 @@ def last_commit(spark: SparkSession, state_dir: str) -> tuple[int, dt.datetime |
     return (int(row["version"]), row["applied_upto"]) if row else (0, None)
 
 
+def _committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Each month's rows from the last committed batch that wrote it."""
+    written, commits = _read(spark, f"{state_dir}/summary"), _read(spark, f"{state_dir}/commits")
+    if written is None or commits is None:
+        return None
+    latest = (written.select("batch", MONTH).distinct().join(commits, "batch")
+              .groupBy(MONTH).agg(F.max_by("batch", "version").alias("batch")))
+    return written.join(latest, ["batch", MONTH], "left_semi")
+
+
 def current_summary(spark: SparkSession, state_dir: str) -> DataFrame:
     """The summary as of the last committed batch."""
     version, _ = last_commit(spark, state_dir)
     if version == 0:
         raise ValueError(f"no batch has been applied under {state_dir}")
-    summary = _read(spark, f"{state_dir}/summary")
+    summary = _committed(spark, state_dir)
     if summary is None:
         return hourly_rollup(spark.createDataFrame([], _EMPTY_SAMPLES)).select(*SUMMARY_COLUMNS)
     return summary.select(*SUMMARY_COLUMNS)
@@ -94,7 +104,7 @@ def apply_batch(spark: SparkSession, samples: DataFrame, state_dir: str,
     affected = (landed.select("*", *_keys_of_rows(landed))
                 .join(touched, SUMMARY_KEY, "left_semi").drop(*SUMMARY_KEY))
     fresh = hourly_rollup(affected)
-    current = _read(spark, f"{state_dir}/summary")
+    current = _committed(spark, state_dir)
     if current is not None:
         months = touched.select(_month(F.col("RECORD_DATE")).alias(MONTH)).distinct()
         kept = (current.join(months, MONTH, "left_semi")
@@ -102,14 +112,10 @@ def apply_batch(spark: SparkSession, samples: DataFrame, state_dir: str,
         rewritten = kept.unionByName(fresh)
     else:
         rewritten = fresh
-    nxt = version + 1
-    staging = f"{state_dir}/staging/v={nxt}"
+    name = f"b{uuid.uuid4().hex}"
     (rewritten.withColumn(MONTH, _month(F.col("RECORD_DATE")))
-     .write.mode("overwrite").parquet(staging))
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH)
-     .parquet(f"{state_dir}/summary"))
-    (spark.createDataFrame([(nxt, upto)], "version long, applied_upto timestamp_ntz")
+     .write.partitionBy(MONTH).parquet(f"{state_dir}/summary/batch={name}"))
+    (spark.createDataFrame([(version + 1, upto, name)], "version long, applied_upto timestamp_ntz, batch string")
      .write.mode("append").parquet(f"{state_dir}/commits"))
     return True
 

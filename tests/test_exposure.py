@@ -45,3 +45,20 @@ def test_smoke_day_rule_by_hand(spark):
     got = {(r.RECORD_DATE.isoformat(), r.PEAK_MEAN, r.FIRE_COUNT)
            for r in exposure.smoke_day_rows(readings, starts).collect()}
     assert got == {("2020-07-01", 40.0, 1), ("2020-07-08", 50.0, 2), ("2020-07-09", 60.0, 1)}
+
+
+def test_people_reached_by_hand(spark):
+    import datetime as dt
+    days = spark.createDataFrame([
+        ("06001", dt.date(2020, 7, 1)), ("06001", dt.date(2020, 7, 2)), ("06003", dt.date(2020, 7, 1)),
+        ("41001", dt.date(2020, 7, 1)), ("06001", dt.date(2021, 7, 1)), ("99999", dt.date(2020, 7, 1)),
+    ], "STCOUNTYFP string, RECORD_DATE date")
+    population = spark.createDataFrame([
+        ("06001", "CA", 2020, 100), ("06003", "CA", 2020, 10), ("41001", "OR", 2020, 7),
+        ("06001", "CA", 2021, 110), ("06005", "CA", 2020, 5000),
+    ], "STCOUNTYFP string, state string, year int, population long")
+    assert {tuple(r) for r in exposure.people_reached(days, population).collect()} == {
+        (2020, "CA", 2, 110), (2020, "OR", 1, 7), (2020, None, 3, 117), (2021, "CA", 1, 110), (2021, None, 1, 110)}
+    assert {tuple(r) for r in exposure.person_days(days, population).collect()} == {
+        ("06001", 2020, 2, 100, 200), ("06003", 2020, 1, 10, 10), ("41001", 2020, 1, 7, 7),
+        ("06001", 2021, 1, 110, 110)}

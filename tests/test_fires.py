@@ -107,6 +107,24 @@ def test_point_in_county_cases(spark):
     assert adj == {("A", "B"), ("A", "C")}
 
 
+def test_adjacency_with_other_vertices_on_each_side(spark):
+    def ring(*points):
+        return [{"lon": x, "lat": y} for x, y in (*points, points[0])]
+    shapes = spark.createDataFrame([
+        # The slanted border from (0, 0) to (0.3, 0.9) has a vertex at a third
+        # of the way in B alone.
+        ("A", "a", 1, ring((0.0, 0.0), (0.3, 0.9), (-1.0, 0.9))),
+        ("B", "b", 1, ring((0.0, 0.0), (0.1, 0.3), (0.3, 0.9), (1.0, 0.0))),
+        # C covers a part of B's southern border, and D the same part again.
+        ("C", "c", 1, ring((0.2, 0.0), (0.6, 0.0), (0.4, -0.5))),
+        ("D", "d", 1, ring((0.6, 0.0), (0.2, 0.0), (0.4, -0.2))),
+        # E touches B at a vertex, in line with B's southern border.
+        ("E", "e", 1, ring((1.0, 0.0), (2.0, 0.0), (2.0, -1.0))),
+    ], "stcountyfp string, countyname string, ring_no int, ring array<struct<lon:double,lat:double>>")
+    got = {(r.county_a, r.county_b) for r in geo.county_adjacency(shapes).collect()}
+    assert got == {("A", "B"), ("B", "C"), ("B", "D"), ("C", "D")}
+
+
 def test_size_filter_and_split_laws(spark, root):
     large = fires.size_class_filter(spark, root)
     split = fires.county_null_split(spark, root)

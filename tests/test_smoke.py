@@ -28,6 +28,20 @@ def test_attribution_by_hand(spark):
     assert got[0].days_after_start == 1 and got[0].distance_km < 12
 
 
+def test_attribution_finds_all_fires_far_north_and_across_the_date_line(spark):
+    day = dt.date(2020, 8, 10)
+    smoky = spark.createDataFrame([("02001", day), ("02016", day)], "STCOUNTYFP string, RECORD_DATE date")
+    centres = spark.createDataFrame([("02001", 68.0, -150.0), ("02016", 52.0, 179.5)],
+                                    "STCOUNTYFP string, c_lat double, c_lon double")
+    # At 68 degrees north, 7 degrees of longitude are about 290 km.
+    fires = spark.createDataFrame(
+        [(i, day, 68.0, -150.0 + d, 100.0) for i, d in enumerate((-7, -6, -4, -1, 1, 4, 6, 7))]
+        + [(8, day, 68.0, -142.0, 100.0), (9, day, 52.0, -179.5, 100.0)],
+        "FOD_ID long, START date, LATITUDE double, LONGITUDE double, FIRE_SIZE double")
+    got = smoke.attribute_smoke(smoky, fires, centres).collect()
+    assert sorted((r.STCOUNTYFP, r.FOD_ID) for r in got) == [("02001", i) for i in range(8)] + [("02016", 9)]
+
+
 def test_gap_fill_rules_by_hand(spark):
     d = [dt.date(2020, 1, 1) + dt.timedelta(i) for i in range(13)]
     hourly = spark.createDataFrame(

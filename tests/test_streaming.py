@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -110,18 +111,27 @@ def test_incremental_rewrites_only_touched_months(spark, small_root, tmp_path):
     late = samples.orderBy("landed_at").limit(1).withColumn(
         "landed_at", F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz"))
     landed = samples.where(F.col("landed_at") <= F.lit(first_cut)).unionByName(late)
-    before = {p.name for p in (tmp_path / "state" / "summary").iterdir() if p.name.startswith("month=")}
-    mtimes = {p.name: p.stat().st_mtime_ns for p in (tmp_path / "state" / "summary").iterdir()
-              if p.name.startswith("month=")}
+    summary = tmp_path / "state" / "summary"
+    first = set(summary.iterdir())
     incremental.apply_batch(spark, landed, state, dt.datetime(2030, 1, 2))
-    after = {p.name: p.stat().st_mtime_ns for p in (tmp_path / "state" / "summary").iterdir()
-             if p.name.startswith("month=")}
-    changed = {m for m in after if after[m] != mtimes.get(m)}
+    second, = set(summary.iterdir()) - first
+    changed = {p.name for p in second.iterdir() if p.name.startswith("month=")}
     # The late sample's month, and those of rows that share the applied landing
     # time, which is read again.
     again = (landed.where(F.col("landed_at") >= F.lit(first_cut))
              .select(F.substring("date_local", 1, 7).alias("m")).distinct().collect())
-    assert set(after) == before and changed == {f"month={r.m}" for r in again}
+    assert changed == {f"month={r.m}" for r in again}
+
+
+def test_readers_see_committed_batches_only(spark, small_root, tmp_path):
+    samples = spark.read.parquet(f"{small_root}/hourly_samples.parquet")
+    state = str(tmp_path / "state")
+    incremental.apply_batch(spark, samples, state, incremental.landing_cuts(samples, 2)[0])
+    before = sorted(map(str, incremental.current_summary(spark, state).collect()))
+    # A batch that stopped before its commit leaves only its months.
+    done, = (tmp_path / "state" / "summary").iterdir()
+    shutil.copytree(done, done.with_name("batch=bstopped"))
+    assert sorted(map(str, incremental.current_summary(spark, state).collect())) == before
 
 
 def test_incremental_keeps_rows_that_share_a_cut(spark, small_root, tmp_path):
