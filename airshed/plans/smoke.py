@@ -8,12 +8,11 @@ distance and age: score = acres / (1 + km / 25)^2 * exp(-days / 3), over
 fires of class D and above that started 0-7 days before the day within
 MAX_KM of the county's centre. Shares are scores normalised per county-day.
 
-Gap filling estimates PM2.5 county-days that have no hourly mean, inside
-each county's reporting span, from the first that applies of: (1) the
-county's own means within three days, (2) the same-day mean of
-neighbouring counties, (3) the daily-file mean of the same county-day,
-(4) the county's PM10 that day scaled by its typical PM2.5/PM10 ratio and
-(5) the county's mean for that calendar month, (6) the county's mean.
+Gap filling estimates PM2.5 county-days that have no hourly mean, inside each
+county's reporting span. It starts from the county's mean and adds what four
+signals say about that day: the county's own days nearby, its neighbours, its
+daily file and its PM10. A signal counts by how well it has followed the
+county's PM2.5 so far, and not at all where that may be chance.
 """
 
 from __future__ import annotations
@@ -119,94 +118,83 @@ def smoke_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ gap fill
 
-def _means(summary: DataFrame, code: str) -> DataFrame:
-    return (summary.where((F.col("PCODE") == code) & F.col("MEAN").isNotNull())
-            .select("STCOUNTYFP", iso_date("RECORD_DATE").alias("day"), "MEAN")
-            .where(F.col("day").isNotNull()))
+NEAR_DAYS = 3
+# A signal counts from this many standard errors of its correlation on; with
+# four signals in every county, two would let many through by chance.
+LEAST_ERRORS = 3.0
+SIGNALS = ("nearby_days", "neighbours", "daily", "pm10")
 
 
-def fill_gaps(hourly: DataFrame, daily: DataFrame, pm10: DataFrame,
-              adjacency: DataFrame) -> DataFrame:
-    """Estimate each county-day of a county's PM2.5 span that has no hourly mean.
+def fill_gaps(days: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """Estimate each county-day of a county's PM2.5 span that has no mean.
 
-    Inputs are (STCOUNTYFP, day, MEAN) tables. Returns STCOUNTYFP,
-    RECORD_DATE, estimate, method for every missing county-day (estimate
-    NULL and method NULL when no rule applies).
+    ``days`` has one row per county-day: STCOUNTYFP, day, pm25, pm10, daily.
+    Returns STCOUNTYFP, RECORD_DATE, estimate and method, the signals used or
+    ``county_mean``.
     """
-    span = hourly.groupBy("STCOUNTYFP").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    grid = span.select("STCOUNTYFP", F.explode(F.sequence("lo", "hi")).alias("day"))
-    missing = grid.join(hourly, ["STCOUNTYFP", "day"], "left_anti")
-    # 1. Daily-file mean.
-    from_daily = daily.groupBy("STCOUNTYFP", "day").agg(F.avg("MEAN").alias("from_daily"))
-    # 2. Neighbours' same-day mean.
-    both_ways = (adjacency.select(F.col("county_a").alias("STCOUNTYFP"), F.col("county_b").alias("n"))
-                 .unionByName(adjacency.select(F.col("county_b").alias("STCOUNTYFP"),
-                                               F.col("county_a").alias("n"))))
-    nbr = (missing.join(both_ways, "STCOUNTYFP")
-           .join(hourly.select(F.col("STCOUNTYFP").alias("n"), "day", "MEAN"), ["n", "day"])
-           .groupBy("STCOUNTYFP", "day").agg(F.avg("MEAN").alias("from_neighbours")))
-    # 3. Own means within three days.
-    near = (hourly.select("STCOUNTYFP", "MEAN",
-                          F.explode(F.sequence(F.date_sub("day", 3), F.date_add("day", 3))).alias("day"))
-            .groupBy("STCOUNTYFP", "day").agg(F.avg("MEAN").alias("from_nearby_days")))
-    # 4. PM10 scaled by the county's typical PM2.5/PM10 ratio.
-    ratio = (hourly.join(pm10.withColumnRenamed("MEAN", "PM10"), ["STCOUNTYFP", "day"])
-             .where(F.col("PM10") > 0)
-             .groupBy("STCOUNTYFP").agg(F.expr("percentile_approx(MEAN / PM10, 0.5, 1000)")
-                                        .alias("ratio")))
-    from_pm10 = (pm10.join(ratio, "STCOUNTYFP")
-                 .select("STCOUNTYFP", "day", (F.col("MEAN") * F.col("ratio")).alias("from_pm10")))
-    # 5. The county's mean for that calendar month, over all years.
-    monthly = (hourly.groupBy("STCOUNTYFP", F.month("day").alias("m"))
-               .agg(F.avg("MEAN").alias("from_county_month")))
-    est = (missing.join(from_daily, ["STCOUNTYFP", "day"], "left")
-           .join(nbr, ["STCOUNTYFP", "day"], "left")
-           .join(near, ["STCOUNTYFP", "day"], "left")
-           .join(from_pm10.groupBy("STCOUNTYFP", "day").agg(F.avg("from_pm10").alias("from_pm10")),
-                 ["STCOUNTYFP", "day"], "left")
-           .withColumn("m", F.month("day"))
-           .join(monthly, ["STCOUNTYFP", "m"], "left")
-           .join(span.select("STCOUNTYFP").join(
-               hourly.groupBy("STCOUNTYFP").agg(F.avg("MEAN").alias("from_county_mean")),
-               "STCOUNTYFP"), "STCOUNTYFP", "left"))
-    # Order measured on held-out county-days (gap_fill_holdout): the county's
-    # own nearby days err least, the daily file most.
-    methods = ["from_nearby_days", "from_neighbours", "from_daily", "from_pm10",
-               "from_county_month", "from_county_mean"]
-    method = F.lit(None).cast("string")
-    for m in reversed(methods):
-        method = F.when(F.col(m).isNotNull(), F.lit(m.removeprefix("from_"))).otherwise(method)
-    return est.select("STCOUNTYFP", F.col("day").alias("RECORD_DATE"),
-                      F.coalesce(*[F.col(m) for m in methods]).alias("estimate"),
-                      method.alias("method"))
-
-
-def _inputs(spark: SparkSession, root: str):
-    hourly = air.aq_hourly_rollup(spark, root)
-    daily = air.aq_daily_rollup(spark, root)
-    adjacency = geo.county_adjacency(read_table(spark, root, "county_shapes"))
-    return (_means(hourly, air.PM25_CODE), _means(daily, air.PM25_CODE),
-            _means(hourly, PM10_CODE), adjacency)
+    seen = F.when(F.col("pm25").isNotNull(), F.col("day"))
+    grid = (days.groupBy("STCOUNTYFP").agg(F.min(seen).alias("lo"), F.max(seen).alias("hi"))
+            .where(F.col("lo").isNotNull())
+            .select("STCOUNTYFP", F.explode(F.sequence("lo", "hi")).alias("day")))
+    county = Window.partitionBy("STCOUNTYFP")
+    around = county.orderBy(F.unix_date("day")).rangeBetween(-NEAR_DAYS, NEAR_DAYS)
+    # All signals are differences from the county's own mean.
+    table = grid.join(days, ["STCOUNTYFP", "day"], "left").withColumn("mean", F.avg("pm25").over(county))
+    for c in ("pm25", "pm10", "daily"):
+        table = table.withColumn(c, F.col(c) - F.avg(c).over(county))
+    others = F.count("pm25").over(around) - F.col("pm25").isNotNull().cast("int")
+    table = table.withColumn("nearby_days", F.try_divide(
+        F.sum("pm25").over(around) - F.coalesce("pm25", F.lit(0.0)), others))
+    a, b = F.col("county_a"), F.col("county_b")
+    both_ways = (adjacency.select(a.alias("STCOUNTYFP"), b.alias("next"))
+                 .union(adjacency.select(b, a)))
+    neighbours = (table.select(F.col("STCOUNTYFP").alias("next"), "day", "pm25").join(both_ways, "next")
+                  .groupBy("STCOUNTYFP", "day").agg(F.avg("pm25").alias("neighbours")))
+    table = table.join(neighbours, ["STCOUNTYFP", "day"], "left")
+
+    says = []
+    for c in SIGNALS:
+        both = F.when(F.col("pm25").isNotNull(), F.col(c))
+        errors = F.corr(c, "pm25").over(county) * F.sqrt(F.count(both).over(county))
+        slope = F.try_divide(F.sum(both * F.col("pm25")).over(county), F.sum(both * both).over(county))
+        says.append(F.when(errors > LEAST_ERRORS, slope * F.col(c)).alias(c))
+    told = table.select("STCOUNTYFP", "day", "pm25", "mean", *says).where(F.col("pm25").isNull())
+    heard = sum(F.col(c).isNotNull().cast("int") for c in SIGNALS)
+    total = sum(F.coalesce(c, F.lit(0.0)) for c in SIGNALS)
+    names = F.concat_ws("+", *[F.when(F.col(c).isNotNull(), F.lit(c)) for c in SIGNALS])
+    return told.select("STCOUNTYFP", F.col("day").alias("RECORD_DATE"),
+                       (F.col("mean") + total / F.greatest(heard, F.lit(1))).alias("estimate"),
+                       F.when(heard > 0, names).otherwise("county_mean").alias("method"))
+
+
+def _county_days(spark: SparkSession, root: str) -> DataFrame:
+    """PM2.5 and PM10 means of the hourly files and PM2.5 of the daily ones."""
+    def means(summary: DataFrame, **codes: str) -> DataFrame:
+        return summary.where(F.col("PCODE").isin(*codes.values())).select(
+            "STCOUNTYFP", iso_date("RECORD_DATE").alias("day"),
+            *[F.when(F.col("PCODE") == code, F.col("MEAN")).alias(c) for c, code in codes.items()])
+    hourly = means(air.aq_hourly_rollup(spark, root), pm25=air.PM25_CODE, pm10=PM10_CODE)
+    daily = means(air.aq_daily_rollup(spark, root), daily=air.PM25_CODE)
+    return (hourly.unionByName(daily, allowMissingColumns=True).where(F.col("day").isNotNull())
+            .groupBy("STCOUNTYFP", "day").agg(*[F.avg(c).alias(c) for c in ("pm25", "pm10", "daily")]))
 
 
 def pm25_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     """Estimates for PM2.5 county-days missing from the hourly summary."""
-    return fill_gaps(*_inputs(spark, root))
+    return fill_gaps(_county_days(spark, root), geo.county_adjacency(read_table(spark, root, "county_shapes")))
 
 
 def gap_fill_holdout(spark: SparkSession, root: str, modulus: int = 10) -> DataFrame:
     """Hold out one in ``modulus`` observed county-days, fill them, and report
     per method the days filled, the mean absolute error, and the error of
     always guessing the county's own average (the baseline)."""
-    hourly, daily, pm10, adjacency = _inputs(spark, root)
+    days = _county_days(spark, root)
     hidden = F.pmod(F.xxhash64("STCOUNTYFP", "day"), F.lit(modulus)) == 0
-    kept = hourly.where(~hidden)
-    truth = hourly.where(hidden)
-    filled = fill_gaps(kept, daily, pm10, adjacency).withColumnRenamed("RECORD_DATE", "day")
-    county_avg = kept.groupBy("STCOUNTYFP").agg(F.avg("MEAN").alias("county_avg"))
-    scored = truth.join(filled, ["STCOUNTYFP", "day"]).join(county_avg, "STCOUNTYFP", "left")
-    return (scored.where(F.col("estimate").isNotNull())
-            .rollup("method")
-            .agg(F.count(F.lit(1)).alias("days"),
-                 F.avg(F.abs(F.col("estimate") - F.col("MEAN"))).alias("mae"),
-                 F.avg(F.abs(F.col("county_avg") - F.col("MEAN"))).alias("baseline_mae")))
+    kept = days.withColumn("pm25", F.when(~hidden, F.col("pm25")))
+    truth = days.where(hidden & F.col("pm25").isNotNull()).select("STCOUNTYFP", "day", "pm25")
+    filled = fill_gaps(kept, geo.county_adjacency(read_table(spark, root, "county_shapes")))
+    average = kept.groupBy("STCOUNTYFP").agg(F.avg("pm25").alias("average"))
+    scored = truth.join(filled.withColumnRenamed("RECORD_DATE", "day"), ["STCOUNTYFP", "day"]).join(average, "STCOUNTYFP")
+    return scored.rollup("method").agg(
+        F.count(F.lit(1)).alias("days"), F.avg(F.abs(F.col("estimate") - F.col("pm25"))).alias("mae"),
+        F.avg(F.abs(F.col("average") - F.col("pm25"))).alias("baseline_mae"))

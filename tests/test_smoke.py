@@ -42,28 +42,22 @@ def test_attribution_finds_all_fires_far_north_and_across_the_date_line(spark):
     assert sorted((r.STCOUNTYFP, r.FOD_ID) for r in got) == [("02001", i) for i in range(8)] + [("02016", 9)]
 
 
-def test_gap_fill_rules_by_hand(spark):
-    d = [dt.date(2020, 1, 1) + dt.timedelta(i) for i in range(13)]
-    hourly = spark.createDataFrame(
-        [("A", d[0], 10.0), ("A", d[2], 14.0), ("A", d[12], 20.0), ("B", d[7], 30.0)],
-        "STCOUNTYFP string, day date, MEAN double")
-    daily = spark.createDataFrame([("A", d[8], 50.0)], "STCOUNTYFP string, day date, MEAN double")
-    pm10 = spark.createDataFrame([], "STCOUNTYFP string, day date, MEAN double")
-    adjacency = spark.createDataFrame([("A", "B")], "county_a string, county_b string")
-    got = {(r.STCOUNTYFP, r.RECORD_DATE): (r.estimate, r.method)
-           for r in smoke.fill_gaps(hourly, daily, pm10, adjacency).collect()}
-    assert got[("A", d[1])] == (12.0, "nearby_days")
-    assert got[("A", d[4])] == (14.0, "nearby_days")
-    assert got[("A", d[7])] == (30.0, "neighbours")
-    assert got[("A", d[8])] == (50.0, "daily")
-    assert got[("A", d[6])] == (44.0 / 3, "county_month")
-    assert ("B", d[7]) not in got
-    assert len([k for k in got if k[0] == "A"]) == 10
+def test_gap_fill_follows_only_signals_that_have_held(spark):
+    start = dt.date(2020, 1, 1)
+    # A has ten-day episodes; in B each day differs from the next.
+    rows = [("A", start + dt.timedelta(i), 10.0 + 20 * (i // 10 % 2), None, None) for i in range(40) if i != 15]
+    rows += [("B", start + dt.timedelta(i), 10.0 + 20 * (i % 2), None, None) for i in range(40) if i != 15]
+    days = spark.createDataFrame(rows, "STCOUNTYFP string, day date, pm25 double, pm10 double, daily double")
+    adjacency = spark.createDataFrame([], "county_a string, county_b string")
+    got = {r.STCOUNTYFP: r for r in smoke.fill_gaps(days, adjacency).collect()}
+    assert got["A"].RECORD_DATE == got["B"].RECORD_DATE == start + dt.timedelta(15)
+    assert got["A"].method == "nearby_days" and got["A"].estimate > 28
+    assert got["B"].method == "county_mean" and math.isclose(got["B"].estimate, 770 / 39)
 
 
 def test_gap_fill_holdout_report(spark, root):
     report = {r.method: r for r in smoke.gap_fill_holdout(spark, root).collect()}
     overall = report[None]
-    assert overall.days > 0 and overall.mae is not None
+    assert overall.days > 0 and overall.mae <= 1.01 * overall.baseline_mae
     filled = smoke.pm25_gap_fill(spark, root)
     assert filled.where(F.col("estimate").isNull()).count() == 0
