@@ -5,6 +5,10 @@ of its words. So texts are split into words, each distinct word is encoded
 once, and its ids are joined back to every place where it stands. The most
 common words, up to a fixed number, travel to all tasks; the others are joined
 by a shuffle.
+
+A word here is what the tokenizer encodes on its own: letters, digits or signs
+with at most one space before them. Texts are first cut at white space, which
+is cheap, and each task takes each cut piece apart only once.
 """
 
 from __future__ import annotations
@@ -13,9 +17,11 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,27 +35,61 @@ from airshed.sources.tables import read_table
 # MB of memory), whatever the corpus.
 COMMON_WORDS = 500_000
 
-# Unicode white space. A word is a run of other characters with the white
-# space before it: the tokenizer's own pieces never cross such a boundary.
+# Unicode white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
+# The pattern by which byte-level tokenizers part a text into words.
+_WORDS = regex.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
+    rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+").findall
+
 
 class Splitter:
-    """Cuts texts into words and special tokens; the pieces join to the text."""
+    """Cuts texts into chunks and chunks into words; both join to the text.
+
+    A chunk is a special token, or a run of other characters than white space
+    with the white space before it. No word crosses a chunk's boundary.
+    """
 
     def __init__(self, special: list[str]):
+        self.special = frozenset(special)
         parts = [re.escape(s) for s in sorted(special, key=len, reverse=True)]
         self.cut = re.compile(f"({'|'.join(parts)})") if parts else None
-        self.words = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
+        self.runs = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
 
-    def __call__(self, text: str) -> list[str]:
+    def chunks(self, text: str) -> list[str]:
         if self.cut is None or not self.cut.search(text):
-            return self.words(text)
+            return self.runs(text)
         found = []
         for i, part in enumerate(self.cut.split(text)):
-            found += [part] if i % 2 else self.words(part)
+            found += [part] if i % 2 else self.runs(part)
+        return found
+
+    def words(self, chunk: str) -> list[str]:
+        return [chunk] if chunk in self.special else _WORDS(chunk)
+
+
+class Lookup(dict):
+    """Chunks with their ids, where all words are common, or else their parts.
+
+    A part is the ids of a common word or the text of another word.
+    """
+
+    def __init__(self, split: Splitter, common: dict[str, bytes]):
+        super().__init__()
+        self.split, self.common = split, common
+
+    def __missing__(self, chunk: str) -> bytes | list[bytes | str]:
+        parts = [self.common.get(w, w) for w in self.split.words(chunk)]
+        found = parts if any(isinstance(p, str) for p in parts) else b"".join(parts)
+        if len(self) >= COMMON_WORDS:
+            self.clear()
+        self[chunk] = found
         return found
 
+    def parts(self, text: str) -> list[bytes | list[bytes | str]]:
+        return [self[c] for c in self.split.chunks(text)]
+
 
 def special_tokens(tokenizer: str) -> list[str]:
     """Added tokens of a tokenizer given as JSON; texts may contain them."""
@@ -62,16 +102,20 @@ def _texts(batch: pa.RecordBatch) -> list[str]:
 
 def _count(split: Splitter):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
+        chunks: Counter[str] = Counter()
         for batch in batches:
             for text in _texts(batch):
-                counts.update(split(text))
-            if len(counts) > COMMON_WORDS:
-                yield _table(counts)
-                counts.clear()
-        yield _table(counts)
-
-    def _table(counts: Counter[str]) -> pa.RecordBatch:
+                chunks.update(split.chunks(text))
+            if len(chunks) > COMMON_WORDS:
+                yield _table(chunks)
+                chunks.clear()
+        yield _table(chunks)
+
+    def _table(chunks: Counter[str]) -> pa.RecordBatch:
+        counts: dict[str, int] = {}
+        for chunk, n in chunks.items():
+            for word in split.words(chunk):
+                counts[word] = counts.get(word, 0) + n
         return pa.RecordBatch.from_arrays(
             [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
             names=["word", "count"])
@@ -101,20 +145,20 @@ def word_table(texts: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def _uncommon(split: Splitter, common):
+    """Words that are not common, numbered within their text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen = common.value, set()
+        known, seen = Lookup(split, common.value), set()
         for batch in batches:
             keys, places, words = [], [], []
             for text in _texts(batch):
-                pieces = split(text)
-                missing = [i for i, w in enumerate(pieces) if w not in known]
+                missing = [w for p in known.parts(text) if isinstance(p, list) for w in p if isinstance(w, str)]
                 key = xxh3_128_digest(text.encode())
                 if not missing or key in seen:
                     continue
                 seen.add(key)
                 keys += [key] * len(missing)
-                places += missing
-                words += [pieces[i] for i in missing]
+                places += range(len(missing))
+                words += missing
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.binary()), pa.array(places, pa.int32()), pa.array(words, pa.string())],
                 names=["key", "place", "word"])
@@ -129,14 +173,18 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _assemble(split: Splitter, common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = common.value
+        known = Lookup(split, common.value)
         for batch in batches:
             found = []
             for text, rare in zip(_texts(batch), batch.column("rare").to_pylist()):
-                ids = [known.get(w) for w in split(text)]
-                for r in rare or ():
-                    ids[r["place"]] = r["ids"]
-                found.append(np.frombuffer(b"".join(ids), np.uint32))
+                parts = known.parts(text)
+                if rare:
+                    others = {r["place"]: r["ids"] for r in rare}
+                    place = count()
+                    parts = [p if isinstance(p, bytes) else
+                             b"".join(others[next(place)] if isinstance(w, str) else w for w in p)
+                             for p in parts]
+                found.append(np.frombuffer(b"".join(parts), np.uint32))
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in found])))
             ids = pa.ListArray.from_arrays(
                 pa.array(offsets, pa.int32()),
