@@ -1,4 +1,4 @@
-"""Air Quality Index of a daily PM2.5 concentration.
+"""Air Quality Index of daily PM2.5 and 8-hour ozone concentrations.
 
 Breakpoints of the US daily PM2.5 index (2024 revision): concentration
 range in ug/m3 (low, high), index range (low, high) and category name.
@@ -49,3 +49,35 @@ def pm25_category(conc: Column) -> Column:
     for c_lo, c_hi, _, _, name in reversed(PM25_BREAKPOINTS):
         out = F.when(_in_band(c, c_lo, c_hi), F.lit(name)).otherwise(out)
     return out
+
+
+# Daily ozone index on 8-hour means in thousandths of ppm: concentration range,
+# index range and category. Above the last band its line goes on without end.
+OZONE_BREAKPOINTS = [
+    (0, 54, 0, 50, "Good"),
+    (55, 70, 51, 100, "Moderate"),
+    (71, 85, 101, 150, "Unhealthy for Sensitive Groups"),
+    (86, 105, 151, 200, "Unhealthy"),
+    (106, 200, 201, 300, "Very Unhealthy"),
+]
+
+
+def _by_ozone_band(thousandths: Column, values: list[Column], above: Column) -> Column:
+    out = above
+    for band, value in reversed(list(zip(OZONE_BREAKPOINTS, values))):
+        out = F.when(thousandths <= band[1], value).otherwise(out)
+    return F.when(thousandths.isNotNull(), out)
+
+
+def ozone_aqi(thousandths: Column) -> Column:
+    """Index (long) of an 8-hour ozone mean, halves rounded up; 0 if negative."""
+    c = F.greatest(thousandths, F.lit(0))
+    # Twice the rise plus half a step, over two steps: exact in whole numbers.
+    lines = [F.floor((2 * (i_hi - i_lo) * (c - c_lo) + (c_hi - c_lo)) / (2 * (c_hi - c_lo))) + i_lo
+             for c_lo, c_hi, i_lo, i_hi, _ in OZONE_BREAKPOINTS]
+    return _by_ozone_band(thousandths, lines, lines[-1]).cast("long")
+
+
+def ozone_category(thousandths: Column) -> Column:
+    """Category name of an 8-hour ozone mean."""
+    return _by_ozone_band(thousandths, [F.lit(b[4]) for b in OZONE_BREAKPOINTS], F.lit("Hazardous"))

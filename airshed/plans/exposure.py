@@ -26,7 +26,7 @@ SMOKE_THRESHOLD = 35.0
 SMOKE_DAYS = 7
 
 
-def _fire_starts(spark: SparkSession, root: str) -> DataFrame:
+def fire_starts(spark: SparkSession, root: str) -> DataFrame:
     """Cleansed fires with a start date: FOD_ID, STCOUNTYFP, START, FIRE_SIZE."""
     cleansed = fires.fire_cleanse(spark, root)
     return (cleansed.where(F.col("START_DATE") != NOT_AVAILABLE)
@@ -55,7 +55,7 @@ def smoke_day_rows(readings: DataFrame, starts: DataFrame,
 
 def smoke_days(spark: SparkSession, root: str) -> DataFrame:
     """High-PM2.5 county-days within a week after a large fire in the county."""
-    return smoke_day_rows(air.aq_hourly_rollup(spark, root), _fire_starts(spark, root)).select(
+    return smoke_day_rows(air.aq_hourly_rollup(spark, root), fire_starts(spark, root)).select(
         "STCOUNTYFP", "RECORD_DATE", "PEAK_MEAN", "FIRE_COUNT")
 
 
@@ -146,7 +146,7 @@ def _pm25_county_days(spark: SparkSession, root: str, codes: tuple[str, ...],
 
 def fire_pm25_lift(spark: SparkSession, root: str) -> DataFrame:
     """PM2.5 in a large fire's county the week after its start against the week before."""
-    starts = _fire_starts(spark, root).select("FOD_ID", "STCOUNTYFP", "START").distinct()
+    starts = fire_starts(spark, root).select("FOD_ID", "STCOUNTYFP", "START").distinct()
     window = starts.select("FOD_ID", "STCOUNTYFP", "START",
                            F.explode(F.sequence(F.lit(-7), F.lit(6))).alias("offset"))
     window = window.withColumn("day", F.date_add("START", F.col("offset")))
@@ -177,7 +177,7 @@ GROUP BY 1, 2, 3
 
 def unmonitored_fires(spark: SparkSession, root: str) -> DataFrame:
     """Large fires whose county had no PM2.5 monitor reporting in the first week."""
-    starts = (_fire_starts(spark, root).groupBy("FOD_ID", "STCOUNTYFP", "START")
+    starts = (fire_starts(spark, root).groupBy("FOD_ID", "STCOUNTYFP", "START")
               .agg(F.max("FIRE_SIZE").alias("FIRE_SIZE")))
     week = starts.select("FOD_ID", "STCOUNTYFP", "START",
                          F.explode(F.sequence("START", F.date_add("START", 6))).alias("day"))

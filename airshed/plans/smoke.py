@@ -58,14 +58,12 @@ def _km(lat1: F.Column, lon1: F.Column, lat2: F.Column, lon2: F.Column) -> F.Col
     return F.lit(2 * EARTH_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def attribute_smoke(smoke_days: DataFrame, fire_points: DataFrame,
-                    centres: DataFrame) -> DataFrame:
-    """Candidate fires of each smoke county-day with score, share and rank.
+def fires_in_reach(places: DataFrame, fire_points: DataFrame, on: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs of a place and a fire at most MAX_KM apart, with ``distance_km``.
 
-    ``smoke_days``: STCOUNTYFP, RECORD_DATE. ``fire_points``: FOD_ID, START,
-    LATITUDE, LONGITUDE, FIRE_SIZE. The few smoke days are copied to the start
-    dates and grid cells that can matter to them, then equi-joined with the
-    fires; the distance check is exact. Every fire within MAX_KM comes back.
+    ``places`` has c_lat and c_lon, ``fire_points`` LATITUDE and LONGITUDE; both
+    also match in the columns ``on``. Each place is copied to the grid cells
+    that its circle touches, so only fires in those are compared.
     """
     around = int(360 / CELL_DEGREES)
     radius = MAX_KM / EARTH_KM
@@ -79,15 +77,32 @@ def attribute_smoke(smoke_days: DataFrame, fire_points: DataFrame,
         return F.sequence(F.floor((F.col(centre) - reach) / CELL_DEGREES),
                           F.floor((F.col(centre) + reach) / CELL_DEGREES))
     columns = F.array_distinct(F.transform(cells("c_lon", width), lambda x: F.pmod(x, F.lit(around))))
-    days = (smoke_days.join(centres, "STCOUNTYFP")
-            .withColumn("START", F.explode(F.sequence(F.date_sub("RECORD_DATE", MAX_DAYS), "RECORD_DATE")))
-            .withColumn("cy", F.explode(cells("c_lat", math.degrees(radius))))
-            .withColumn("cx", F.explode(columns)))
+    place_cells = (places.withColumn("cy", F.explode(cells("c_lat", math.degrees(radius))))
+                   .withColumn("cx", F.explode(columns)))
     fire_cells = (fire_points.withColumn("cy", F.floor(F.col("LATITUDE") / CELL_DEGREES))
                   .withColumn("cx", F.pmod(F.floor(F.col("LONGITUDE") / CELL_DEGREES), F.lit(around))))
-    pairs = days.join(fire_cells, ["cy", "cx", "START"])
     km = _km(F.col("c_lat"), F.col("c_lon"), F.col("LATITUDE"), F.col("LONGITUDE"))
-    scored = (pairs.withColumn("distance_km", km).where(F.col("distance_km") <= MAX_KM)
+    return (place_cells.join(fire_cells, ["cy", "cx", *on]).withColumn("distance_km", km)
+            .where(F.col("distance_km") <= MAX_KM).drop("cy", "cx"))
+
+
+def possible_starts(smoke_days: DataFrame) -> DataFrame:
+    """Each smoke day once for every START date of a fire that can matter to it."""
+    return smoke_days.withColumn(
+        "START", F.explode(F.sequence(F.date_sub("RECORD_DATE", MAX_DAYS), "RECORD_DATE")))
+
+
+def attribute_smoke(smoke_days: DataFrame, fire_points: DataFrame,
+                    centres: DataFrame) -> DataFrame:
+    """Candidate fires of each smoke county-day with score, share and rank.
+
+    ``smoke_days``: STCOUNTYFP, RECORD_DATE. ``fire_points``: FOD_ID, START,
+    LATITUDE, LONGITUDE, FIRE_SIZE. The few smoke days are copied to the start
+    dates and grid cells that can matter to them, then equi-joined with the
+    fires; the distance check is exact. Every fire within MAX_KM comes back.
+    """
+    days = possible_starts(smoke_days.join(centres, "STCOUNTYFP"))
+    scored = (fires_in_reach(days, fire_points, on=("START",))
               .withColumn("days_after_start", F.datediff("RECORD_DATE", "START"))
               .withColumn("score", F.col("FIRE_SIZE")
                           / F.pow(1 + F.col("distance_km") / DISTANCE_SCALE_KM, 2)
