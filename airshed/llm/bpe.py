@@ -17,7 +17,6 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +24,17 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from xxhash import xxh3_128_digest
 
-from airshed.llm.text import utf8_values
 from airshed.session import fresh_folder
 from airshed.sources.tables import read_table
 
 # Most entries of the table of common words that every task holds (about 100
 # MB of memory), whatever the corpus.
 COMMON_WORDS = 500_000
+# Most chunks that a task remembers at a time.
+HELD_CHUNKS = 100_000
+# Stands among a text's ids where a word that is not common belongs.
+_GAP = np.uint32(0xFFFFFFFF)
 
 # Unicode white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -70,25 +71,33 @@ class Splitter:
 
 
 class Lookup(dict):
-    """Chunks with their ids, where all words are common, or else their parts.
+    """Chunks with the ids of their common words, and their other words.
 
-    A part is the ids of a common word or the text of another word.
+    A chunk of common words alone maps to its ids. Another one maps to a tuple:
+    the ids with a gap for each other word, and those words.
     """
 
     def __init__(self, split: Splitter, common: dict[str, bytes]):
         super().__init__()
         self.split, self.common = split, common
 
-    def __missing__(self, chunk: str) -> bytes | list[bytes | str]:
-        parts = [self.common.get(w, w) for w in self.split.words(chunk)]
-        found = parts if any(isinstance(p, str) for p in parts) else b"".join(parts)
-        if len(self) >= COMMON_WORDS:
+    def __missing__(self, chunk: str) -> bytes | tuple[bytes, list[str]]:
+        words = self.split.words(chunk)
+        ids = b"".join([self.common.get(w, _GAP.tobytes()) for w in words])
+        others = [w for w in words if w not in self.common]
+        if len(self) >= HELD_CHUNKS:
             self.clear()
-        self[chunk] = found
+        self[chunk] = found = (ids, others) if others else ids
         return found
 
-    def parts(self, text: str) -> list[bytes | list[bytes | str]]:
-        return [self[c] for c in self.split.chunks(text)]
+    def text(self, text: str) -> tuple[bytes, list[str]]:
+        """The ids of a text, with gaps, and the words that belong there."""
+        parts, others = [self[c] for c in self.split.chunks(text)], []
+        for i, part in enumerate(parts):
+            if type(part) is tuple:
+                parts[i] = part[0]
+                others += part[1]
+        return b"".join(parts), others
 
 
 def special_tokens(tokenizer: str) -> list[str]:
@@ -103,21 +112,27 @@ def _texts(batch: pa.RecordBatch) -> list[str]:
 def _count(split: Splitter):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks: Counter[str] = Counter()
+        words: dict[str, int] = {}
         for batch in batches:
             for text in _texts(batch):
                 chunks.update(split.chunks(text))
-            if len(chunks) > COMMON_WORDS:
-                yield _table(chunks)
-                chunks.clear()
-        yield _table(chunks)
-
-    def _table(chunks: Counter[str]) -> pa.RecordBatch:
-        counts: dict[str, int] = {}
+                if len(chunks) > HELD_CHUNKS:
+                    _add_words(chunks, words)
+                    if len(words) > COMMON_WORDS:
+                        yield _table(words)
+                        words.clear()
+        _add_words(chunks, words)
+        yield _table(words)
+
+    def _add_words(chunks: Counter[str], words: dict[str, int]) -> None:
         for chunk, n in chunks.items():
             for word in split.words(chunk):
-                counts[word] = counts.get(word, 0) + n
+                words[word] = words.get(word, 0) + n
+        chunks.clear()
+
+    def _table(words: dict[str, int]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
+            [pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())],
             names=["word", "count"])
     return run
 
@@ -144,53 +159,37 @@ def word_table(texts: DataFrame, tokenizer: str) -> DataFrame:
     return words.mapInArrow(_encode(tokenizer), "word string, count bigint, ids binary")
 
 
-def _uncommon(split: Splitter, common):
-    """Words that are not common, numbered within their text."""
+def _look_up(split: Splitter, common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen = Lookup(split, common.value), set()
+        known = Lookup(split, common.value)
         for batch in batches:
-            keys, places, words = [], [], []
-            for text in _texts(batch):
-                missing = [w for p in known.parts(text) if isinstance(p, list) for w in p if isinstance(w, str)]
-                key = xxh3_128_digest(text.encode())
-                if not missing or key in seen:
-                    continue
-                seen.add(key)
-                keys += [key] * len(missing)
-                places += range(len(missing))
-                words += missing
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.binary()), pa.array(places, pa.int32()), pa.array(words, pa.string())],
-                names=["key", "place", "word"])
+            found = [known.text(t) for t in _texts(batch)]
+            yield (batch.drop_columns(["text"])
+                   .append_column("ids", pa.array([ids for ids, _ in found], pa.binary()))
+                   .append_column("others", pa.array([words for _, words in found], pa.list_(pa.string()))))
     return run
 
 
-def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = [xxh3_128_digest(t) for t in utf8_values(batch.column("text"))]
-        yield batch.append_column("key", pa.array(keys, pa.binary()))
+def _filled(ids: bytes, others: list[dict] | None) -> bytes:
+    """``ids`` with each gap replaced by the ids of the word that belongs there."""
+    if not others:
+        return ids
+    gaps = np.flatnonzero(np.frombuffer(ids, np.uint32) == _GAP) * 4
+    words = {w["place"]: w["ids"] for w in others}
+    parts, start = [], 0
+    for place, gap in enumerate(gaps.tolist()):
+        parts += [ids[start:gap], words[place]]
+        start = gap + 4
+    return b"".join([*parts, ids[start:]])
 
 
-def _assemble(split: Splitter, common):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Lookup(split, common.value)
-        for batch in batches:
-            found = []
-            for text, rare in zip(_texts(batch), batch.column("rare").to_pylist()):
-                parts = known.parts(text)
-                if rare:
-                    others = {r["place"]: r["ids"] for r in rare}
-                    place = count()
-                    parts = [p if isinstance(p, bytes) else
-                             b"".join(others[next(place)] if isinstance(w, str) else w for w in p)
-                             for p in parts]
-                found.append(np.frombuffer(b"".join(parts), np.uint32))
-            offsets = np.concatenate(([0], np.cumsum([len(x) for x in found])))
-            ids = pa.ListArray.from_arrays(
-                pa.array(offsets, pa.int32()),
-                pa.array(np.concatenate([np.empty(0, np.uint32), *found]).astype(np.int32)))
-            yield batch.drop_columns(["text", "rare"]).append_column("token_ids", ids)
-    return run
+def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [_filled(ids.as_py(), words.as_py()) for ids, words in zip(batch.column("ids"), batch.column("words"))]
+        offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)])
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
+                                       pa.array(np.frombuffer(b"".join(found), np.int32)))
+        yield batch.drop_columns(["ids", "words"]).append_column("token_ids", ids)
 
 
 def encode(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
@@ -212,13 +211,17 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame
     top = words.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).select("word", "ids").toArrow()
     common = spark.sparkContext.broadcast(dict(zip(top["word"].to_pylist(), top["ids"].to_pylist())))
 
-    missing = texts.select("text").mapInArrow(_uncommon(split, common), "key binary, place int, word string")
-    rare = (missing.join(words.select("word", "ids"), "word").groupBy("key")
-            .agg(F.collect_list(F.struct("place", "ids")).alias("rare")))
+    # Written once, so that both sides of the join below see the same row numbers.
     kind = texts.schema["rest"].dataType.simpleString()
-    keyed = texts.mapInArrow(_keyed, f"text string, rest {kind}, key binary")
-    joined = keyed.join(rare, "key", "left").select("text", "rest", "rare")
-    done = joined.mapInArrow(_assemble(split, common), f"rest {kind}, token_ids array<int>")
+    folder = fresh_folder(spark, "bpe_texts")
+    (texts.mapInArrow(_look_up(split, common), f"rest {kind}, ids binary, others array<string>")
+     .withColumn("row", F.monotonically_increasing_id()).write.parquet(folder))
+    looked_up = spark.read.parquet(folder)
+    others = (looked_up.select("row", F.posexplode("others").alias("place", "word"))
+              .join(words.select("word", "ids"), "word").groupBy("row")
+              .agg(F.collect_list(F.struct("place", "ids")).alias("words")))
+    joined = looked_up.join(others, "row", "left").select("rest", "ids", "words")
+    done = joined.mapInArrow(_fill, f"rest {kind}, token_ids array<int>")
     return done.select(*[F.col("rest")[c].alias(c) for c in rest], "token_ids")
 
 
@@ -249,8 +252,8 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         piece = table.value.__getitem__
         for ids in columns:
-            flat, ends = ids.flatten().to_pylist(), np.cumsum([0, *(len(x) if x.is_valid else 0 for x in ids)])
-            yield pa.array([b"".join(map(piece, flat[a:b])).decode("utf-8", "replace")
+            flat, ends = ids.flatten().to_numpy(), np.cumsum([0, *(len(x) if x.is_valid else 0 for x in ids)])
+            yield pa.array([b"".join(map(piece, flat[a:b].tolist())).decode("utf-8", "replace")
                             for a, b in zip(ends, ends[1:])], pa.string())
     return encoded.withColumn("decoded", F.arrow_udf(run, "string")("token_ids"))
 
