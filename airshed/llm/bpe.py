@@ -33,8 +33,6 @@ from airshed.sources.tables import read_table
 COMMON_WORDS = 500_000
 # Most chunks that a task remembers at a time.
 HELD_CHUNKS = 100_000
-# Stands among a text's ids where a word that is not common belongs.
-_GAP = np.uint32(0xFFFFFFFF)
 
 # Unicode white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -77,13 +75,14 @@ class Lookup(dict):
     the ids with a gap for each other word, and those words.
     """
 
-    def __init__(self, split: Splitter, common: dict[str, bytes]):
+    def __init__(self, split: Splitter, common: dict[str, bytes], ids: np.dtype):
         super().__init__()
         self.split, self.common = split, common
+        self.gap = b"\xff" * ids.itemsize
 
     def __missing__(self, chunk: str) -> bytes | tuple[bytes, list[str]]:
         words = self.split.words(chunk)
-        ids = b"".join([self.common.get(w, _GAP.tobytes()) for w in words])
+        ids = b"".join([self.common.get(w, self.gap) for w in words])
         others = [w for w in words if w not in self.common]
         if len(self) >= HELD_CHUNKS:
             self.clear()
@@ -100,6 +99,16 @@ class Lookup(dict):
         return b"".join(parts), others
 
 
+def id_type(tokenizer: str) -> np.dtype:
+    """The narrowest type for a tokenizer's ids that leaves its largest value free.
+
+    That value marks a gap among a text's ids, where a word that is not common
+    belongs.
+    """
+    largest = max(Tokenizer.from_str(tokenizer).get_vocab().values(), default=0)
+    return np.dtype(np.uint16 if largest < 0xFFFF else np.uint32)
+
+
 def special_tokens(tokenizer: str) -> list[str]:
     """Added tokens of a tokenizer given as JSON; texts may contain them."""
     return [t.content for t in Tokenizer.from_str(tokenizer).get_added_tokens_decoder().values()]
@@ -137,7 +146,7 @@ def _count(split: Splitter):
     return run
 
 
-def _encode(tokenizer: str):
+def _encode(tokenizer: str, kind: np.dtype):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Tokenizer.from_str(tokenizer)
         model.no_truncation()
@@ -145,23 +154,23 @@ def _encode(tokenizer: str):
         for batch in batches:
             words = batch.column("word")
             found = model.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-            ids = pa.array([np.array(e.ids, np.uint32).tobytes() for e in found], pa.binary())
+            ids = pa.array([np.array(e.ids, kind).tobytes() for e in found], pa.binary())
             yield pa.RecordBatch.from_arrays([words, batch.column("count"), ids],
                                              names=["word", "count", "ids"])
     return run
 
 
 def word_table(texts: DataFrame, tokenizer: str) -> DataFrame:
-    """Each distinct word of ``text`` with its count and ids (uint32 bytes)."""
+    """Each distinct word of ``text`` with its count and the bytes of its ids."""
     split = Splitter(special_tokens(tokenizer))
     words = texts.select("text").mapInArrow(_count(split), "word string, count bigint")
     words = words.groupBy("word").agg(F.sum("count").alias("count"))
-    return words.mapInArrow(_encode(tokenizer), "word string, count bigint, ids binary")
+    return words.mapInArrow(_encode(tokenizer, id_type(tokenizer)), "word string, count bigint, ids binary")
 
 
-def _look_up(split: Splitter, common):
+def _look_up(split: Splitter, common, kind: np.dtype):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Lookup(split, common.value)
+        known = Lookup(split, common.value, kind)
         for batch in batches:
             found = [known.text(t) for t in _texts(batch)]
             yield (batch.drop_columns(["text"])
@@ -170,26 +179,29 @@ def _look_up(split: Splitter, common):
     return run
 
 
-def _filled(ids: bytes, others: list[dict] | None) -> bytes:
+def _filled(ids: bytes, others: list[dict] | None, kind: np.dtype) -> bytes:
     """``ids`` with each gap replaced by the ids of the word that belongs there."""
     if not others:
         return ids
-    gaps = np.flatnonzero(np.frombuffer(ids, np.uint32) == _GAP) * 4
+    gaps = np.flatnonzero(np.frombuffer(ids, kind) == np.iinfo(kind).max) * kind.itemsize
     words = {w["place"]: w["ids"] for w in others}
     parts, start = [], 0
     for place, gap in enumerate(gaps.tolist()):
         parts += [ids[start:gap], words[place]]
-        start = gap + 4
+        start = gap + kind.itemsize
     return b"".join([*parts, ids[start:]])
 
 
-def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [_filled(ids.as_py(), words.as_py()) for ids, words in zip(batch.column("ids"), batch.column("words"))]
-        offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)])
-        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                       pa.array(np.frombuffer(b"".join(found), np.int32)))
-        yield batch.drop_columns(["ids", "words"]).append_column("token_ids", ids)
+def _fill(kind: np.dtype):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_filled(ids.as_py(), words.as_py(), kind)
+                     for ids, words in zip(batch.column("ids"), batch.column("words"))]
+            offsets = np.cumsum([0, *(len(ids) // kind.itemsize for ids in found)])
+            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
+                                           pa.array(np.frombuffer(b"".join(found), kind).astype(np.int32)))
+            yield batch.drop_columns(["ids", "words"]).append_column("token_ids", ids)
+    return run
 
 
 def encode(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
@@ -212,16 +224,16 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame
     common = spark.sparkContext.broadcast(dict(zip(top["word"].to_pylist(), top["ids"].to_pylist())))
 
     # Written once, so that both sides of the join below see the same row numbers.
-    kind = texts.schema["rest"].dataType.simpleString()
+    kind, rest_type = id_type(tokenizer), texts.schema["rest"].dataType.simpleString()
     folder = fresh_folder(spark, "bpe_texts")
-    (texts.mapInArrow(_look_up(split, common), f"rest {kind}, ids binary, others array<string>")
+    (texts.mapInArrow(_look_up(split, common, kind), f"rest {rest_type}, ids binary, others array<string>")
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(folder))
     looked_up = spark.read.parquet(folder)
     others = (looked_up.select("row", F.posexplode("others").alias("place", "word"))
               .join(words.select("word", "ids"), "word").groupBy("row")
               .agg(F.collect_list(F.struct("place", "ids")).alias("words")))
     joined = looked_up.join(others, "row", "left").select("rest", "ids", "words")
-    done = joined.mapInArrow(_fill, f"rest {kind}, token_ids array<int>")
+    done = joined.mapInArrow(_fill(kind), f"rest {rest_type}, token_ids array<int>")
     return done.select(*[F.col("rest")[c].alias(c) for c in rest], "token_ids")
 
 
