@@ -83,7 +83,7 @@ def mix_sources(docs: DataFrame, weights, percent: int = 150, most: int = 2, see
     targets = targets.withColumnRenamed("source", "of_target")
     mixed = placed.join(targets, F.col("source").eqNullSafe(F.col("of_target")))
     budget = F.round("target").cast("long")
-    epochs = F.coalesce(F.floor(budget / F.col("source_size")), F.lit(0))
+    epochs = F.coalesce(F.floor(F.try_divide(budget, "source_size")), F.lit(0))  # a source may have no words
     rest = budget - F.col("epochs") * F.col("source_size") - F.col("before")
     return (mixed.withColumn("epochs", epochs)
             .withColumn("cut", F.greatest(F.lit(0).cast("long"), F.least(rest, "size")))
