@@ -27,9 +27,12 @@ HINTS = {"assign": ("passw", "secret", "token", "apikey", "api_key"), "access":
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
 LEAST_ENTROPY = {r"^[0-9a-fA-F]+$": 3.0, r"^([0-9a-z_-]+|[0-9A-Z_-]+)$": 3.6, r"": 3.9}
-# Harmless look-alikes: UUIDs, alphabets and digits in order, documented samples.
+# Harmless look-alikes: UUIDs, alphabets and digits in order, documented samples
+# (access keys of 40 characters among them). Only the match itself is harmless,
+# not what stands beside it.
 ALLOWED = (r"(?i)[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
-           r"|abcdefghij|0123456789|1234567890|example|placeholder")
+           r"|abcdefghij(?:klmnopqrstuvwxyz(?:234567)?)?|0123456789|1234567890"
+           r"|[a-z0-9+/]{29}[a-z0-9]examplekey|example|placeholder")
 
 
 def match_spans(text: Column, pattern: str) -> Column:
@@ -91,16 +94,41 @@ def _labelled(spans: Column, kind: str, place: int) -> Column:
         F.lit(kind).alias("kind"))), none)
 
 
-def _random(text: Column, place: int) -> Column:
-    """Spans of candidate strings with a window of high entropy."""
+def _mixed(string: Column) -> Column:
+    return string.rlike("[0-9]") & string.rlike("[A-Za-z]")
+
+
+def _parts(run: Column, known: Column) -> Column:
+    """What known secrets and allowed look-alikes leave of a candidate string."""
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
+    near = F.filter(known, lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"]))
+    cuts = F.array_sort(F.concat(
+        F.transform(near, lambda k: span(k["start"], k["end"])),
+        F.transform(match_spans(run["match"], ALLOWED), lambda a: span(run["start"] + a["start"], run["start"] + a["end"])),
+        F.array(span(run["end"], run["end"]))))
+    empty = F.array().cast("array<struct<start: int, end: int, match: string>>")
+
+    def step(state: Column, cut: Column) -> Column:
+        at, length = state["at"], cut["start"] - state["at"]
+        part = F.struct(at.alias("start"), cut["start"].alias("end"),
+                        F.substring(run["match"], at - run["start"] + 1, length).alias("match"))
+        parts = F.when(length >= WINDOW, F.concat(state["parts"], F.array(part))).otherwise(state["parts"])
+        return F.struct(F.greatest(at, cut["end"]).alias("at"), parts.alias("parts"))
+    return F.aggregate(cuts, F.struct(run["start"].alias("at"), empty.alias("parts")), step, lambda s: s["parts"])
+
+
+def _random(text: Column, known: Column, place: int) -> Column:
+    """Spans with a window of high entropy in the parts of candidate strings."""
     def suspicious(s: Column) -> Column:
         m = s["match"]
         limit = F.coalesce(*[F.when(m.rlike(chars), F.lit(least)) for chars, least in LEAST_ENTROPY.items()])
-        mixed = m.rlike("[0-9]") & m.rlike("[A-Za-z]") & ~m.rlike(ALLOWED)
-        return F.when(mixed, highest_entropy(m) >= limit).otherwise(F.lit(False))
+        return F.when(_mixed(m), highest_entropy(m) >= limit).otherwise(F.lit(False))
     # The look-ahead skips words of letters alone, the bulk of long strings.
     likely = text.rlike(r"[0-9][A-Za-z+/_-]|[A-Za-z+/_-][0-9]")
-    return _labelled(F.when(likely, F.filter(match_spans(text, CANDIDATE), suspicious)), "entropy", place)
+    runs = F.filter(match_spans(text, CANDIDATE), lambda s: _mixed(s["match"]))
+    parts = F.flatten(F.transform(runs, lambda run: _parts(run, known)))
+    return _labelled(F.when(likely, F.filter(parts, suspicious)), "entropy", place)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -110,16 +138,15 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     code points and the end exclusive. Known secrets follow ``PATTERNS``. Random
     strings are those of 20 or more key characters, with letters and digits,
     whose highest window entropy reaches the limit for the characters they use.
-    Allowed look-alikes and strings that overlap a known secret are left out.
+    Known secrets and allowed look-alikes end a string; what stands on each side
+    is judged by itself.
     A NULL or empty text has neither. Rows and columns stay as they are.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     lower = F.lower(text)
     known = F.array_sort(F.concat(*[_known(text, lower, kind, i) for i, kind in enumerate(PATTERNS)]))
-    found = docs.withColumns({"known_secrets": known, "random_strings": _random(text, len(PATTERNS))})
-    apart = F.filter("random_strings", lambda r: ~F.exists(
-        "known_secrets", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    return found.withColumn("random_strings", apart)
+    found = docs.withColumn("known_secrets", known)
+    return found.withColumn("random_strings", _random(text, F.col("known_secrets"), len(PATTERNS)))
 
 
 def _joined(spans: Column) -> Column:
