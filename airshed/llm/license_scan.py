@@ -1,18 +1,29 @@
 """Find the licence of each file of a source tree.
 
-A file's own licence comes from its text: lines that speak of licences are
-compared with the templates by the cosine of their TF-IDF vectors. A file
-without one inherits from the nearest directory above it that has a licence
-file.
+A file's own licence comes from its text, by the cosine of TF-IDF vectors:
+comments and whole licence files are compared with full licence texts, and the
+lines from each one that speaks of licences with short notices, however they
+are wrapped. A file without a licence inherits from the nearest directory above
+it that has a licence file.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.session import ensure_checkpoint_dir
+
+GNU_NOTICE = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+              "as published by the Free Software Foundation; either version {} of the License, or (at your option) "
+              "any later version.")
+CC_NAMES = {"BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-SA": "Attribution-ShareAlike",
+            "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 # Notices that name a licence: (licence, notice).
-TEMPLATES = [
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -27,21 +38,71 @@ TEMPLATES = [
                      "permitted provided that the following conditions are met"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted"),
+    ("GPL-2.0", GNU_NOTICE.format("program", "General Public License", "2")),
+    ("GPL-3.0", GNU_NOTICE.format("program", "General Public License", "3")),
+    ("LGPL-2.1", GNU_NOTICE.format("library", "Lesser General Public License", "2.1")),
+    ("LGPL-3.0", GNU_NOTICE.format("library", "Lesser General Public License", "3")),
+    ("AGPL-3.0", GNU_NOTICE.format("program", "Affero General Public License", "3")),
+    *[(f"CC-{kind}-4.0", f"Licensed under CC {kind} 4.0.") for kind in CC_NAMES],
+    *[(f"CC-{kind}-4.0", f"Creative Commons {name} 4.0 International Public License")
+      for kind, name in CC_NAMES.items()],
 ]
 
-# Lines without any of these words cannot resemble a template.
-HINT = r"(?i)licen[cs]e|permission|redistribut|spdx|copyright"
+# Lines and texts without any of these words cannot resemble a template.
+HINT = r"(?i)licen[cs]e|permission|redistribut|spdx|copyright|source code form"
+# Comments: between marks, or lines that each begin with one.
+COMMENT = (r"(?s)/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}|'{3}.*?'{3}"
+           r"|(?m:^[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++")
+# Lines over which a notice may be wrapped. Templates of more words than a
+# notice has are full texts.
+NOTICE_LINES, NOTICE_WORDS = 10, 100
 # Names of files whose licence holds for their directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 LEAST_COSINE = 0.7
+# Full texts share many common words with any long text.
+LEAST_FULL_COSINE = 0.9
+
+
+def known_templates() -> list[tuple[str, str]]:
+    """Notices, SPDX tags and full texts: (licence, text)."""
+    texts = {path.stem: path.read_text("utf-8") for path in sorted((Path(__file__).parent / "licences").glob("*.txt"))}
+    # The Affero licence is version 3 of the GPL under its own name, but for one section.
+    texts["AGPL-3.0"] = texts["GPL-3.0"].replace("GNU General", "GNU Affero General").replace(
+        "GNU GENERAL", "GNU AFFERO GENERAL")
+    names = sorted({licence for licence, _ in NOTICES} | set(texts))
+    tags = [(name, f"SPDX-License-Identifier: {name}{suffix}") for name in names
+            for suffix in (("", "-only", "-or-later") if "GPL" in name else ("",))]
+    return NOTICES + tags + list(texts.items())
 
 
 def terms(text: str | Column) -> Column:
-    """Lower-case words and version numbers; a final dot is punctuation."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z]+|[0-9]+(?:\.[0-9]+)*"), F.lit(0))
+    """Lower-case words and version numbers; 2.0 is 2, a final dot is punctuation."""
+    short = F.regexp_replace(F.lower(text), r"(?<=[0-9])(?:\.0)+(?!\.?[0-9])", "")
+    return F.regexp_extract_all(short, F.lit(r"[a-z]+|[0-9]+(?:\.[0-9]+)*"), F.lit(0))
+
+
+def passages(files: DataFrame) -> DataFrame:
+    """(path, whole, terms) of what may state a licence in ``files`` (path, text).
+
+    Whole passages are comments and licence files. The others are the first 1,
+    2, ... lines from each line with a hint.
+    """
+    hinted = files.where(F.col("text").rlike(HINT))
+    name = F.substring_index("path", "/", -1)
+    itself = F.when(name.rlike(LICENCE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
+    comments = F.filter(F.regexp_extract_all("text", F.lit(COMMENT), F.lit(0)), lambda c: c.rlike(HINT))
+    whole = hinted.select("path", F.lit(True).alias("whole"), F.explode(F.concat(itself, comments)).alias("passage"))
+    lines = hinted.select("path", F.filter(F.split("text", "\n"), lambda line: line.rlike("[A-Za-z0-9]")).alias("lines"))
+    starts = lines.select("path", "lines", F.posexplode(F.transform(
+        "lines", lambda line, i: F.when(line.rlike(HINT), F.slice("lines", i + 1, NOTICE_LINES)))).alias("at", "near"))
+    notices = starts.where("near is not null").select(
+        "path", F.explode(F.transform("near", lambda _, i: F.struct(
+            i.alias("more"), F.array_join(F.slice("near", 1, i + 1), " ").alias("passage")))).alias("n"))
+    notices = notices.select("path", F.lit(False).alias("whole"), terms("n.passage").alias("terms"), "n.more")
+    return (whole.select("path", "whole", terms("passage").alias("terms")).unionByName(
+        notices.where((F.col("more") == 0) | (F.size("terms") <= NOTICE_WORDS)).drop("more")))
 
 
 def _counted(lines: DataFrame, *keys: str) -> DataFrame:
@@ -55,34 +116,46 @@ def _weighed(counts: DataFrame, rarity: DataFrame, *keys: str) -> DataFrame:
     return weighed.join(norms, list(keys)).select(*keys, "term", (F.col("weight") / F.col("norm")).alias("weight"))
 
 
-def own_licences(files: DataFrame, templates: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
-    """(path, licence, cosine) of files with a line that resembles a template.
+def own_licences(files: DataFrame, templates: DataFrame, least: float = LEAST_COSINE,
+                 least_full: float = LEAST_FULL_COSINE) -> DataFrame:
+    """(path, licence, cosine) of files with a passage that resembles a template.
 
     ``files`` has (path, text), ``templates`` (licence, notice). Every distinct
-    line is compared once, whatever the number of files that hold it. The
-    rarity of terms counts distinct lines and templates. Ties go to the
-    alphabetically first licence.
+    passage is compared once, whatever the number of files that hold it. What a
+    template holds of its licence's name and version must stand in the passage
+    too. The rarity of terms counts distinct passages and templates. Full texts
+    go before notices, then the best match, then the alphabetically first
+    licence.
     """
-    lines = (files.select("path", F.explode(F.split("text", "\n")).alias("line"))
-             .where(F.col("line").rlike(HINT))
-             .select("path", terms("line").alias("terms"))
-             .withColumn("key", F.sha2(F.array_join("terms", " "), 256)))
-    distinct = lines.groupBy("key").agg(F.first("terms").alias("terms"))
-    models = templates.select("licence", terms("notice").alias("terms")).withColumn(
-        "template", F.sha2(F.array_join("terms", " "), 256))
-    line_terms, model_terms = _counted(distinct, "key"), _counted(models, "licence", "template")
-    total = distinct.select(F.count("*").alias("lines"))
-    rarity = (line_terms.select("term").unionByName(model_terms.select("term"))
+    ensure_checkpoint_dir(files.sparkSession)
+    # Few texts speak of licences: keep their passages and read the texts once.
+    found = passages(files).withColumn(
+        "key", F.sha2(F.concat_ws(" ", F.col("whole").cast("string"), "terms"), 256)).checkpoint()
+    distinct = found.groupBy("key", "whole").agg(F.first("terms").alias("terms"))
+    models = templates.select("licence", terms("notice").alias("terms")).select(
+        "licence", "terms", (F.size("terms") > NOTICE_WORDS).alias("whole"),
+        F.sha2(F.array_join("terms", " "), 256).alias("template"),
+        F.array_intersect(terms("licence"), "terms").alias("names"))
+    passage_terms = _counted(distinct, "key", "whole")
+    model_terms = _counted(models, "licence", "template", "whole", "names")
+    total = distinct.select("key").unionByName(models.select(F.col("template").alias("key"))).select(
+        F.count("*").alias("passages"))
+    rarity = (passage_terms.select("term").unionByName(model_terms.select("term"))
               .groupBy("term").agg(F.count("*").alias("df")).join(F.broadcast(total))  # one row
-              .select("term", (F.log((F.col("lines") + len(TEMPLATES) + 1) / F.col("df")) + 1).alias("idf")))
-    a = _weighed(line_terms, rarity, "key")
-    b = _weighed(model_terms, rarity, "licence", "template").withColumnRenamed("weight", "other")
-    alike = (a.join(b, "term").groupBy("key", "licence", "template")
-             .agg(F.round(F.sum(F.col("weight") * F.col("other")), 6).alias("cosine")).where(F.col("cosine") >= least))
-    best = F.min_by(F.struct("licence", "cosine"), F.struct(-F.col("cosine"), F.col("licence"))).alias("best")
+              .select("term", (F.log((F.col("passages") + 1) / F.col("df")) + 1).alias("idf")))
+    a = _weighed(passage_terms, rarity, "key", "whole")
+    b = _weighed(model_terms, rarity, "licence", "template", "whole", "names").select(
+        "licence", "template", "whole", "term", F.col("weight").alias("other"), F.size("names").alias("n_names"),
+        F.array_contains("names", F.col("term")).cast("int").alias("named"))
+    alike = (a.join(b, ["whole", "term"]).groupBy("key", "whole", "licence", "template", "n_names")
+             .agg(F.round(F.sum(F.col("weight") * F.col("other")), 6).alias("cosine"), F.sum("named").alias("named"))
+             .where((F.col("named") == F.col("n_names"))
+                    & (F.col("cosine") >= F.when(F.col("whole"), least_full).otherwise(least))))
+    best = F.min_by(F.struct("whole", "licence", "cosine"),
+                    F.struct(~F.col("whole"), -F.col("cosine"), F.col("licence"))).alias("best")
     matched = alike.groupBy("key").agg(best).select("key", "best.*")
-    return (lines.select("path", "key").distinct().join(matched, "key").groupBy("path").agg(best)
-            .select("path", "best.*"))
+    return (found.select("path", "key").distinct().join(matched, "key").groupBy("path").agg(best)
+            .select("path", "best.licence", "best.cosine").checkpoint())
 
 
 def ancestors(path: str | Column) -> Column:
@@ -106,7 +179,7 @@ def scan_licences(files: DataFrame, templates: DataFrame | None = None,
     a path count as one file with all their lines, and each row comes back.
     """
     spark = files.sparkSession
-    templates = templates or spark.createDataFrame(TEMPLATES, "licence string, notice string")
+    templates = templates or spark.createDataFrame(known_templates(), "licence string, notice string")
     files = files.select(F.col(path_col).alias("path"), F.col(text_col).cast("string").alias("text"))
     own = own_licences(files.where("path is not null"), templates)
     paths = files.select("path")
