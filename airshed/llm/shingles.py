@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from airshed.llm.text import mixed
 
@@ -43,6 +43,7 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return distinct(shingles(word_hashes(text.lower()), width))
 
 
-def set_identity(shingle_set: np.ndarray) -> bytes:
-    """16 bytes that name a shingle set; equal sets have equal names."""
-    return xxh3_128_digest(shingle_set.tobytes())
+def set_number(shingle_set: np.ndarray) -> int:
+    """A signed 64-bit number that names a shingle set; equal sets have equal numbers."""
+    number = xxh3_64_intdigest(shingle_set.tobytes())
+    return number - (number >> 63 << 64)
