@@ -28,9 +28,11 @@ from tokenizers import Tokenizer
 from airshed.session import fresh_folder
 from airshed.sources.tables import read_table
 
-# Most entries of the table of common words that every task holds (about 100
+# Most entries of the table of common words that every task holds (about 15
 # MB of memory), whatever the corpus.
-COMMON_WORDS = 500_000
+COMMON_WORDS = 60_000
+# Most words that a task counts before it passes them on.
+COUNTED_WORDS = 150_000
 # Most chunks that a task remembers at a time.
 HELD_CHUNKS = 100_000
 
@@ -127,7 +129,7 @@ def _count(split: Splitter):
                 chunks.update(split.chunks(text))
                 if len(chunks) > HELD_CHUNKS:
                     _add_words(chunks, words)
-                    if len(words) > COMMON_WORDS:
+                    if len(words) > COUNTED_WORDS:
                         yield _table(words)
                         words.clear()
         _add_words(chunks, words)
