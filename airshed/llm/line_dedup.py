@@ -5,6 +5,9 @@ in each document. Here the content sets the boundaries: a rolling hash covers
 each line and the next, and a chunk is a longest run of lines whose rolling
 hashes all occur elsewhere too. It starts and ends where the passage does,
 wherever that lies in a document.
+
+Only whole chunks are compared and removed. Whatever goes from one document
+therefore stays in another in one piece, with all shorter passages inside it.
 """
 
 from __future__ import annotations
@@ -27,40 +30,33 @@ def _pairs(text: Column) -> Column:
         lambda after, i: F.struct(i.alias("line"), F.xxhash64(F.element_at(hashes, i + 1), after).alias("pair")))
 
 
-def _two_lines(text: Column, line: Column) -> Column:
-    lines = F.split(text, "\n")
-    return F.concat_ws("\n", F.element_at(lines, line + 1), F.element_at(lines, line + 2))
-
-
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often it is read."""
     return F.transform(F.array(value), use)[0]
 
 
-def _unrepeated(text: Column, repeats: Column, least_words: int) -> Column:
-    """The text without runs of repeated lines that have enough words.
+def _chunks(text: Column, repeats: Column, least_words: int) -> Column:
+    """The chunks of a text that have enough words: first line, line after the last, text.
 
     ``repeats`` has the sorted numbers of lines that repeat with their next. The
     work grows with the length of the text, however many lines repeat.
     """
-    # Lines r and r + 1 repeat, so the next run starts beyond r + 2.
-    starts = F.filter(repeats, lambda r, i: (i == 0) | (F.get(repeats, i - 1) < r - 2))
-    ends = F.filter(repeats, lambda r, i: F.coalesce(F.get(repeats, i + 1) > r + 2, F.lit(True)))
+    starts = F.filter(repeats, lambda r, i: (i == 0) | (F.get(repeats, i - 1) < r - 1))
+    ends = F.filter(repeats, lambda r, i: F.coalesce(F.get(repeats, i + 1) > r + 1, F.lit(True)))
     runs = F.zip_with(starts, ends, lambda r, last: F.struct(r.alias("start"), (last + 2).alias("stop")))
+    found = _given(F.split(text, "\n"), lambda lines: F.transform(runs, lambda run: F.struct(
+        run["start"].alias("start"), run["stop"].alias("stop"),
+        F.array_join(F.slice(lines, run["start"] + 1, run["stop"] - run["start"]), "\n").alias("chunk"))))
+    return F.filter(found, lambda c: word_count(c["chunk"]) >= least_words)
 
-    def part(lines: Column, start: Column, stop: Column) -> Column:
-        return F.slice(lines, start + 1, stop - start)
-
-    def without(lines: Column, gone: Column) -> Column:
-        """The lines before, between and after the runs that go."""
-        return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), lambda i: part(
-            lines, F.coalesce(F.get(gone, i - 1)["stop"], F.lit(0)),
-            F.coalesce(F.get(gone, i)["start"], F.size(lines))))), "\n")
 
-    return _given(F.split(text, "\n"), lambda lines: _given(
-        F.filter(runs, lambda run: word_count(
-            F.array_join(part(lines, run["start"], run["stop"]), "\n")) >= least_words),
-        lambda gone: without(lines, gone)))
+def _without(text: Column, gone: Column) -> Column:
+    """The text without the sorted runs of lines ``gone``."""
+    def between(lines: Column, i: Column) -> Column:
+        start = F.coalesce(F.get(gone, i - 1)["stop"], F.lit(0))
+        return F.slice(lines, start + 1, F.coalesce(F.get(gone, i)["start"], F.size(lines)) - start)
+    return _given(F.split(text, "\n"), lambda lines: F.array_join(F.flatten(F.transform(
+        F.sequence(F.lit(0), F.size(gone)), lambda i: between(lines, i))), "\n"))
 
 
 def _written(table: DataFrame) -> DataFrame:
@@ -74,39 +70,38 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            least_words: int = 30) -> DataFrame:
     """``docs`` with each repeated multi-line passage left in one place only.
 
-    A passage is a run of two or more lines, of ``least_words`` words or more
-    in all, that occurs elsewhere in the corpus with the same line breaks. It
-    stays where the id, then the line number, is smallest. Lines are compared
-    byte by byte before anything is removed; where two different pairs of
-    lines share a hash, both stay.
+    A passage is a longest run of two or more lines that each occur elsewhere in
+    the corpus together with the next line. Where a whole passage of ``least_words``
+    words or more occurs again, it stays where the id, then the line number, is
+    smallest, and goes elsewhere. Passages are compared byte by byte before
+    anything is removed; where two different ones share a hash, both stay. A
+    passage that overlaps with others but equals none stays.
 
     All columns and rows of ``docs`` come back, with ``removed_lines`` (long)
-    added. A NULL or one-line text never changes. Rows that share both id and
-    text count as one document and change alike.
+    added; a given column of that name is replaced. A NULL or one-line text never
+    changes. Rows that share both id and text count as one document and change alike.
     """
     text = F.col(text_col)
-    named = docs.withColumn("_row", F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text")))
+    named = docs.drop("removed_lines").withColumn("_row", F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text")))
     pairs = named.select("_row", F.explode(_pairs(text)).alias("at")).select("_row", "at.*")
     repeated = _written(pairs.groupBy("pair").count().where("count > 1").select("pair"))
-    found = _written(pairs.join(repeated, "pair"))
-    first = found.groupBy("pair").agg(F.min(F.struct("_row", "line")).alias("first"))
-
-    wanted = found.groupBy("_row").agg(F.collect_set(F.struct("line", "pair")).alias("at"))
-    read = (named.select("_row", text.alias("text")).join(wanted, "_row")
-            .select("text", F.explode("at").alias("at"))
-            .select("at.pair", _two_lines(F.col("text"), F.col("at.line")).alias("lines")))
-    equal = (read.groupBy("pair").agg(F.min("lines").alias("low"), F.max("lines").alias("high"))
-             .where("low = high").select("pair"))
-
-    later = F.struct("_row", "line") != F.col("first")
-    repeats = (found.join(first, "pair").where(later).join(equal, "pair").groupBy("_row")
-               .agg(F.array_sort(F.collect_set("line")).alias("_repeats")))
-    joined = named.join(repeats, "_row", "left")
-    kept = F.when(F.col("_repeats").isNull(), text).otherwise(_unrepeated(text, F.col("_repeats"), least_words))
-    return joined.withColumn("_kept", kept).select(
-        *[F.col("_kept").alias(c) if c == text_col else F.col(c) for c in docs.columns],
-        F.when(F.col("_kept").eqNullSafe(text), 0).when(F.col("_kept") == "", F.size(F.split(text, "\n")))
-        .otherwise(F.size(F.split(text, "\n")) - F.size(F.split("_kept", "\n"))).cast("long").alias("removed_lines"))
+    lines = pairs.join(repeated, "pair").groupBy("_row").agg(F.array_sort(F.collect_set("line")).alias("repeats"))
+
+    chunks = (named.select("_row", text.alias("text")).join(lines, "_row")
+              .select("_row", F.inline(_chunks(F.col("text"), F.col("repeats"), least_words)))
+              .withColumn("hash", F.xxhash64("chunk")))
+    chunks = _written(chunks)
+    place = F.struct("_row", "start")
+    copied = (chunks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"),
+                                         F.min("chunk").alias("low"), F.max("chunk").alias("high"))
+              .where("first != last and low = high").select("hash", "first"))
+    gone = (chunks.select("_row", "start", "stop", "hash").join(copied, "hash").where(place != F.col("first"))
+            .groupBy("_row").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("_gone")))
+    joined = named.join(gone, "_row", "left")
+    kept = F.when(F.col("_gone").isNull(), text).otherwise(_without(text, F.col("_gone")))
+    removed = F.aggregate("_gone", F.lit(0).cast("long"), lambda n, run: n + run["stop"] - run["start"])
+    return joined.select(*[kept.alias(c) if c == text_col else F.col(c) for c in named.columns if c != "_row"],
+                         F.coalesce(removed, F.lit(0)).alias("removed_lines"))
 
 
 def documents_without_repeats(spark, root: str) -> DataFrame:
