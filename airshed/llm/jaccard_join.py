@@ -11,8 +11,13 @@ The join finds every pair of texts whose shingle sets overlap by at least
    one. Small (light) sets enumerate their two-element subsets of those; large
    (heavy) ones enter the inverted lists of single shingles. The size at which
    one takes over from the other is the one with the least total cost.
-3. Whole sets that share a list are compared, and the connected components of
-   the links are the classes (see ``similar_classes``).
+3. All lists with the same smallest member are scanned together, so a text
+   travels once for each such group and not once for each shared shingle, and
+   only if another one in the group has a size that a link allows.
+   Groups are cut into pairs of blocks of bounded size. The scan compares
+   whole sets and reports only links that connect classes not yet connected,
+   never all pairs of a group.
+4. The links' connected components are the classes.
 
 The order of shingles and the boundary decide how much work there is, never
 which links are found.
@@ -24,12 +29,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.shingles import distinct, set_number, shingle_set, shingles, word_hashes
-from airshed.llm.similar_classes import classes_by_row, written
+from airshed.llm.shingles import distinct, set_identity, shingle_set, shingles, word_hashes
+from airshed.llm.similar_classes import BLOCK_SHINGLES, comparable, connecting_links
 from airshed.llm.text import mixed, utf8_values
+from airshed.operators.graph import connected_components
 from airshed.session import ensure_checkpoint_dir
 from airshed.sources.tables import read_table
 
@@ -138,9 +144,9 @@ def _name_sets(width: int):
         for batch in batches:
             sets = [shingle_set(text, width) for text in utf8_values(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("ref"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([set_number(s) if len(s) else None for s in sets], pa.int64())],
-                names=["id", "ref", "n", "node"])
+                [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([set_identity(s) if len(s) else None for s in sets], pa.binary())],
+                names=["id", "n", "node"])
     return run
 
 
@@ -148,18 +154,34 @@ def _enter_lists(width: int, lists: Lists, levels):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            nodes, keys = [], []
+            keys, members = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             for text in utf8_values(batch.column("text")):
                 words = word_hashes(text.lower())
                 s = distinct(shingles(words, width))
+                member = int.from_bytes(set_identity(s)[:8], "big", signed=True)
                 # A copy of a set that this task has listed adds nothing.
-                if not linkable(len(s), lists.percent) or (node := set_number(s)) in seen:
+                if member in seen or not linkable(len(s), lists.percent):
                     continue
-                seen.add(node)
-                nodes.append(node)
-                keys.append(lists.keys(rare_first(words, width, levels.value)).view(np.int64))
+                seen.add(member)
+                keys.append(lists.keys(rare_first(words, width, levels.value)))
+                members.append(np.full(len(keys[-1]), member))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], names=["node", "keys"])
+                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(members))],
+                names=["key", "member"])
+    return run
+
+
+def _scan(width: int, percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        sets = {}
+        for text in utf8_values(table.column("text").combine_chunks()):
+            s = shingle_set(text, width)
+            if len(s):
+                sets.setdefault(set_identity(s), s)
+        nodes = list(sets)
+        links = connecting_links(list(sets.values()), percent) if len(nodes) > 1 else []
+        return pa.table({"src": pa.array([nodes[i] for i, _ in links], pa.binary()),
+                         "dst": pa.array([nodes[j] for _, j in links], pa.binary())})
     return run
 
 
@@ -178,18 +200,40 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    texts = texts.withColumn("ref", F.xxhash64("id", "text"))
     id_type = texts.schema["id"].dataType.simpleString()
 
-    rows = written(texts.select("id", "ref", "text").mapInArrow(
-        _name_sets(width), f"id {id_type}, ref long, n long, node long"))
+    rows = texts.mapInArrow(_name_sets(width), f"id {id_type}, n bigint, node binary").checkpoint()
     sizes = {r.n: r["count"] for r in rows.where(F.col("n").between(1, largest_light_size(percent)))
              .groupBy("n").count().collect()}
     lists = Lists(percent, cheapest_boundary(sizes, percent))
     levels = spark.sparkContext.broadcast(word_levels(texts))
-    listed = written(texts.select("text").mapInArrow(
-        _enter_lists(width, lists, levels), "node long, keys array<long>"))
-    return classes_by_row(rows, texts, listed, width, percent).toDF(id_col, "n_shingles", "component_id")
+    listed = texts.select("text").mapInArrow(
+        _enter_lists(width, lists, levels), "key bigint, member bigint")
+    first = F.first("member").over(Window.partitionBy("key").orderBy("member"))
+    joined = (listed.withColumn("leader", first).where("member != leader")
+              .select("leader", "member").distinct().checkpoint())
+    members = joined.union(joined.select("leader", "leader").distinct())
+
+    # One document stands for all copies of a set.
+    stands = (rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"))
+              .withColumn("member", F.conv(F.hex(F.substring("node", 1, 8)), 16, -10).cast("bigint")))
+    placed = comparable(members.join(stands, "member"), percent)
+    blocks = placed.groupBy("leader").agg(
+        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("member"), "blocks").cast("int")
+    work = (placed.join(blocks, "leader").withColumn("own", own)
+            .select("id", "leader", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .select(F.col("id").alias("of"), "leader", F.least("own", "other").alias("lo"),
+                    F.greatest("own", "other").alias("hi")))
+    links = (texts.join(work, F.col("id").eqNullSafe(F.col("of")))
+             .groupBy("leader", "lo", "hi").applyInArrow(_scan(width, percent), "src binary, dst binary"))
+
+    classes = connected_components(rows.where("n > 0").select("node"), links)
+    named = rows.where("n > 0").join(classes, "node")
+    smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
+    return (named.join(smallest, "component").select("id", "n", "component_id")
+            .union(rows.where("n = 0").select("id", "n", "id"))
+            .toDF(id_col, "n_shingles", "component_id"))
 
 
 def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

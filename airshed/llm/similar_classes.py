@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.shingles import shingle_set
@@ -104,7 +104,7 @@ def linked_classes(texts: DataFrame, sets: DataFrame, listed: DataFrame, width:
     together = F.every((F.col("node") == F.col("leader")) | F.coalesce(F.col("met") == F.col("leader"), F.lit(False)))
     unsettled = written(members.groupBy("key").agg(together.alias("together")).where("not together").select("key"))
     rest = entries.join(several, "key").join(unsettled, "key", "left_semi").select("leader", "node").distinct()
-    rest = written(rest.join(sets, "node"))
+    rest = written(comparable(rest.join(sets, "node"), percent))
     blocks = _blocks(rest)
     work = rest.join(blocks, "leader").select(
         "node", "ref", "leader", own.alias("own"),
@@ -131,6 +131,15 @@ def classes_by_row(rows: DataFrame, texts: DataFrame, listed: DataFrame, width:
             .union(rows.where("n = 0").select("id", "n", "id")))
 
 
+def comparable(members: DataFrame, percent: int) -> DataFrame:
+    """The sets of each leader's group that have another one of a linkable size ``n`` there."""
+    by_size = Window.partitionBy("leader").orderBy("n")
+    smaller = 100 * F.lag("n").over(by_size) >= percent * F.col("n")
+    larger = 100 * F.col("n") >= percent * F.lead("n").over(by_size)
+    return members.withColumn("_near", F.coalesce(smaller, F.lit(False)) | F.coalesce(larger, F.lit(False))).where(
+        "_near").drop("_near")
+
+
 def _blocks(members: DataFrame) -> DataFrame:
     """In how many blocks of bounded size the sets of each leader go."""
     return members.groupBy("leader").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
