@@ -35,6 +35,8 @@ COMMON_WORDS = 60_000
 COUNTED_WORDS = 150_000
 # Most chunks that a task remembers at a time.
 HELD_CHUNKS = 100_000
+# Most texts that a task has as Python strings at a time.
+HELD_TEXTS = 500
 
 # Unicode white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -116,16 +118,20 @@ def special_tokens(tokenizer: str) -> list[str]:
     return [t.content for t in Tokenizer.from_str(tokenizer).get_added_tokens_decoder().values()]
 
 
-def _texts(batch: pa.RecordBatch) -> list[str]:
-    return [t or "" for t in batch.column("text").to_pylist()]
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Batches in parts of few rows with their texts, so that a task holds few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, HELD_TEXTS):
+            part = batch.slice(start, HELD_TEXTS)
+            yield part, [t or "" for t in part.column("text").to_pylist()]
 
 
 def _count(split: Splitter):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks: Counter[str] = Counter()
         words: dict[str, int] = {}
-        for batch in batches:
-            for text in _texts(batch):
+        for _, texts in _texts(batches):
+            for text in texts:
                 chunks.update(split.chunks(text))
                 if len(chunks) > HELD_CHUNKS:
                     _add_words(chunks, words)
@@ -173,8 +179,8 @@ def word_table(texts: DataFrame, tokenizer: str) -> DataFrame:
 def _look_up(split: Splitter, common, kind: np.dtype):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Lookup(split, common.value, kind)
-        for batch in batches:
-            found = [known.text(t) for t in _texts(batch)]
+        for batch, texts in _texts(batches):
+            found = [known.text(t) for t in texts]
             yield (batch.drop_columns(["text"])
                    .append_column("ids", pa.array([ids for ids, _ in found], pa.binary()))
                    .append_column("others", pa.array([words for _, words in found], pa.list_(pa.string()))))
