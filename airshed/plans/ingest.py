@@ -177,15 +177,17 @@ def _routed_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _routed_members(spark: SparkSession, root: str) -> DataFrame:
-    """(category, archive, member, facts) for every member of a routed archive.
+    """(category, archive, member, path, facts) for every member of a routed archive.
 
-    Only archives routed to some category are opened.
+    Only archives routed to some category are opened. Where several paths end in
+    the same file name, a member comes from the first path in text order.
     """
-    routed = _routed_archives(spark, root)
+    routed = _routed_archives(spark, root).select("category", "path").distinct()
     blobs = read_table(spark, root, "archive_blobs")
-    wanted = blobs.join(routed.select("path").distinct(), "path", "left_semi")
-    facts = zips.member_facts(wanted)
-    return routed.select("category", "archive").distinct().join(facts, "archive")
+    facts = zips.member_facts(blobs.join(routed.select("path").distinct(), "path", "left_semi"))
+    return (routed.join(facts, "path").groupBy("category", "archive", "member")
+            .agg(F.min(F.struct("path", "header", "data_rows", "utf8")).alias("first"))
+            .select("category", "archive", "member", "first.*"))
 
 
 def member_status(spark: SparkSession, root: str) -> DataFrame:
@@ -254,14 +256,17 @@ def category_sink(spark: SparkSession, root: str) -> DataFrame:
 
 def new_member_rows(spark: SparkSession, root: str,
                     ledger: DataFrame | None = None) -> DataFrame:
-    """Long-form rows of members not yet extracted, tagged with category."""
-    members = _routed_members(spark, root).select("category", "archive", "member")
+    """Long-form rows of members not yet extracted, tagged with category.
+
+    Members that are not UTF-8 are left out. Only archives with such members are parsed.
+    """
+    members = _routed_members(spark, root).where("utf8").select("category", "path", "member")
     if ledger is None:
         ledger = read_table(spark, root, "extracted_members")
     new = members.join(ledger.select("category", "member").distinct(),
                        ["category", "member"], "left_anti")
-    rows = zips.long_form(zips.member_lines(read_table(spark, root, "archive_blobs")))
-    return rows.join(new, ["archive", "member"])
+    blobs = read_table(spark, root, "archive_blobs").join(new.select("path").distinct(), "path", "left_semi")
+    return zips.long_form(zips.member_lines(blobs).join(new, ["path", "member"]), "category")
 
 
 def land_new_members(spark: SparkSession, root: str, landing: str,
@@ -296,8 +301,9 @@ def ingest_archives(spark: SparkSession, root: str, landing: str, ledger_path: s
     2. The other members' rows land under their category: one row per line,
        with a string column for each header name. Only archives that hold such
        members are read.
-    3. Members whose column set differs from the usual header of their
-       granularity are listed at ``quarantine_path`` and do not land.
+    3. Members that are not UTF-8, or whose column set differs from the usual
+       header of their granularity, are listed at ``quarantine_path`` and do not
+       land.
     4. Only then do all of them enter the ledger, as 'landed' or
        'quarantined'. A stop before that repeats the steps, which replace
        what they wrote for the same members.
@@ -316,11 +322,11 @@ def ingest_archives(spark: SparkSession, root: str, landing: str, ledger_path: s
     # Rows land bound by header name, so only a different column set (a
     # missing, extra or renamed column) would be misread; order does not matter.
     checks = _facts_with_usual_header(spark, root).select(
-        "archive", "member",
+        "path", "member",
         (F.array_sort("header") == F.array_sort("usual")).alias("header_ok"))
-    with_checks = new.join(checks, ["archive", "member"], "left").select(
-        "category", "archive", "member", "header", "data_rows",
-        F.coalesce("header_ok", F.lit(True)).alias("header_ok"))
+    with_checks = new.join(checks, ["path", "member"], "left").select(
+        "category", "archive", "member", "path", "header", "data_rows",
+        (F.col("utf8") & F.coalesce("header_ok", F.lit(True))).alias("header_ok"))
     # Cut lineage in the shared checkpoint folder: the member list is fixed
     # before anything is written, even if an executor is lost later.
     ensure_checkpoint_dir(spark)
@@ -328,9 +334,8 @@ def ingest_archives(spark: SparkSession, root: str, landing: str, ledger_path: s
     good = todo.where("header_ok")
     columns = [r.name for r in good.select(F.explode("header").alias("name")).distinct()
                .orderBy("name").collect()]
-    blobs = read_table(spark, root, "archive_blobs").withColumn("archive", path_tail("path"))
-    blobs = blobs.join(good.select("archive").distinct(), "archive", "left_semi")
-    lines = zips.member_lines(blobs).join(good.select("category", "archive", "member"), ["archive", "member"])
+    blobs = read_table(spark, root, "archive_blobs").join(good.select("path").distinct(), "path", "left_semi")
+    lines = zips.member_lines(blobs).join(good.select("category", "path", "member"), ["path", "member"])
     by_member = ["category", "archive", "member"]
     (_wide_rows(lines, columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by_member).parquet(landing))

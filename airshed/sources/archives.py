@@ -11,10 +11,12 @@ is plain DataFrame work.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
@@ -26,10 +28,10 @@ from airshed.functions import path_tail
 # Rows handed back to the JVM per Arrow batch while streaming a member.
 LINES_PER_BATCH = 20_000
 
-LINES_SCHEMA = ("archive string, member string, line_no long, "
+LINES_SCHEMA = ("path string, archive string, member string, line_no long, "
                 "header array<string>, fields array<string>")
-MEMBERS_SCHEMA = ("archive string, member string, header array<string>, "
-                  "data_rows long, crlf boolean, bom boolean")
+MEMBERS_SCHEMA = ("path string, archive string, member string, header array<string>, "
+                  "data_rows long, crlf boolean, bom boolean, utf8 boolean")
 
 _BOM = b"\xef\xbb\xbf"
 
@@ -68,12 +70,12 @@ def _member_lines(content: bytes) -> Iterator[tuple[str, Iterator[list[str]]]]:
                 yield info.filename, csv.reader(text)
 
 
-_LINES_ARROW = pa.schema([("archive", pa.string()), ("member", pa.string()),
+_LINES_ARROW = pa.schema([("path", pa.string()), ("archive", pa.string()), ("member", pa.string()),
                           ("line_no", pa.int64()), ("header", pa.list_(pa.string())),
                           ("fields", pa.list_(pa.string()))])
 
 
-def _lines_batch(archive: str, member: str, header: list[str], first: int,
+def _lines_batch(path: str, member: str, header: list[str], first: int,
                  rows: list[list[str]]) -> pa.RecordBatch:
     """Arrow batch of parsed lines, list columns built from flat values and
     offsets rather than converted object by object."""
@@ -88,35 +90,31 @@ def _lines_batch(archive: str, member: str, header: list[str], first: int,
                                                 else [0] * (n + 1), pa.int32()),
                                        pa.array(header * n, pa.string()))
     return pa.RecordBatch.from_arrays(
-        [pa.array([archive] * n, pa.string()), pa.array([member] * n, pa.string()),
+        [pa.array([path] * n, pa.string()), pa.array([path.rsplit("/", 1)[-1]] * n, pa.string()),
+         pa.array([member] * n, pa.string()),
          pa.array(range(first, first + n), pa.int64()), headers, fields], schema=_LINES_ARROW)
 
 
+def line_batches(path: str, member: str, reader: Iterator[list[str]]) -> Iterator[pa.RecordBatch]:
+    """A member's data lines in batches of bounded size; the first line is its header."""
+    header = next(reader, None)
+    if header is None:
+        return
+    header, first = _header_names(header), 1
+    while rows := [fields or [""] for fields in islice(reader, LINES_PER_BATCH)]:  # a blank line is a row too
+        yield _lines_batch(path, member, header, first, rows)
+        first += len(rows)
+
+
 def _scan_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            archive = path.rsplit("/", 1)[-1]
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             for member, reader in _member_lines(content):
-                header = None
-                rows: list[list[str]] = []
-                first = 1
-                for fields in reader:
-                    if header is None:
-                        header = _header_names(fields)
-                        continue
-                    rows.append(fields or [""])  # a blank line is a row too
-                    if len(rows) >= LINES_PER_BATCH:
-                        yield _lines_batch(archive, member, header, first, rows)
-                        first += len(rows)
-                        rows = []
-                if rows:
-                    yield _lines_batch(archive, member, header, first, rows)
+                yield from line_batches(path, member, reader)
 
 
 def _scan_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["archive", "member", "header", "data_rows", "crlf", "bom"]
+    cols = ["path", "archive", "member", "header", "data_rows", "crlf", "bom", "utf8"]
     for pdf in batches:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
@@ -125,13 +123,21 @@ def _scan_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for info in zf.infolist():
                     if info.is_dir():
                         continue
-                    out.append((archive, info.filename, *_member_facts(zf, info)))
+                    out.append((path, archive, info.filename, *member_check(zf, info)))
         if out:
             yield pd.DataFrame(out, columns=cols)
 
 
-def _member_facts(zf: zipfile.ZipFile, info: zipfile.ZipInfo):
-    """Header, data line count, CRLF and BOM of one member, streamed in chunks."""
+def member_check(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[list[str], int, bool, bool, bool]:
+    """Header, data line count, CRLF, BOM and whether all is UTF-8, of one member in chunks."""
+    decoder, utf8 = codecs.getincrementaldecoder("utf-8")(), True
+
+    def readable(chunk: bytes) -> bool:
+        try:
+            decoder.decode(chunk, final=not chunk)
+            return True
+        except UnicodeDecodeError:
+            return False
     with zf.open(info) as raw:
         head = raw.read(1 << 16)
         bom = head.startswith(_BOM)
@@ -148,8 +154,10 @@ def _member_facts(zf: zipfile.ZipFile, info: zipfile.ZipInfo):
         header = _header_names(next(csv.reader([text]), []))
         newlines = head.count(b"\n")
         last = head[-1:] if head else b""
+        utf8 = readable(head) if head else True
         while True:
             chunk = raw.read(1 << 20)
+            utf8 = utf8 and readable(chunk)
             if not chunk:
                 break
             newlines += chunk.count(b"\n")
@@ -157,11 +165,11 @@ def _member_facts(zf: zipfile.ZipFile, info: zipfile.ZipInfo):
     # Lines = newline count, plus one unterminated final line if any.
     lines = newlines + (1 if last not in (b"", b"\n") else 0)
     data_rows = max(lines - 1, 0) if header else 0
-    return header, data_rows, crlf, bom
+    return header, data_rows, crlf, bom, utf8
 
 
 def member_lines(archives: DataFrame) -> DataFrame:
-    """Every data line of every member: archive, member, line_no, header, fields.
+    """Every data line of every member: path, archive, member, line_no, header, fields.
 
     Runs through mapInArrow: each task builds Arrow list arrays directly,
     which measured about 30% faster than returning pandas frames of lists.
@@ -170,15 +178,15 @@ def member_lines(archives: DataFrame) -> DataFrame:
 
 
 def member_facts(archives: DataFrame) -> DataFrame:
-    """One row per member: header names, data line count, CRLF and BOM flags."""
+    """One row per member: header names, data line count, CRLF, BOM and UTF-8 flags."""
     return spread(archives.select("path", "content")).mapInPandas(_scan_members, MEMBERS_SCHEMA)
 
 
-def long_form(lines: DataFrame) -> DataFrame:
-    """Explode lines into (archive, member, line_no, column, value) in the JVM."""
-    exploded = lines.select("archive", "member", "line_no", "header",
+def long_form(lines: DataFrame, *keep: str) -> DataFrame:
+    """Explode lines into (archive, member, line_no, column, value) in the JVM, with the columns ``keep``."""
+    exploded = lines.select(*keep, "archive", "member", "line_no", "header",
                             F.posexplode("fields").alias("pos", "value"))
-    return exploded.select("archive", "member", "line_no",
+    return exploded.select(*keep, "archive", "member", "line_no",
                            F.get(F.col("header"), F.col("pos")).alias("column"), "value")
 
 

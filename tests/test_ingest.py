@@ -148,3 +148,43 @@ def test_archive_rollup_counts_every_line(spark, root):
     routed_lines = lines.where(F.col("n") > 0)
     assert summed.exceptAll(routed_lines).count() == 0
     assert routed_lines.exceptAll(summed).count() == 0
+
+
+def _store(spark, tmp_path, archives: dict[str, dict[str, bytes]]) -> str:
+    """A data folder with these archives, a catalog for them and an empty ledger."""
+    root = str(tmp_path / "tables")
+    tables = {
+        "archive_blobs": spark.createDataFrame([(p, _zip(m)) for p, m in archives.items()], "path string, content binary"),
+        "category_catalog": spark.createDataFrame([("hourly_88101", "pm25_hourly")], "prefix string, category string"),
+        "extracted_members": spark.createDataFrame([], "category string, archive string, member string")}
+    for name, table in tables.items():
+        table.write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_archives_of_one_name_land_each_line_once(spark, tmp_path):
+    first, second = b'"a","b"\n1,2\n3,4\n', b'"a","b"\n5,6\n'
+    root = _store(spark, tmp_path, {"z/hourly_88101_2020.zip": {"m.csv": second, "only.csv": second},
+                                    "a/hourly_88101_2020.zip": {"m.csv": first}})
+    got = sorted((r.member, r.data_rows) for r in ingest.archive_ingest(spark, root).collect())
+    assert got == [("m.csv", 2), ("only.csv", 1)]
+    assert ingest.member_status(spark, root).count() == 2
+    stored = sorted((r.member, r.line_no, r.column, r.value) for r in ingest.category_sink(spark, root).collect())
+    assert stored == [("m.csv", 1, "a", "1"), ("m.csv", 1, "b", "2"), ("m.csv", 2, "a", "3"), ("m.csv", 2, "b", "4"),
+                      ("only.csv", 1, "a", "5"), ("only.csv", 1, "b", "6")]
+    landing, ledger, quarantine = (str(tmp_path / n) for n in ("landing", "ledger", "quarantine"))
+    ingest.ingest_archives(spark, root, landing, ledger, quarantine)
+    assert sorted((r.member, r.a) for r in spark.read.parquet(landing).collect()) == [
+        ("m.csv", "1"), ("m.csv", "3"), ("only.csv", "5")]
+
+
+def test_member_in_another_encoding_is_quarantined(spark, tmp_path):
+    root = _store(spark, tmp_path, {"hourly_88101_2020.zip": {
+        "good.csv": 'n\n"Doña Ana"\n'.encode(), "latin.csv": 'n\n"Doña Ana"\n'.encode("latin-1")}})
+    landing, ledger, quarantine = (str(tmp_path / n) for n in ("landing", "ledger", "quarantine"))
+    ingest.ingest_archives(spark, root, landing, ledger, quarantine)
+    assert [(r.member, r.n) for r in spark.read.parquet(landing).collect()] == [("good.csv", "Doña Ana")]
+    assert [r.member for r in spark.read.parquet(quarantine).collect()] == ["latin.csv"]
+    assert {r.member: r.status for r in spark.read.parquet(ledger).collect()} == {
+        "good.csv": "landed", "latin.csv": "quarantined"}
+    assert [r.value for r in ingest.category_sink(spark, root).collect()] == ["Doña Ana"]
