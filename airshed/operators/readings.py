@@ -62,22 +62,28 @@ def project_daily(summaries: DataFrame) -> DataFrame:
                             to_float("first_max_value").alias("MAX"))
 
 
+def distinct_mean_of(texts: F.Column) -> F.Column:
+    """Mean of the distinct numbers in an array of texts, as float."""
+    numbers = F.filter(F.transform(texts, lambda x: to_float(x)), lambda x: x.isNotNull())
+    return _mean_of(F.array_distinct(numbers))
+
+
+def _mean_of(values: F.Column) -> F.Column:
+    """Mean of an array; summing it sorted makes the result independent of its order."""
+    total = F.aggregate(F.array_sort(values), F.lit(0.0).cast("double"),
+                        lambda acc, x: acc + x.cast("double"))
+    return F.try_divide(total, F.size(values)).cast("float")
+
+
 def _distinct_mean(values: F.Column, as_text: bool) -> F.Column:
     """Mean of the distinct non-NULL float values of a column, as float.
 
     collect_set keeps one copy of each value per group; for a text column
     the set's members are converted after the shuffle and deduplicated
-    again as floats, so per row nothing is parsed. Summing the sorted set
-    makes the result independent of row order.
+    again as floats, so per row nothing is parsed.
     """
-    vals = F.collect_set(values)
-    if as_text:
-        vals = F.array_distinct(F.filter(F.transform(vals, lambda x: to_float(x)),
-                                         lambda x: x.isNotNull()))
-    vals = F.array_sort(vals)
-    total = F.aggregate(vals, F.lit(0.0).cast("double"),
-                        lambda acc, x: acc + x.cast("double"))
-    return F.try_divide(total, F.size(vals)).cast("float")
+    found = F.collect_set(values)
+    return distinct_mean_of(found) if as_text else _mean_of(found)
 
 
 def summary_aggregates(mean_input: str, max_input: str,
