@@ -54,8 +54,8 @@ def attach_fips(fires: DataFrame, crosswalk: DataFrame, state: str = "STATE",
     """Inner join on state and lossy county key to the distinct crosswalk counties.
 
     Unmatched fires vanish and a key shared by two counties of one state
-    gives two rows. The county dimension has a fixed size and is broadcast
-    after a size check, so the fire side is never shuffled for this join.
+    gives two rows. Spark picks a broadcast from the counties' size, so the fire
+    side is not shuffled for this join.
     """
     counties = county_keys(crosswalk).select(
         F.col("STATE").alias("_cw_state"), F.col("COUNTY").alias("_cw_key"),

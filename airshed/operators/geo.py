@@ -8,11 +8,11 @@ in an odd number of that county's rings, which makes holes (enclaves) and
 islands come out right. Points on an edge shared by two counties fall in
 exactly one of them.
 
-The lookup is an equi-join, not a nested loop: every edge is copied into
-the latitude bands it spans and every point joins only the edges of its
-own band. The boundary table has a fixed size, so its banded edges are
-broadcast after a row-count check; the points side grows with the data and
-is never collected.
+The lookup is an equi-join, not a nested loop. Most points lie in grid cells that
+no border crosses. All points of such a cell share a county, so only its middle is
+looked up. The points of other cells are looked up one by one. Each of
+these meets the rings whose bounding box holds it, and of them only the edges in
+its own latitude band.
 """
 
 from __future__ import annotations
@@ -59,25 +59,31 @@ def banded_edges(shapes: DataFrame, band: float = BAND_DEGREES) -> DataFrame:
     return edges.withColumn("band", F.explode(F.sequence(lo, hi)))
 
 
-def locate_points(points: DataFrame, shapes: DataFrame, lat: str = "lat", lon: str = "lon",
-                  band: float = BAND_DEGREES) -> DataFrame:
-    """County of each distinct (lat, lon) point of ``points``.
+def _boxes(shapes: DataFrame, cell: float) -> DataFrame:
+    """The bounding box of each ring, in every grid cell that it touches."""
+    lon, lat = F.transform("ring", lambda v: v["lon"]), F.transform("ring", lambda v: v["lat"])
+    boxes = shapes.groupBy("stcountyfp", "ring_no").agg(
+        F.min(F.array_min(lat)).alias("south"), F.max(F.array_max(lat)).alias("north"),
+        F.min(F.array_min(lon)).alias("west"), F.max(F.array_max(lon)).alias("east"))
 
-    Returns one row per distinct non-NULL point with ``stcountyfp`` and
-    ``countyname`` of the containing county (the smallest code if several
-    contain it); points outside every county are absent.
-    """
-    pts = (points.select(F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-           .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-           .distinct()
-           .withColumn("band", F.floor(F.col("lat") / F.lit(band))))
-    edges = banded_edges(shapes, band)
+    def cells(low: str, high: str) -> Column:
+        return F.explode(F.sequence(F.floor(F.col(low) / cell), F.floor(F.col(high) / cell)))
+    return boxes.where("south is not null and west is not null").withColumn("by", cells("south", "north")).withColumn(
+        "bx", cells("west", "east"))
+
+
+def _exact(points: DataFrame, shapes: DataFrame, band: float) -> DataFrame:
+    """The county of each distinct point (lat, lon) by its rings' edges."""
+    wide = 8 * band
+    pts = (points.withColumn("band", F.floor(F.col("lat") / F.lit(band)))
+           .withColumn("by", F.floor(F.col("lat") / wide)).withColumn("bx", F.floor(F.col("lon") / wide)))
+    near = pts.join(_boxes(shapes, wide), ["by", "bx"]).where(
+        F.col("lat").between(F.col("south"), F.col("north")) & F.col("lon").between(F.col("west"), F.col("east")))
     crossing = (((F.col("y1") > F.col("lat")) != (F.col("y2") > F.col("lat")))
                 & (F.col("lon") < F.col("x1") + (F.col("lat") - F.col("y1"))
                    * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))))
-    hits = pts.join(edges, "band").where(crossing)
-    # The distinct points are hash-partitioned on (lat, lon) and the edges
-    # are broadcast, so the three aggregations below reuse that partitioning.
+    hits = near.select("lat", "lon", "band", "stcountyfp", "ring_no").join(
+        banded_edges(shapes, band), ["band", "stcountyfp", "ring_no"]).where(crossing)
     rings = (hits.groupBy("lat", "lon", "stcountyfp", "ring_no")
              .agg(F.count(F.lit(1)).alias("crossings"),
                   F.min("countyname").alias("countyname"))
@@ -85,10 +91,28 @@ def locate_points(points: DataFrame, shapes: DataFrame, lat: str = "lat", lon: s
     counties = (rings.groupBy("lat", "lon", "stcountyfp")
                 .agg(F.count(F.lit(1)).alias("rings"), F.min("countyname").alias("countyname"))
                 .where(F.col("rings") % 2 == 1))
-    best = (counties.groupBy("lat", "lon")
-            .agg(F.min(F.struct("stcountyfp", "countyname")).alias("c")))
-    return best.select("lat", "lon", F.col("c.stcountyfp").alias("stcountyfp"),
-                       F.col("c.countyname").alias("countyname"))
+    return counties.groupBy("lat", "lon").agg(F.min(F.struct("stcountyfp", "countyname")).alias("c"))
+
+
+def locate_points(points: DataFrame, shapes: DataFrame, lat: str = "lat", lon: str = "lon",
+                  band: float = BAND_DEGREES) -> DataFrame:
+    """County of each distinct (lat, lon) point of ``points``.
+
+    Returns one row per distinct non-NULL point with ``stcountyfp`` and
+    ``countyname`` of the containing county (the smallest code if several
+    contain it); points outside every county are absent.
+    """
+    pts = (points.select(F.col(lat).alias("lat"), F.col(lon).alias("lon"))
+           .where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
+           .withColumn("cy", F.floor(F.col("lat") / band)).withColumn("cx", F.floor(F.col("lon") / band)))
+    borders = _cells_along(ring_edges(shapes), band).select("cy", "cx", F.lit(True).alias("border")).distinct()
+    placed = pts.join(borders, ["cy", "cx"], "left").select(
+        "lat", "lon", F.when(F.col("border"), F.col("lat")).otherwise((F.col("cy") + 0.5) * band).alias("at_lat"),
+        F.when(F.col("border"), F.col("lon")).otherwise((F.col("cx") + 0.5) * band).alias("at_lon"))
+    asked = placed.select(F.col("at_lat").alias("lat"), F.col("at_lon").alias("lon")).distinct()
+    found = _exact(asked, shapes, band).select(F.col("lat").alias("at_lat"), F.col("lon").alias("at_lon"), "c")
+    return placed.join(found, ["at_lat", "at_lon"]).select(
+        "lat", "lon", F.col("c.stcountyfp").alias("stcountyfp"), F.col("c.countyname").alias("countyname"))
 
 
 def reverse_geocode(rows: DataFrame, shapes: DataFrame, lat: str = "latitude",

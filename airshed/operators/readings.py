@@ -137,6 +137,12 @@ def daily_rollup(summaries: DataFrame) -> DataFrame:
     return county_day_rollup(readings, "MEAN", "MAX")
 
 
+def hourly_inputs(samples: DataFrame, *keep: str | F.Column) -> DataFrame:
+    """Hourly samples with their labels; one value feeds both the mean and the maximum."""
+    value = to_float("sample_measurement")
+    return samples.select(*keep, *_rollup_labels(), value.alias("MEAN_IN"), value.alias("MAX_IN"))
+
+
 def routed_readings(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Both reading tables in one shape, tagged with category, routed by name.
 
@@ -145,9 +151,7 @@ def routed_readings(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     rule. Categories whose name holds neither 'daily' nor 'hourly' are
     dropped before the shuffle.
     """
-    h = hourly.select("category", *_rollup_labels(),
-                      to_float("sample_measurement").alias("MEAN_IN"))
-    h = h.withColumn("MAX_IN", F.col("MEAN_IN"))
+    h = hourly_inputs(hourly, "category")
     d = daily.select("category", *_rollup_labels(),
                      to_float("arithmetic_mean").alias("MEAN_IN"),
                      to_float("first_max_value").alias("MAX_IN"))

@@ -43,6 +43,8 @@ def fire_links(points: DataFrame, degrees: float = COMPLEX_DEGREES,
         "fod_id", "lat", "lon", "day",
         F.floor(F.col("lat") / degrees).alias("cy"), F.floor(F.col("lon") / degrees).alias("cx"),
         F.floor(F.col("day") / span).alias("ct"))
+    # One fire stands for all at the same place and day when cells are compared.
+    places = cells.groupBy("lat", "lon", "day", "cy", "cx", "ct").agg(F.min("fod_id").alias("fod_id"))
     leaders = cells.groupBy("cy", "cx", "ct").agg(F.min("fod_id").alias("leader"))
     star = (cells.join(leaders, ["cy", "cx", "ct"])
             .where(F.col("fod_id") != F.col("leader"))
@@ -50,14 +52,14 @@ def fire_links(points: DataFrame, degrees: float = COMPLEX_DEGREES,
     offsets = F.array(*[F.struct(F.lit(a).alias("dy"), F.lit(b).alias("dx"), F.lit(c).alias("dt"))
                         for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)
                         if (a, b, c) > (0, 0, 0)])
-    probes = cells.select(
+    probes = places.select(
         F.col("fod_id").alias("a_id"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
         F.col("day").alias("a_day"), F.explode(offsets).alias("o"),
         F.col("cy").alias("hy"), F.col("cx").alias("hx"), F.col("ct").alias("ht")).select(
         "a_id", "a_lat", "a_lon", "a_day", "hy", "hx", "ht",
         (F.col("hy") + F.col("o.dy")).alias("cy"), (F.col("hx") + F.col("o.dx")).alias("cx"),
         (F.col("ht") + F.col("o.dt")).alias("ct"))
-    near = probes.join(cells, ["cy", "cx", "ct"]).where(
+    near = probes.join(places, ["cy", "cx", "ct"]).where(
         (F.abs(F.col("a_lat") - F.col("lat")) <= degrees)
         & (F.abs(F.col("a_lon") - F.col("lon")) <= degrees)
         & (F.abs(F.col("a_day") - F.col("day")) <= days))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.functions import county_from_json, county_key, doy_to_date
@@ -11,7 +11,9 @@ from airshed.operators import geo
 from airshed.operators.fires import (
     CLEANSED_COLUMNS, attach_fips, county_keys, large_fires, latest_per_key,
     project_fires, size_class_of)
+from airshed.operators.graph import connected_components
 from airshed.operators.topk import top_k, top_k_per_group
+from airshed.session import ensure_checkpoint_dir
 from airshed.sources.sinks import write_checked
 from airshed.sources.tables import read_table
 
@@ -170,6 +172,53 @@ WHERE f.fips_name IS NOT NULL
 """
 
 
+def nearest_names(names: DataFrame, counties: DataFrame) -> DataFrame:
+    """Each (state, name) with the counties of its state whose names take the fewest edits.
+
+    A county's name counts with and without its last word. Case and outer spaces
+    do not matter. Each distinct name meets the counties of one state only.
+    """
+    def plain(c: str) -> F.Column:
+        return F.lower(F.trim(c))
+    asked = names.select(plain("state").alias("_state"), plain("name").alias("_name")).distinct()
+    listed = counties.select(plain("state").alias("_state"), "countyname", "stcountyfp").distinct()
+    full = plain("countyname")
+    edits = F.least(F.levenshtein("_name", full), F.levenshtein("_name", F.regexp_replace(full, " [^ ]*$", "")))
+    pairs = asked.join(listed, "_state").withColumn("distance", edits)
+    least = pairs.groupBy("_state", "_name").agg(F.min("distance").alias("distance"))
+    found = pairs.join(least, ["_state", "_name", "distance"])
+    keyed = names.withColumn("_state", plain("state")).withColumn("_name", plain("name"))
+    return keyed.join(found, ["_state", "_name"], "left").select(*names.columns, "countyname", "stcountyfp", "distance")
+
+
+def lost_fire_counties(spark: SparkSession, root: str) -> DataFrame:
+    """Large fires whose reported county matches none, with the nearest names of their state.
+
+    These are the fires that the cleansing loses at its join with the counties.
+    """
+    crosswalk = read_table(spark, root, "county_crosswalk")
+    keys = county_keys(crosswalk).select(F.col("STATE").alias("state"), F.col("COUNTY").alias("_key")).distinct()
+    named = large_fires(_reports(spark, root)).where(F.col("fips_name").isNotNull()).select(
+        "fod_id", "state", F.col("fips_name").alias("name")).distinct()
+    lost = named.withColumn("_key", county_key("name")).join(keys, ["state", "_key"], "left_anti").drop("_key")
+    return nearest_names(lost, crosswalk).select(
+        "fod_id", "state", F.col("name").alias("fips_name"), "countyname", "stcountyfp", "distance")
+
+
+LOST_FIRE_COUNTIES_SQL = f"""
+WITH lost AS (
+  SELECT DISTINCT fod_id, state, fips_name FROM fire_reports f
+  WHERE {_SQL_LARGE} AND fips_name IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM ({_SQL_COUNTIES}) c WHERE f.state = c.STATE AND {_sql_key('f.fips_name')} = c.COUNTY)),
+c AS (SELECT DISTINCT lower(trim(state)) AS st, countyname, stcountyfp FROM county_crosswalk),
+d AS (SELECT l.*, c.countyname, c.stcountyfp,
+             least(levenshtein(lower(trim(fips_name)), lower(trim(countyname))),
+                   levenshtein(lower(trim(fips_name)), regexp_replace(lower(trim(countyname)), ' [^ ]*$', ''))) AS distance
+      FROM lost l LEFT JOIN c ON lower(trim(l.state)) = c.st)
+SELECT * FROM d QUALIFY distance IS NULL OR distance = min(distance) OVER (PARTITION BY fod_id, state, fips_name)
+"""
+
+
 # ----------------------------------------------------------- geography jobs
 
 def reverse_geocode(spark: SparkSession, root: str) -> DataFrame:
@@ -517,3 +566,46 @@ SELECT * FROM (
   FROM ({_SQL_COUNTY_ACRES.format(keys='STATE, STCOUNTYFP', state='')}))
 WHERE rank <= 10
 """
+
+
+# Score from which a county counts as hot: about one in forty by chance.
+HOT_SCORE = 1.96
+
+
+def hotspot_scores(acres: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """Getis-Ord Gi* of each county: how far its neighbourhood lies above the mean.
+
+    ``acres`` has one row per county (STCOUNTYFP, acres), ``adjacency`` each pair of
+    neighbours once. A county belongs to its own neighbourhood. The score is NULL
+    where it is undefined: all counties equal, or all of them neighbours.
+    """
+    both = adjacency.select(F.col("county_a").alias("STCOUNTYFP"), F.col("county_b").alias("near")).union(
+        adjacency.select("county_b", "county_a")).union(acres.select("STCOUNTYFP", "STCOUNTYFP"))
+    around = both.join(acres.select(F.col("STCOUNTYFP").alias("near"), F.col("acres").alias("theirs")), "near")
+    sums = around.groupBy("STCOUNTYFP").agg(F.sum("theirs").alias("total"), F.count(F.lit(1)).cast("int").alias("counties"))
+    everywhere = Window.partitionBy(F.lit(0))  # one row per county
+    w, n = F.col("counties"), F.count(F.lit(1)).over(everywhere)
+    spread = F.sqrt(F.try_divide(n * w - w * w, n - 1)) * F.stddev_pop("acres").over(everywhere)
+    excess = F.col("total") - w * F.avg("acres").over(everywhere)
+    return acres.join(sums, "STCOUNTYFP").select("STCOUNTYFP", "acres", "counties", F.try_divide(excess, spread).alias("z"))
+
+
+def fire_hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbouring counties where far more land burned than chance would explain.
+
+    Every county has its score; hot ones that share borders are one cluster,
+    named by its smallest code.
+    """
+    shapes = read_table(spark, root, "county_shapes")
+    burned = fire_cleanse(spark, root).groupBy("STCOUNTYFP").agg(F.sum("FIRE_SIZE").alias("acres"))
+    counties = shapes.select(F.col("stcountyfp").alias("STCOUNTYFP")).distinct()
+    acres = counties.join(burned, "STCOUNTYFP", "left").na.fill(0.0, ["acres"])
+    adjacency = geo.county_adjacency(shapes)
+    ensure_checkpoint_dir(spark)
+    scored = hotspot_scores(acres, adjacency).checkpoint()
+    hot = scored.where(F.col("z") >= HOT_SCORE).select(F.col("STCOUNTYFP").alias("node"))
+    edges = (adjacency.join(hot.withColumnRenamed("node", "county_a"), "county_a", "left_semi")
+             .join(hot.withColumnRenamed("node", "county_b"), "county_b", "left_semi"))
+    clusters = connected_components(hot, edges, src="county_a", dst="county_b")
+    return scored.join(clusters.select(F.col("node").alias("STCOUNTYFP"), F.col("component").alias("cluster")),
+                       "STCOUNTYFP", "left")

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions import path_head, path_tail, strip_prefix
+from airshed.functions import iso_date, path_head, path_tail, strip_prefix
 from airshed.operators.joins import all_prefixes
 from airshed.session import ensure_checkpoint_dir, fresh_folder
 from airshed.sources import archives as zips
@@ -140,6 +140,38 @@ def write_ingest_plan(spark: SparkSession, root: str, target: str,
     return spark.read.parquet(target).count()
 
 
+def archive_refresh_plan(spark: SparkSession, root: str, prefix: str = LANDING_PREFIX,
+                         base_url: str = SOURCE_BASE_URL) -> DataFrame:
+    """Landed archives that were published again since, with the members to replace.
+
+    ``ingest_plan`` never fetches a landed name again, so an archive that is
+    corrected after it landed stays outdated. The latest valid date of a repeated
+    manifest name counts. An archive of which nothing was extracted has one row.
+    """
+    published = (read_table(spark, root, "file_manifest").groupBy("file_name")
+                 .agg(F.max(iso_date("last_modified")).alias("published")))
+    landed = under_prefix(_listing(spark, root), prefix).select(
+        strip_prefix("key", prefix).alias("file_name"), F.to_date("last_modified").alias("landed"))
+    outdated = landed.join(published, "file_name").where("published > landed")
+    members = read_table(spark, root, "extracted_members").withColumnRenamed("archive", "file_name")
+    return outdated.join(members, "file_name", "left").select(
+        "file_name", "published", "landed", F.concat(F.lit(base_url), "file_name").alias("source_url"),
+        F.concat(F.lit(prefix), "file_name").alias("target_key"), "category", "member")
+
+
+ARCHIVE_REFRESH_PLAN_SQL = f"""
+WITH p AS (SELECT file_name, max(CASE WHEN regexp_full_match(last_modified, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                                 THEN try_cast(last_modified AS DATE) END) AS published
+           FROM file_manifest GROUP BY file_name),
+l AS (SELECT substr(key, {len(LANDING_PREFIX) + 1}) AS file_name, CAST(last_modified AS DATE) AS landed
+      FROM landed_objects WHERE starts_with(key, '{LANDING_PREFIX}') AND key <> '{LANDING_PREFIX}')
+SELECT l.file_name, p.published, l.landed, '{SOURCE_BASE_URL}' || l.file_name AS source_url,
+       '{LANDING_PREFIX}' || l.file_name AS target_key, m.category, m.member
+FROM l JOIN p ON l.file_name = p.file_name AND p.published > l.landed
+LEFT JOIN extracted_members m ON m.archive = l.file_name
+"""
+
+
 # ------------------------------------------------------------------ routing
 
 def route_by_prefix(names: DataFrame, catalog: DataFrame, name_col: str = "name") -> DataFrame:

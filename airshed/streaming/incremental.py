@@ -1,12 +1,14 @@
 """Incremental county-day roll-up driven by landing time.
 
-After each landing batch (rows with landed_at in (last applied, cut]) only
-the county-days the batch touched are recomputed, from every row landed so
-far for those keys, and swapped into the summary. Distinct-site counts and
-distinct-coordinate means are not additive, so touched keys are recomputed
-rather than patched; untouched keys are not rewritten.
+Each landing batch (rows with landed_at in [last applied, cut]) is reduced on its
+own to partial states (``operators.states``). The county-days that it touched are
+then merged from the states of all batches, so no reading is read twice but those
+that landed at the very moment where a batch ends.
 
 State under ``state_dir``:
+    states/batch=<id>/edge=<e>/    partial states of a batch's own rows; those
+                                   landed exactly at its end (edge=true) are read
+                                   again by the next batch, which replaces them
     summary/batch=<id>/month=<m>/  the months of RECORD_DATE that a batch
                                    touched, written whole
     commits/                       (version, applied_upto, batch) rows,
@@ -14,8 +16,7 @@ State under ``state_dir``:
                                    switch-over point
 A month's rows are those of the last committed batch that wrote it. Nothing is
 overwritten, so readers never see a batch half done; a stop before the commit
-leaves files that no one reads, and the next run redoes the batch. When the landed table is partitioned by date,
-the semi-join on touched keys lets Spark prune the scan to those dates.
+leaves files that no one reads, and the next run redoes the batch.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions import fips
-from airshed.operators.readings import SUMMARY_COLUMNS, SUMMARY_KEY, hourly_rollup
+from airshed.operators.readings import SUMMARY_COLUMNS, SUMMARY_KEY, hourly_inputs, hourly_rollup
+from airshed.operators.states import finished, merged_states, partial_states
 
 MONTH = "month"
 
@@ -77,12 +78,16 @@ _EMPTY_SAMPLES = ("state_code string, county_code string, state_name string, "
 
 
 def _month(record_date: F.Column) -> F.Column:
-    return F.substring(record_date, 1, 7)
+    """The folder of a date's month; empty text has one too, which Spark would read back as NULL."""
+    return F.when(record_date != "", F.substring(record_date, 1, 7)).otherwise("none")
 
 
-def _keys_of_rows(rows: DataFrame) -> list[F.Column]:
-    return [F.col("parameter_code").alias("PCODE"), F.col("date_local").alias("RECORD_DATE"),
-            fips("state_code", "county_code").alias("STCOUNTYFP")]
+def _earlier_states(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """States of the committed batches, without rows that the next batch reads again."""
+    states, commits = _read(spark, f"{state_dir}/states"), _read(spark, f"{state_dir}/commits")
+    if states is None or commits is None:
+        return None
+    return states.where("not edge").join(commits.select("batch"), "batch", "left_semi").drop("batch", "edge")
 
 
 def apply_batch(spark: SparkSession, samples: DataFrame, state_dir: str,
@@ -91,30 +96,35 @@ def apply_batch(spark: SparkSession, samples: DataFrame, state_dir: str,
 
     ``samples`` is the landed table (it may hold rows landed later; they are
     ignored). Rows that share the last applied landing time may arrive after
-    it was applied, so that time is read again; touched county-days are
-    recomputed whole, which makes that safe. Returns False when a later time
+    it was applied, so that time is read again. Returns False when a later time
     than ``upto`` is already applied.
     """
     version, applied = last_commit(spark, state_dir)
     if applied is not None and upto < applied:
         return False
-    landed = samples.where(F.col("landed_at") <= F.lit(upto))
-    batch = landed if applied is None else landed.where(F.col("landed_at") >= F.lit(applied))
-    touched = batch.select(*_keys_of_rows(batch)).distinct()
-    affected = (landed.select("*", *_keys_of_rows(landed))
-                .join(touched, SUMMARY_KEY, "left_semi").drop(*SUMMARY_KEY))
-    fresh = hourly_rollup(affected)
-    current = _committed(spark, state_dir)
-    if current is not None:
+    batch = samples.where(F.col("landed_at") <= F.lit(upto))
+    if applied is not None:
+        batch = batch.where(F.col("landed_at") >= F.lit(applied))
+    name = f"b{uuid.uuid4().hex}"
+    inputs = hourly_inputs(batch, (F.col("landed_at") == F.lit(upto)).alias("edge"))
+    partial_states(inputs, "edge").write.partitionBy("edge").parquet(f"{state_dir}/states/batch={name}")
+    own = _read(spark, f"{state_dir}/states/batch={name}")
+    earlier, current = _earlier_states(spark, state_dir), _committed(spark, state_dir)
+    if own is None:  # nothing landed
+        rewritten = None
+    elif earlier is None or current is None:
+        rewritten = finished(merged_states(own))
+    else:
+        touched = own.select(*SUMMARY_KEY).distinct()
+        known = earlier.join(touched, SUMMARY_KEY, "left_semi")
+        fresh = finished(merged_states(known.unionByName(own.drop("edge"))))
         months = touched.select(_month(F.col("RECORD_DATE")).alias(MONTH)).distinct()
         kept = (current.join(months, MONTH, "left_semi")
                 .join(touched, SUMMARY_KEY, "left_anti").select(*SUMMARY_COLUMNS))
         rewritten = kept.unionByName(fresh)
-    else:
-        rewritten = fresh
-    name = f"b{uuid.uuid4().hex}"
-    (rewritten.withColumn(MONTH, _month(F.col("RECORD_DATE")))
-     .write.partitionBy(MONTH).parquet(f"{state_dir}/summary/batch={name}"))
+    if rewritten is not None:
+        (rewritten.withColumn(MONTH, _month(F.col("RECORD_DATE")))
+         .write.partitionBy(MONTH).parquet(f"{state_dir}/summary/batch={name}"))
     (spark.createDataFrame([(version + 1, upto, name)], "version long, applied_upto timestamp_ntz, batch string")
      .write.mode("append").parquet(f"{state_dir}/commits"))
     return True

@@ -9,7 +9,8 @@ from airshed.operators.readings import hourly_rollup
 
 # Jobs that write, train or stream as part of building their result.
 ACTIVE = {"category_sink", "parquet_sink", "hourly_rollup_incremental", "fire_cause_model",
-          "fire_complexes", "smoke_episode_regions", "heavy_reporting_sites", "gap_fill_holdout"}
+          "fire_complexes", "smoke_episode_regions", "heavy_reporting_sites", "gap_fill_holdout",
+          "fire_hotspot_clusters", "pm25_next_day_forecast"}
 NAMES = sorted(n for n in jobs() if n not in ACTIVE)
 
 

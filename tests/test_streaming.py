@@ -148,3 +148,27 @@ def test_incremental_keeps_rows_that_share_a_cut(spark, small_root, tmp_path):
     want = air.aq_hourly_rollup(spark, small_root).limit(0)
     got = incremental.current_summary(spark, state)
     assert got.columns == want.columns
+
+
+def test_incremental_reads_each_landing_once_and_keeps_dates_without_text(spark, tmp_path):
+    import datetime as dt
+
+    from airshed.operators.readings import hourly_rollup
+    from airshed.streaming.incremental import apply_batch, current_summary
+    at = [dt.datetime(2020, 1, d) for d in (1, 2, 3)]
+    # Made-up samples; the last one shares its landing time with the end of the first batch.
+    rows = [("06", "001", f"000{i % 3}", "1.5", "2", day, "88101", "P", "S", "C", value, at[k])
+            for i, (day, value, k) in enumerate([("2020-01-01", "1", 0), ("2020-01-01", "4", 1), ("", "7", 0),
+                                                 ("2020-02-01", "n/a", 1), ("", "2", 2), ("2020-01-01", "9", 1)])]
+    schema = ("state_code string, county_code string, site_num string, latitude string, longitude string, "
+              "date_local string, parameter_code string, parameter_name string, state_name string, county_name string, "
+              "sample_measurement string, landed_at timestamp_ntz")
+    state = str(tmp_path / "state")
+    assert apply_batch(spark, spark.createDataFrame(rows[:5], schema), state, at[1])
+    # What landed earlier is gone from the table that later batches get: it must not be needed.
+    later = spark.createDataFrame([r for r in rows if r[-1] >= at[1]], schema)
+    assert apply_batch(spark, later, state, at[1]) and apply_batch(spark, later, state, at[2])
+    assert not apply_batch(spark, later, state, at[0])
+    want = hourly_rollup(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(map(str, current_summary(spark, state).collect())) == sorted(map(str, want))
+    assert {r.RECORD_DATE for r in want} == {"", "2020-01-01", "2020-02-01"}
