@@ -17,6 +17,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -154,11 +155,18 @@ def _count(split: Splitter):
     return run
 
 
+@cache
+def _model(tokenizer: str) -> Tokenizer:
+    """One tokenizer for all tasks of a Python worker: each further one would keep 40 MB for good."""
+    model = Tokenizer.from_str(tokenizer)
+    model.no_truncation()
+    model.no_padding()
+    return model
+
+
 def _encode(tokenizer: str, kind: np.dtype):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Tokenizer.from_str(tokenizer)
-        model.no_truncation()
-        model.no_padding()
+        model = _model(tokenizer)
         for batch in batches:
             words = batch.column("word")
             found = model.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
