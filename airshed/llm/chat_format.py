@@ -69,9 +69,17 @@ def format_chats(turns: DataFrame, kinds: dict | None = None, id_col: str = "con
     kinds = kinds or media_kinds()
     parts = F.coalesce(F.col(parts_col), F.array().cast(f"array<{PART}>"))
 
-    def shown(part: Column) -> Column:
-        text = F.coalesce(escape(part["text"]), F.lit(""))
-        return F.when(part["kind"].isin(*kinds), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(text)
+    media = F.filter(F.transform(parts, lambda p, i: F.when(p["kind"].isin(*kinds), i)), lambda i: i.isNotNull())
+
+    def stretch(n: Column) -> Column:
+        """The text between two media parts, escaped as a whole, and the placeholder after it.
+
+        Control strings that lie across text parts are broken too.
+        """
+        start, stop = F.coalesce(F.get(media, n - 1) + 1, F.lit(0)), F.coalesce(F.get(media, n), F.size(parts))
+        texts = F.transform(F.slice(parts, start + 1, stop - start), lambda p: F.coalesce(p["text"], F.lit("")))
+        place = F.concat(F.lit("<|"), F.get(parts, stop)["kind"], F.lit("|>"))
+        return F.concat(escape(F.array_join(texts, "")), F.coalesce(place, F.lit("")))
 
     def tokens(part: Column) -> Column:
         count = F.coalesce(*[F.when(part["kind"] == kind, size(part)) for kind, size in kinds.items()])
@@ -80,7 +88,8 @@ def format_chats(turns: DataFrame, kinds: dict | None = None, id_col: str = "con
     head = F.concat(F.lit(TURN), escape(F.coalesce(F.col(role_col), F.lit(""))), F.lit(TEXT))
     pieces = turns.select(
         F.col(id_col).alias("id"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"),
-        head.alias("head"), F.array_join(F.transform(parts, shown), "").alias("body"),
+        head.alias("head"),
+        F.array_join(F.transform(F.sequence(F.lit(0), F.size(media)), stretch), "").alias("body"),
         F.transform(F.filter(parts, lambda p: p["kind"].isin(*kinds)), lambda p: F.struct(
             F.col(turn_col).alias("turn"), p["kind"].alias("kind"), p["uri"].alias("uri"),
             tokens(p).alias("tokens"))).alias("media"))
