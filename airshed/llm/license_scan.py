@@ -9,7 +9,7 @@ it that has a licence file.
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +67,9 @@ LEAST_FULL_COSINE = 0.9
 
 def known_templates() -> list[tuple[str, str]]:
     """Notices, SPDX tags and full texts: (licence, text)."""
-    texts = {path.stem: path.read_text("utf-8") for path in sorted((Path(__file__).parent / "licences").glob("*.txt"))}
+    folder = resources.files("airshed.llm") / "licences"  # also when the package runs from a ZIP file
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8")
+             for file in sorted(folder.iterdir(), key=lambda file: file.name) if file.name.endswith(".txt")}
     # The Affero licence is version 3 of the GPL under its own name, but for one section.
     texts["AGPL-3.0"] = texts["GPL-3.0"].replace("GNU General", "GNU Affero General").replace(
         "GNU GENERAL", "GNU AFFERO GENERAL")
