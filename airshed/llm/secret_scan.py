@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,8 @@ HINTS = {"assign": ("passw", "secret", "token", "apikey", "api_key"), "access":
 # least entropy of a window in bits a character, by the characters used.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
+# Matches whose positions are summed up together.
+BLOCK = 128
 LEAST_ENTROPY = {r"^[0-9a-fA-F]+$": 3.0, r"^([0-9a-z_-]+|[0-9A-Z_-]+)$": 3.6, r"": 3.9}
 # Harmless look-alikes: UUIDs, alphabets and digits in order, documented samples
 # (access keys of 40 characters among them). Only the match itself is harmless,
@@ -36,19 +39,53 @@ ALLOWED = (r"(?i)[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 
 
 def match_spans(text: Column, pattern: str) -> Column:
-    """Start, end (exclusive, in code points) and text of each match."""
+    """Start, end (exclusive, in code points) and text of each match.
+
+    Positions are summed up within blocks of matches, then over the blocks, so that
+    a text with very many matches takes little more than its length.
+    """
     gaps = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     empty = F.array().cast("array<struct<start: int, end: int, match: string>>")
-    state = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
 
     def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.char_length(x["gap"])
+        start = state["at"] + x["gap"]
         end = start + F.char_length(x["match"])
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(
             start.alias("start"), end.alias("end"), x["match"].alias("match")))).alias("spans"))
-    pairs = F.transform(found, lambda match, i: F.struct(gaps[i].alias("gap"), match.alias("match")))
-    return F.aggregate(pairs, state, step, lambda s: s["spans"])
+
+    def placed(pairs: Column) -> Column:
+        """Each block's length and spans from its own start."""
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / BLOCK).cast("int")), lambda b: F.aggregate(
+            F.slice(pairs, b * BLOCK + 1, BLOCK), F.struct(F.lit(0).alias("at"), empty.alias("spans")), step))
+
+    def shifted(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda s, b: F.concat(s, F.array(F.element_at(s, -1) + b["at"])))
+        return _given(starts, lambda at: F.flatten(F.transform(blocks, lambda b, i: F.transform(
+            b["spans"], lambda x: F.struct((x["start"] + at[i]).alias("start"), (x["end"] + at[i]).alias("end"),
+                                           x["match"].alias("match"))))))
+    pairs = F.zip_with(F.transform(F.slice(gaps, 1, F.size(found)), lambda g: F.char_length(g)), found,
+                       lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    spans = _given(pairs, lambda p: _given(placed(p), shifted))
+    return F.when(F.size(found) > 0, spans).otherwise(empty)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blanked(text: Column, kind: str) -> Column:
+    """The text with spaces in place of each secret of a known kind, as many as it has characters."""
+    pattern, group, least = PATTERNS[kind]
+    gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+    def blank(match: Column) -> Column:
+        spaces = F.repeat(F.lit(" "), F.char_length(match))
+        return F.when(F.char_length(F.regexp_extract(match, pattern, group)) >= least, spaces).otherwise(match)
+    joined = F.array_join(F.zip_with(gaps, found, lambda gap, match: F.concat(
+        gap, F.coalesce(blank(match), F.lit("")))), "")
+    return F.when(text.rlike(pattern), joined).otherwise(text)
 
 
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:
@@ -98,13 +135,11 @@ def _mixed(string: Column) -> Column:
     return string.rlike("[0-9]") & string.rlike("[A-Za-z]")
 
 
-def _parts(run: Column, known: Column) -> Column:
-    """What known secrets and allowed look-alikes leave of a candidate string."""
+def _parts(run: Column) -> Column:
+    """What allowed look-alikes leave of a candidate string."""
     def span(start: Column, end: Column) -> Column:
         return F.struct(start.alias("start"), end.alias("end"))
-    near = F.filter(known, lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"]))
     cuts = F.array_sort(F.concat(
-        F.transform(near, lambda k: span(k["start"], k["end"])),
         F.transform(match_spans(run["match"], ALLOWED), lambda a: span(run["start"] + a["start"], run["start"] + a["end"])),
         F.array(span(run["end"], run["end"]))))
     empty = F.array().cast("array<struct<start: int, end: int, match: string>>")
@@ -118,8 +153,11 @@ def _parts(run: Column, known: Column) -> Column:
     return F.aggregate(cuts, F.struct(run["start"].alias("at"), empty.alias("parts")), step, lambda s: s["parts"])
 
 
-def _random(text: Column, known: Column, place: int) -> Column:
-    """Spans with a window of high entropy in the parts of candidate strings."""
+def _random(text: Column, place: int) -> Column:
+    """Spans with a window of high entropy in the parts of candidate strings.
+
+    ``text`` has its known secrets blanked out, so they end a candidate.
+    """
     def suspicious(s: Column) -> Column:
         m = s["match"]
         limit = F.coalesce(*[F.when(m.rlike(chars), F.lit(least)) for chars, least in LEAST_ENTROPY.items()])
@@ -127,7 +165,7 @@ def _random(text: Column, known: Column, place: int) -> Column:
     # The look-ahead skips words of letters alone, the bulk of long strings.
     likely = text.rlike(r"[0-9][A-Za-z+/_-]|[A-Za-z+/_-][0-9]")
     runs = F.filter(match_spans(text, CANDIDATE), lambda s: _mixed(s["match"]))
-    parts = F.flatten(F.transform(runs, lambda run: _parts(run, known)))
+    parts = F.flatten(F.transform(runs, _parts))
     return _labelled(F.when(likely, F.filter(parts, suspicious)), "entropy", place)
 
 
@@ -146,7 +184,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     lower = F.lower(text)
     known = F.array_sort(F.concat(*[_known(text, lower, kind, i) for i, kind in enumerate(PATTERNS)]))
     found = docs.withColumn("known_secrets", known)
-    return found.withColumn("random_strings", _random(text, F.col("known_secrets"), len(PATTERNS)))
+    blanked = reduce(lambda left, kind: _given(left, lambda t: _blanked(t, kind)), PATTERNS, text)
+    return found.withColumn("random_strings", _given(blanked, lambda t: _random(t, len(PATTERNS))))
 
 
 def _joined(spans: Column) -> Column:
