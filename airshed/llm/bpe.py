@@ -29,11 +29,11 @@ from tokenizers import Tokenizer
 from airshed.session import fresh_folder
 from airshed.sources.tables import read_table
 
-# Most entries of the table of common words that every task holds (about 15
+# Most entries of the table of common words that every task holds (about 60
 # MB of memory), whatever the corpus.
-COMMON_WORDS = 60_000
+COMMON_WORDS = 300_000
 # Most words that a task counts before it passes them on.
-COUNTED_WORDS = 150_000
+COUNTED_WORDS = 300_000
 # Most chunks that a task remembers at a time.
 HELD_CHUNKS = 100_000
 # Most texts that a task has as Python strings at a time.
