@@ -11,10 +11,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from airshed.plans import air, analytics, exposure, fires, incremental, ingest, model, monitors, smoke
+from airshed.plans import air, analytics, exposure, fires, impact, incremental, ingest, model, monitors, smoke
 from airshed.session import build_session
 
-_MODULES = (air, fires, exposure, ingest, analytics, model, smoke, monitors, incremental)
+_MODULES = (air, fires, exposure, ingest, analytics, model, smoke, monitors, impact, incremental)
 
 
 def jobs() -> dict[str, object]:

@@ -15,7 +15,7 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 # Tables the oracle SQL may reference; each is registered as a DuckDB view.
 TABLES = [
-    "hourly_samples", "daily_summaries", "fire_reports", "geocoder_replies",
+    "hourly_samples", "smoke_monitor_samples", "daily_summaries", "fire_reports", "geocoder_replies",
     "county_crosswalk", "county_shapes", "county_population", "category_catalog",
     "file_manifest", "landed_objects", "archive_blobs", "extracted_members",
 ]
