@@ -143,16 +143,16 @@ def hourly_inputs(samples: DataFrame, *keep: str | F.Column) -> DataFrame:
     return samples.select(*keep, *_rollup_labels(), value.alias("MEAN_IN"), value.alias("MAX_IN"))
 
 
-def routed_readings(hourly: DataFrame, daily: DataFrame) -> DataFrame:
-    """Both reading tables in one shape, tagged with category, routed by name.
+def routed_readings(hourly: DataFrame, daily: DataFrame, *keep: str) -> DataFrame:
+    """Both reading tables in one shape, tagged with category (and ``keep``), routed by name.
 
     Hourly rows feed one value to both the mean and the maximum; daily rows
     feed their mean and their daily maximum, so each table keeps its own
     rule. Categories whose name holds neither 'daily' nor 'hourly' are
     dropped before the shuffle.
     """
-    h = hourly_inputs(hourly, "category")
-    d = daily.select("category", *_rollup_labels(),
+    h = hourly_inputs(hourly, "category", *keep)
+    d = daily.select("category", *keep, *_rollup_labels(),
                      to_float("arithmetic_mean").alias("MEAN_IN"),
                      to_float("first_max_value").alias("MAX_IN"))
     return h.unionByName(d).where(granularity("category").isNotNull())

@@ -42,7 +42,7 @@ LABELS = ["state_code", "county_code", "site_num", "parameter_code", "latitude",
 MEASURES = {"hourly": ["sample_measurement"], "daily": ["arithmetic_mean", "first_max_value"]}
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table of the store; empty before the first run."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -52,10 +52,10 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def ledger(spark: SparkSession, store: str) -> DataFrame:
     """Every member met so far: 'landed', 'quarantined', or 'known' when its category has that name already."""
-    return _stored(spark, f"{store}/ledger", LEDGER_SCHEMA)
+    return stored_table(spark, f"{store}/ledger", LEDGER_SCHEMA)
 
 
-def _readable(header: F.Column, category: F.Column) -> F.Column:
+def readable(header: F.Column, category: F.Column) -> F.Column:
     """Whether a header has all columns that the roll-up of its category reads."""
     names, kind = F.transform(header, column_name), granularity(category)
     def has(columns: list[str]) -> F.Column:
@@ -85,13 +85,13 @@ def new_members(spark: SparkSession, source: str, manifest: str, catalog: DataFr
     met = spark.read.parquet(folder)
     checked = checked_members(met.where("wanted"))
     status = F.when(~F.col("wanted"), "known").when(
-        F.col("utf8") & _readable(F.col("header"), F.col("category")), "landed").otherwise("quarantined")
+        F.col("utf8") & readable(F.col("header"), F.col("category")), "landed").otherwise("quarantined")
     return met.join(checked, ["path", "member"], "left").select(
         "category", "archive", "path", "member", "header", F.when(F.col("wanted"), F.col("data_rows")).alias("data_rows"),
         status.alias("status"))
 
 
-def _land(members: DataFrame, target: str) -> None:
+def land_members(members: DataFrame, target: str, mode: str = "errorifexists") -> None:
     """Write the lines of landed members by category, each column as text under its table name."""
     names = {column_name_of(r.name) for r in members.select(F.explode("header").alias("name")).distinct().collect()}
     names -= {"", "category", "archive", "member", "line_no"}
@@ -103,7 +103,15 @@ def _land(members: DataFrame, target: str) -> None:
         value = F.when(place > 0, F.get("fields", place - 1))
         return F.when(value != "", value).alias(name)
     (lines.select("category", "archive", "member", "line_no", *map(field, sorted(names)))
-     .write.partitionBy("category").parquet(target))
+     .write.mode(mode).partitionBy("category").parquet(target))
+
+
+def landed_readings(spark: SparkSession, path: str, *keep: str) -> DataFrame:
+    """Landed lines as the roll-ups read them, with the text columns ``keep``."""
+    columns = ["category", *keep, *LABELS, "parameter_name", *sum(MEASURES.values(), [])]
+    rows = spark.read.schema(", ".join(f"{c} string" for c in columns)).parquet(path)
+    kind = granularity("category")
+    return routed_readings(rows.where(kind == "hourly"), rows.where(kind == "daily"), *keep)
 
 
 def _runs(table: DataFrame, known: DataFrame) -> DataFrame:
@@ -130,15 +138,12 @@ def refresh_summaries(spark: SparkSession, source: str, manifest: str, catalog:
     landed = met.where("status = 'landed' and data_rows > 0")
     touched = [r.category for r in landed.select("category").distinct().collect()]
     if touched:
-        _land(landed, f"{store}/landing/run={run}")
-        text = ", ".join(f"{c} string" for c in ["category", *LABELS, "parameter_name", *sum(MEASURES.values(), [])])
-        rows = spark.read.schema(text).parquet(f"{store}/landing/run={run}")
-        kind = granularity("category")
-        readings = routed_readings(rows.where(kind == "hourly"), rows.where(kind == "daily"))
+        land_members(landed, f"{store}/landing/run={run}")
+        readings = landed_readings(spark, f"{store}/landing/run={run}")
         partial_states(readings, "category").write.partitionBy("category").parquet(f"{store}/states/run={run}")
 
         own = spark.read.parquet(f"{store}/states/run={run}").withColumn("category", F.col("category").cast("string"))
-        states = spark.read.schema(f"run string, {_schema_of(own)}").parquet(f"{store}/states")
+        states = spark.read.schema(f"run string, {schema_of(own)}").parquet(f"{store}/states")
         runs = known.select("run").distinct().union(spark.createDataFrame([(run,)], "run string"))
         merged = merged_states(states.where(F.col("category").isin(touched)).join(runs, "run", "left_semi"), "category")
         finished(merged, "category").write.partitionBy("category").parquet(f"{store}/summary/run={run}")
@@ -149,7 +154,7 @@ def refresh_summaries(spark: SparkSession, source: str, manifest: str, catalog:
     return summaries(spark, store)
 
 
-def _schema_of(table: DataFrame) -> str:
+def schema_of(table: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema)
 
 
@@ -161,13 +166,13 @@ def _latest(spark: SparkSession, store: str) -> DataFrame:
 
 def summaries(spark: SparkSession, store: str) -> DataFrame:
     """The county-day summaries of every category as of the last committed run."""
-    written = _stored(spark, f"{store}/summary", f"run string, {SUMMARY_SCHEMA}")
+    written = stored_table(spark, f"{store}/summary", f"run string, {SUMMARY_SCHEMA}")
     return written.join(_latest(spark, store), ["run", "category"], "left_semi").select("category", *SUMMARY_COLUMNS)
 
 
 def audit(spark: SparkSession, store: str) -> DataFrame:
     """Rows in and out of the current summary of each category."""
-    written = _stored(spark, f"{store}/audit", "run string, category string, rows_in long, rows_out long")
+    written = stored_table(spark, f"{store}/audit", "run string, category string, rows_in long, rows_out long")
     return written.join(_latest(spark, store), ["run", "category"], "left_semi").drop("run")
 
 
