@@ -226,10 +226,11 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame
     ``tokenizer`` is a byte-level BPE tokenizer in the JSON of the tokenizers
     library. The ids are those of its encode() without added special tokens,
     truncation or padding; special tokens that a text contains get their own
-    ids. A NULL or empty text has no ids. All rows come back, in any order.
+    ids. A NULL or empty text has no ids. All rows come back, in any order. A
+    given column named ``token_ids`` is replaced.
     """
     spark = docs.sparkSession
-    rest = [c for c in docs.columns if c != text_col]
+    rest = [c for c in docs.columns if c not in (text_col, "token_ids")]
     texts = docs.select(F.col(text_col).cast("string").alias("text"),
                         F.struct(*rest).alias("rest") if rest else F.lit(None).cast("int").alias("rest"))
     split = Splitter(special_tokens(tokenizer))

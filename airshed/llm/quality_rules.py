@@ -180,12 +180,13 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> LineLabeller | None:
 
 
 def apply_rules(docs: DataFrame, labeller: LineLabeller | None, text_col: str = "text",
-                least_content: float = 0.5) -> DataFrame:
-    """``docs`` with a struct ``quality``: Statistics, base_failed, kept, content_share.
+                least_content: float = 0.5, out_col: str = "quality") -> DataFrame:
+    """``docs`` with a struct ``out_col``: Statistics, base_failed, kept, content_share.
 
     A text is kept unless its statistics fail, or less than ``least_content``
     of its words stand in content lines. Without a labeller the statistics
-    decide alone. NULL counts as the empty text, which fails.
+    decide alone. NULL counts as the empty text, which fails. A given column
+    named ``out_col`` is replaced.
     """
     names = (*Statistics._fields, "base_failed", "kept", "content_share")
     kinds = dict.fromkeys(Statistics._fields, "long") | {
@@ -200,7 +201,7 @@ def apply_rules(docs: DataFrame, labeller: LineLabeller | None, text_col: str =
         for texts in series:
             yield pd.DataFrame([judge(t) for t in texts], columns=names)
     udf = F.pandas_udf(run, ", ".join(f"{n} {kinds[n]}" for n in names))
-    return docs.withColumn("quality", udf(F.col(text_col).cast("string")))
+    return docs.withColumn(out_col, udf(F.col(text_col).cast("string")))
 
 
 def document_quality(spark, root: str) -> DataFrame:
