@@ -3,7 +3,8 @@
     spark-submit --py-files airshed.zip airshed/__main__.py aq_hourly_rollup \
         --root s3a://bucket/tables --out s3a://bucket/out/hourly [--mode errorifexists]
 
-``python -m airshed --list`` prints the job names.
+``python -m airshed --list`` prints the job names. A job that measures its own
+error, such as a forecast, prints it once the result is written.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import Observation
+
 from airshed.plans import air, analytics, exposure, fires, impact, incremental, ingest, model, monitors, smoke
 from airshed.session import build_session
 
@@ -47,7 +50,12 @@ def main() -> None:
         print("\n".join(sorted(registry)))
         return
     spark = build_session(app_name=f"airshed-{args.job}")
-    registry[args.job](spark, args.root).write.mode(args.mode).parquet(args.out)
+    job = registry[args.job]
+    report = Observation() if "report" in inspect.signature(job).parameters else None
+    result = job(spark, args.root, report=report) if report else job(spark, args.root)
+    result.write.mode(args.mode).parquet(args.out)
+    if report:
+        print(", ".join(f"{name}: {value}" for name, value in report.get.items()))
 
 
 if __name__ == "__main__":

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions import doy_to_date
@@ -53,35 +53,31 @@ def _pipeline(categories: int) -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def train_and_score(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, float]]:
-    """Fit on labelled non-hold-out fires; score the hold-out and unlabelled ones.
+def predict_causes(current: DataFrame, report: Observation | None = None) -> DataFrame:
+    """Learn from the labelled fires outside the hold-out; predict all others.
 
-    Returns (predictions: fod_id, predicted_cause, hold-out metrics: accuracy,
-    baseline accuracy of always predicting the commonest training cause).
+    Returns (fod_id, predicted_cause). ``report`` receives, once the result is
+    computed, the hold-out's ``accuracy`` and the ``baseline``: that of always
+    predicting the commonest cause. Both are NULL without a hold-out.
     """
-    feats = cause_features(fire_report_upsert(spark, root))
+    feats = cause_features(current)
     labelled = F.col("stat_cause_descr") != UNKNOWN_CAUSE
     holdout = F.col("fod_id") % HOLDOUT_MODULUS == 0
     train = feats.where(labelled & ~holdout)
     most = train.agg(F.greatest(F.countDistinct("state"), F.countDistinct("owner"))).first()[0]
     model = _pipeline(most).fit(train)
-    label_names = model.stages[2].labels
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted_cause",
-                            labels=label_names)
+    causes = model.stages[2].labels  # the commonest first
+    to_name = IndexToString(inputCol="prediction", outputCol="predicted_cause", labels=causes)
     scored = to_name.transform(model.transform(feats.where(~labelled | holdout)))
-    predictions = scored.select("fod_id", "predicted_cause", "stat_cause_descr")
-    test = predictions.where(F.col("stat_cause_descr") != UNKNOWN_CAUSE)
-    commonest = label_names[0]
-    m = test.agg(F.avg((F.col("predicted_cause") == F.col("stat_cause_descr")).cast("double"))
-                 .alias("accuracy"),
-                 F.avg((F.col("stat_cause_descr") == F.lit(commonest)).cast("double"))
-                 .alias("baseline")).first()
-    metrics = {"accuracy": float(m["accuracy"] or 0.0), "baseline": float(m["baseline"] or 0.0),
-               "commonest_cause": commonest}
-    return predictions.select("fod_id", "predicted_cause"), metrics
+    scored = scored.select("fod_id", "predicted_cause", "stat_cause_descr")
+    if report is not None:
+        def share(predicted: Column) -> Column:
+            return F.avg(F.when(labelled, (predicted == F.col("stat_cause_descr")).cast("double")))
+        scored = scored.observe(report, share(F.col("predicted_cause")).alias("accuracy"),
+                                share(F.lit(causes[0])).alias("baseline"))
+    return scored.select("fod_id", "predicted_cause")
 
 
-def fire_cause_model(spark: SparkSession, root: str) -> DataFrame:
+def fire_cause_model(spark: SparkSession, root: str, report: Observation | None = None) -> DataFrame:
     """Predicted cause of every hold-out and every unlabelled fire."""
-    predictions, _ = train_and_score(spark, root)
-    return predictions
+    return predict_causes(fire_report_upsert(spark, root), report)

@@ -67,9 +67,12 @@ def fill_from_neighbours(days: DataFrame, adjacency: DataFrame, report: Observat
             .select("STCOUNTYFP", "RECORD_DATE", "estimate", "neighbours", "error_days", "mean_abs_error"))
 
 
-def pm25_gap_fill_neighbours(spark: SparkSession, root: str) -> DataFrame:
-    """PM2.5 of county-days without readings, from adjacent counties."""
-    return fill_from_neighbours(pm25_days(all_samples(spark, root)), fires.county_adjacency(spark, root))
+def pm25_gap_fill_neighbours(spark: SparkSession, root: str, report: Observation | None = None) -> DataFrame:
+    """PM2.5 of county-days without readings, from adjacent counties.
+
+    ``report`` receives ``error_days`` and ``mean_abs_error`` over all counties.
+    """
+    return fill_from_neighbours(pm25_days(all_samples(spark, root)), fires.county_adjacency(spark, root), report)
 
 
 # --------------------------------------------------------------------- ozone

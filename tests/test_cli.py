@@ -13,7 +13,7 @@ def test_lists_jobs(capsys, monkeypatch):
     cli.main()
     names = capsys.readouterr().out.split()
     assert "aq_hourly_rollup" in names and "fire_cleanse" in names
-    assert "train_and_score" not in names
+    assert "predict_causes" not in names
 
 
 def test_runs_a_job_into_parquet(spark, small_root, tmp_path, monkeypatch):
@@ -24,3 +24,10 @@ def test_runs_a_job_into_parquet(spark, small_root, tmp_path, monkeypatch):
     written = spark.read.parquet(out)
     want = air.aq_daily_rollup(spark, small_root)
     assert written.exceptAll(want).count() == 0 and want.exceptAll(written).count() == 0
+
+
+def test_prints_the_measured_error(spark, small_root, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(sys, "argv", ["airshed", "pm25_gap_fill_neighbours", "--root", small_root,
+                                      "--out", str(tmp_path / "filled")])
+    cli.main()
+    assert "mean_abs_error: " in capsys.readouterr().out

@@ -122,3 +122,10 @@ def test_forecast_without_earlier_days_is_the_level_so_far(spark):
     known = monitors.known_by_then(spark.createDataFrame(rows, DAYS), none)
     got = monitors.forecast_next_day(known).orderBy("TARGET_DATE").collect()
     assert [(r.forecast, r.observed) for r in got] == [(1.0, 2.0), (1.5, 3.0)]
+
+
+def test_neighbour_fill_reports_its_error_over_all_counties(spark, root):
+    report = Observation()
+    rows = monitors.pm25_gap_fill_neighbours(spark, root, report).collect()
+    assert rows and report.get["error_days"] >= max(r.error_days for r in rows) > 0
+    assert report.get["mean_abs_error"] > 0
