@@ -10,6 +10,10 @@ from airshed.functions import county_key, doy_to_date
 # Size classes below D (under 100 acres) that the cleansing drops.
 SMALL_SIZE_CLASSES = ("A", "B", "C")
 
+# Parts into which rows are dealt before they are sorted; Spark merges small ones and
+# splits large ones. Up to 200, it writes them without gathering rows in memory.
+DEALT_PARTS = 200
+
 # Columns of the cleansed fire table, in order.
 CLEANSED_COLUMNS = [
     "FOD_ID", "FIRE_NAME", "FIRE_YEAR", "DISCOVERY_DOY", "START_DATE",
@@ -78,9 +82,14 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     (max_by over a struct of strings plans as a sort-based aggregate and
     measured slower.) The limit is on by default
     (spark.sql.optimizer.windowGroupLimitThreshold); keep it on.
+
+    That limit sorts a task's rows, and a few compressed files can hold many.
+    So rows are first dealt out evenly, which bounds what a task sorts; copies
+    of a row meet there, and too many of them are split over tasks.
     """
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return (df.withColumn("_rank", F.row_number().over(w))
+    even = df.hint("rebalance", DEALT_PARTS, *[F.col(c) for c in dict.fromkeys([*keys, *order])])
+    return (even.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
 
 

@@ -36,6 +36,13 @@ def test_latest_and_top_k_limit_groups_before_the_shuffle(spark, small_root):
         assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_latest_revision_deals_rows_out_before_it_sorts_them(spark, small_root):
+    from airshed.plans import analytics
+    plan = analytics.hourly_latest_revision(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    # A plan's lines go from the result down to the table.
+    assert plan.rindex("Sort [") < plan.rindex("Exchange hashpartitioning")
+
+
 def test_building_a_query_starts_no_job_beyond_schema_reads(spark, small_root):
     from airshed.plans import air, exposure, fires, ingest
     sc = spark.sparkContext
