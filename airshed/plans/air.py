@@ -305,19 +305,29 @@ FROM d FULL OUTER JOIN h
 
 
 def site_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """One row per site and parameter: reporting span, row count, location."""
+    """One row per site and parameter: reporting span, row count, location.
+
+    Spark keeps the least number of a group in place, but sorts all rows to find
+    the least text. So dates are compared as numbers, and texts only once there
+    are few rows: one per site, parameter, county name and unreadable date.
+    """
     cols = ["state_code", "county_code", "site_num", "parameter_code", "date_local",
             "latitude", "longitude", "county_name"]
     rows = (read_table(spark, root, "hourly_samples").select(*cols)
             .unionByName(read_table(spark, root, "daily_summaries").select(*cols)))
-    return (rows.groupBy(fips("state_code", "county_code").alias("STCOUNTYFP"),
-                         "site_num", "parameter_code")
-            .agg(F.min("date_local").alias("first_date"),
-                 F.max("date_local").alias("last_date"),
-                 F.count(F.lit(1)).alias("rows"),
-                 F.min(to_float("latitude")).alias("latitude"),
-                 F.min(to_float("longitude")).alias("longitude"),
-                 F.min("county_name").alias("county_name")))
+    key, day = ["STCOUNTYFP", "site_num", "parameter_code"], iso_date("date_local")
+    few = (rows.withColumns({"STCOUNTYFP": fips("state_code", "county_code"), "day": day,
+                             "other_date": F.when(day.isNull(), F.col("date_local"))})
+           .groupBy(*key, "county_name", "other_date")
+           .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                F.count(F.lit(1)).alias("rows"),
+                F.min(to_float("latitude")).alias("latitude"),
+                F.min(to_float("longitude")).alias("longitude")))
+    return (few.groupBy(*key)
+            .agg(F.min(F.coalesce("other_date", F.col("first_day").cast("string"))).alias("first_date"),
+                 F.max(F.coalesce("other_date", F.col("last_day").cast("string"))).alias("last_date"),
+                 F.sum("rows").alias("rows"), F.min("latitude").alias("latitude"),
+                 F.min("longitude").alias("longitude"), F.min("county_name").alias("county_name")))
 
 
 SITE_INVENTORY_SQL = f"""

@@ -131,3 +131,19 @@ def test_iso_date_cases(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.d for r in df.select(iso_date("t").alias("d")).collect()]
     assert got == [dt.date(2020, 2, 29), None, None, None, None, None, None, None]
+
+
+def test_site_inventory_compares_any_date_text_without_sorting_readings(spark, tmp_path):
+    dates = {"0001": ["2020-02-01", "2020-10-03", "2019-12-31"], "0002": ["2020-02-30", "2020-02-28", "n/a", " 2021"],
+             "0003": ["0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31"]}
+    rows = [("06", "013", site, "88101", d, "37.5", "-121", "C") for site, days in dates.items() for d in days]
+    for name in ("hourly_samples", "daily_summaries"):
+        spark.createDataFrame(rows, "state_code string, county_code string, site_num string, parameter_code string, "
+                              "date_local string, latitude string, longitude string, county_name string"
+                              ).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = air.site_inventory(spark, str(tmp_path))
+    assert {r.site_num: (r.first_date, r.last_date, r.rows) for r in found.collect()} == {
+        site: (min(days), max(days), 2 * len(days)) for site, days in dates.items()}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # A plan's lines go from the result down to the tables.
+    assert plan.rindex("HashAggregate") > plan.rindex("SortAggregate")
