@@ -2,9 +2,13 @@
 
 Encoding a word costs far more than looking it up, and a corpus repeats most
 of its words. So texts are split into words, each distinct word is encoded
-once, and its ids are joined back to every place where it stands. The most
-common words, up to a fixed number, travel to all tasks; the others are joined
-by a shuffle.
+once, and its ids are joined back to every place where it stands. Common words,
+up to a fixed number, travel to all tasks; the others are joined by a shuffle.
+Which words count as common is judged by some of the texts. That decides only
+how a word gets its ids, not which.
+
+Texts meet their other words in compressed blocks: the ids of a corpus are
+large, so they are shuffled once and written nowhere else.
 
 A word here is what the tokenizer encodes on its own: letters, digits or signs
 with at most one space before them. Texts are first cut at white space, which
@@ -13,6 +17,7 @@ is cheap, and each task takes each cut piece apart only once.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections import Counter
@@ -21,23 +26,26 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airshed.session import fresh_folder
 from airshed.sources.tables import read_table
 
 # Most entries of the table of common words that every task holds (about 60
 # MB of memory), whatever the corpus.
 COMMON_WORDS = 300_000
+# About as many texts tell which words are common.
+JUDGED_TEXTS = 30_000
 # Most words that a task counts before it passes them on.
 COUNTED_WORDS = 300_000
 # Most chunks that a task remembers at a time.
 HELD_CHUNKS = 100_000
-# Most texts that a task has as Python strings at a time.
+# Most texts that a task has as Python strings at a time, and their most bytes unless one text alone has more.
 HELD_TEXTS = 500
+HELD_BYTES = 4_000_000
 
 # Unicode white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -120,11 +128,16 @@ def special_tokens(tokenizer: str) -> list[str]:
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Batches in parts of few rows with their texts, so that a task holds few texts at a time."""
+    """Batches in small parts with their texts, so that a task holds few texts at a time."""
     for batch in batches:
-        for start in range(0, batch.num_rows, HELD_TEXTS):
-            part = batch.slice(start, HELD_TEXTS)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            most = HELD_BYTES + (ends[start - 1] if start else 0)
+            fit = max(1, int(np.searchsorted(ends, most, "right")) - start)
+            part = batch.slice(start, min(fit, HELD_TEXTS))
             yield part, [t or "" for t in part.column("text").to_pylist()]
+            start += part.num_rows
 
 
 def _count(split: Splitter):
@@ -168,55 +181,86 @@ def _encode(tokenizer: str, kind: np.dtype):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(tokenizer)
         for batch in batches:
-            words = batch.column("word")
-            found = model.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+            words = batch.column("word").dictionary_encode()
+            found = model.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
             ids = pa.array([np.array(e.ids, kind).tobytes() for e in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([words, batch.column("count"), ids],
-                                             names=["word", "count", "ids"])
+            yield batch.append_column("ids", ids.take(words.indices))
     return run
 
 
-def word_table(texts: DataFrame, tokenizer: str) -> DataFrame:
-    """Each distinct word of ``text`` with its count and the bytes of its ids."""
+def common_words(texts: DataFrame, tokenizer: str) -> dict[str, bytes]:
+    """The most frequent words of some of the texts, with the bytes of their ids."""
     split = Splitter(special_tokens(tokenizer))
-    words = texts.select("text").mapInArrow(_count(split), "word string, count bigint")
-    words = words.groupBy("word").agg(F.sum("count").alias("count"))
-    return words.mapInArrow(_encode(tokenizer, id_type(tokenizer)), "word string, count bigint, ids binary")
+    some = texts.select("text").sample(min(1.0, JUDGED_TEXTS / max(1, texts.count())), seed=1)
+    words = some.mapInArrow(_count(split), "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
+    top = words.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).select("word")
+    table = top.mapInArrow(_encode(tokenizer, id_type(tokenizer)), "word string, ids binary").toArrow()
+    return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
+
+
+def _packed(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data).read_next_batch()
 
 
 def _look_up(split: Splitter, common, kind: np.dtype):
+    """Texts as packed blocks: their ids with gaps, the place of each gap's word in a list, and that list."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Lookup(split, common.value, kind)
         for batch, texts in _texts(batches):
-            found = [known.text(t) for t in texts]
-            yield (batch.drop_columns(["text"])
-                   .append_column("ids", pa.array([ids for ids, _ in found], pa.binary()))
-                   .append_column("others", pa.array([words for _, words in found], pa.list_(pa.string()))))
+            found, places = [known.text(t) for t in texts], {}
+            gaps = [[places.setdefault(w, len(places)) for w in words] for _, words in found]
+            block = _packed(batch.drop_columns(["text"])
+                            .append_column("ids", pa.array([ids for ids, _ in found], pa.binary()))
+                            .append_column("gaps", pa.array(gaps, pa.list_(pa.int32()))))
+            words = _packed(pa.RecordBatch.from_arrays([pa.array(places, pa.string())], names=["word"]))
+            name = int.from_bytes(hashlib.blake2b(block + words, digest_size=8).digest(), signed=True)
+            yield pa.RecordBatch.from_arrays([pa.array([name], pa.int64()), pa.array([block]), pa.array([words])],
+                                             names=["block", "texts", "words"])
     return run
 
 
-def _filled(ids: bytes, others: list[dict] | None, kind: np.dtype) -> bytes:
-    """``ids`` with each gap replaced by the ids of the word that belongs there."""
-    if not others:
-        return ids
-    gaps = np.flatnonzero(np.frombuffer(ids, kind) == np.iinfo(kind).max) * kind.itemsize
-    words = {w["place"]: w["ids"] for w in others}
-    parts, start = [], 0
-    for place, gap in enumerate(gaps.tolist()):
-        parts += [ids[start:gap], words[place]]
-        start = gap + kind.itemsize
-    return b"".join([*parts, ids[start:]])
+def _other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, packed in zip(batch.column("block"), batch.column("words")):
+            words = _unpacked(packed.as_py()).column("word")
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(name, len(words)), pa.array(np.arange(len(words), dtype=np.int32)), words],
+                names=["block", "place", "word"])
+
+
+def _filled(texts: pa.RecordBatch, words: pa.StructArray | None, kind: np.dtype) -> pa.ListArray:
+    """The ids of a block's texts, with each gap replaced by the ids of the word that belongs there."""
+    ids = texts.column("ids")
+    flat = np.frombuffer(b"".join(ids.to_pylist()), kind)
+    ends = np.cumsum([0, *pc.binary_length(ids).to_pylist()]) // kind.itemsize
+    sizes, starts = np.ones(len(flat), np.int64), np.arange(len(flat))
+    if words is not None:
+        place, parts = words.flatten()
+        long = pc.binary_length(parts).to_numpy().astype(np.int64) // kind.itemsize
+        size, start = np.zeros((2, len(place)), np.int64)
+        size[place], start[place] = long, len(flat) + np.cumsum(long) - long
+        gaps, which = np.flatnonzero(flat == np.iinfo(kind).max), texts.column("gaps").flatten().to_numpy()
+        sizes[gaps], starts[gaps] = size[which], start[which]
+        flat = np.concatenate([flat, np.frombuffer(b"".join(parts.to_pylist()), kind)])
+    done = np.concatenate([[0], np.cumsum(sizes)])
+    flat = flat[np.repeat(starts - done[:-1], sizes) + np.arange(done[-1])]
+    return pa.ListArray.from_arrays(pa.array(done[ends], pa.int32()), pa.array(flat.astype(np.int32)))
 
 
 def _fill(kind: np.dtype):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_filled(ids.as_py(), words.as_py(), kind)
-                     for ids, words in zip(batch.column("ids"), batch.column("words"))]
-            offsets = np.cumsum([0, *(len(ids) // kind.itemsize for ids in found)])
-            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                           pa.array(np.frombuffer(b"".join(found), kind).astype(np.int32)))
-            yield batch.drop_columns(["ids", "words"]).append_column("token_ids", ids)
+            for packed, words in zip(batch.column("texts"), batch.column("found")):
+                texts = _unpacked(packed.as_py())
+                yield (texts.drop_columns(["ids", "gaps"])
+                       .append_column("token_ids", _filled(texts, words.values, kind)))
     return run
 
 
@@ -229,28 +273,21 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame
     ids. A NULL or empty text has no ids. All rows come back, in any order. A
     given column named ``token_ids`` is replaced.
     """
-    spark = docs.sparkSession
     rest = [c for c in docs.columns if c not in (text_col, "token_ids")]
     texts = docs.select(F.col(text_col).cast("string").alias("text"),
                         F.struct(*rest).alias("rest") if rest else F.lit(None).cast("int").alias("rest"))
-    split = Splitter(special_tokens(tokenizer))
-    folder = fresh_folder(spark, "bpe_words")
-    word_table(texts, tokenizer).write.parquet(folder)
-    words = spark.read.parquet(folder)
-    top = words.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).select("word", "ids").toArrow()
-    common = spark.sparkContext.broadcast(dict(zip(top["word"].to_pylist(), top["ids"].to_pylist())))
-
-    # Written once, so that both sides of the join below see the same row numbers.
-    kind, rest_type = id_type(tokenizer), texts.schema["rest"].dataType.simpleString()
-    folder = fresh_folder(spark, "bpe_texts")
-    (texts.mapInArrow(_look_up(split, common, kind), f"rest {rest_type}, ids binary, others array<string>")
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(folder))
-    looked_up = spark.read.parquet(folder)
-    others = (looked_up.select("row", F.posexplode("others").alias("place", "word"))
-              .join(words.select("word", "ids"), "word").groupBy("row")
-              .agg(F.collect_list(F.struct("place", "ids")).alias("words")))
-    joined = looked_up.join(others, "row", "left").select("rest", "ids", "words")
-    done = joined.mapInArrow(_fill(kind), f"rest {rest_type}, token_ids array<int>")
+    split, kind = Splitter(special_tokens(tokenizer)), id_type(tokenizer)
+    common = docs.sparkSession.sparkContext.broadcast(common_words(texts, tokenizer))
+    # Both uses below read all columns, so that Spark shuffles the blocks once for both.
+    blocks = (texts.mapInArrow(_look_up(split, common, kind), "block bigint, texts binary, words binary")
+              .repartition("block"))
+    # Sorted, so that a word comes to be encoded once and not at each of its places.
+    words = (blocks.mapInArrow(_other_words, "block bigint, place int, word string")
+             .repartition("word").sortWithinPartitions("word")
+             .mapInArrow(_encode(tokenizer, kind), "block bigint, place int, word string, ids binary"))
+    found = words.groupBy("block").agg(F.collect_list(F.struct("place", "ids")).alias("found"))
+    done = (blocks.join(found, "block", "left")
+            .mapInArrow(_fill(kind), f"rest {texts.schema['rest'].dataType.simpleString()}, token_ids array<int>"))
     return done.select(*[F.col("rest")[c].alias(c) for c in rest], "token_ids")
 
 
