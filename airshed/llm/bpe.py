@@ -7,8 +7,9 @@ up to a fixed number, travel to all tasks; the others are joined by a shuffle.
 Which words count as common is judged by some of the texts. That decides only
 how a word gets its ids, not which.
 
-Texts meet their other words in compressed blocks: the ids of a corpus are
-large, so they are shuffled once and written nowhere else.
+Texts meet their other words in compressed blocks, which are shuffled once and
+written nowhere else. They hold one number for each word of a text: common words
+have small ones, so that blocks take less room than the texts' ids.
 
 A word here is what the tokenizer encodes on its own: letters, digits or signs
 with at most one space before them. Texts are first cut at white space, which
@@ -47,6 +48,9 @@ HELD_CHUNKS = 100_000
 HELD_TEXTS = 500
 HELD_BYTES = 4_000_000
 
+# Stands among the numbers of a text's words for a word that is not common.
+_GAP = b"\xff" * 4
+
 # Unicode white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -82,28 +86,27 @@ class Splitter:
 
 
 class Lookup(dict):
-    """Chunks with the ids of their common words, and their other words.
+    """Chunks with the numbers of their common words, and their other words.
 
-    A chunk of common words alone maps to its ids. Another one maps to a tuple:
-    the ids with a gap for each other word, and those words.
+    A chunk of common words alone maps to its numbers, four bytes each. Another
+    one maps to a tuple: the numbers with a gap for each other word, and those words.
     """
 
-    def __init__(self, split: Splitter, common: dict[str, bytes], ids: np.dtype):
+    def __init__(self, split: Splitter, common: dict[str, bytes]):
         super().__init__()
         self.split, self.common = split, common
-        self.gap = b"\xff" * ids.itemsize
 
     def __missing__(self, chunk: str) -> bytes | tuple[bytes, list[str]]:
         words = self.split.words(chunk)
-        ids = b"".join([self.common.get(w, self.gap) for w in words])
+        numbers = b"".join([self.common.get(w, _GAP) for w in words])
         others = [w for w in words if w not in self.common]
         if len(self) >= HELD_CHUNKS:
             self.clear()
-        self[chunk] = found = (ids, others) if others else ids
+        self[chunk] = found = (numbers, others) if others else numbers
         return found
 
     def text(self, text: str) -> tuple[bytes, list[str]]:
-        """The ids of a text, with gaps, and the words that belong there."""
+        """The numbers of a text's words, with gaps, and the words that belong there."""
         parts, others = [self[c] for c in self.split.chunks(text)], []
         for i, part in enumerate(parts):
             if type(part) is tuple:
@@ -113,13 +116,9 @@ class Lookup(dict):
 
 
 def id_type(tokenizer: str) -> np.dtype:
-    """The narrowest type for a tokenizer's ids that leaves its largest value free.
-
-    That value marks a gap among a text's ids, where a word that is not common
-    belongs.
-    """
+    """The narrowest type for a tokenizer's ids."""
     largest = max(Tokenizer.from_str(tokenizer).get_vocab().values(), default=0)
-    return np.dtype(np.uint16 if largest < 0xFFFF else np.uint32)
+    return np.dtype(np.uint16 if largest <= 0xFFFF else np.uint32)
 
 
 def special_tokens(tokenizer: str) -> list[str]:
@@ -127,6 +126,21 @@ def special_tokens(tokenizer: str) -> list[str]:
     return [t.content for t in Tokenizer.from_str(tokenizer).get_added_tokens_decoder().values()]
 
 
+def _release() -> None:
+    """Hand freed memory back to the system: Python workers live on after a task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _tidy(run):
+    """``run``, a function for mapInArrow, in a worker that keeps no freed memory before or after it."""
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release()
+        yield from run(batches)
+        _release()
+    return tidied
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Batches in small parts with their texts, so that a task holds few texts at a time."""
     for batch in batches:
@@ -188,14 +202,24 @@ def _encode(tokenizer: str, kind: np.dtype):
     return run
 
 
-def common_words(texts: DataFrame, tokenizer: str) -> dict[str, bytes]:
-    """The most frequent words of some of the texts, with the bytes of their ids."""
+def common_words(texts: DataFrame, tokenizer: str) -> tuple[list[str], pa.Array]:
+    """The most frequent words of some of the texts, most frequent first, and the bytes of their ids."""
     split = Splitter(special_tokens(tokenizer))
     some = texts.select("text").sample(min(1.0, JUDGED_TEXTS / max(1, texts.count())), seed=1)
-    words = some.mapInArrow(_count(split), "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
-    top = words.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).select("word")
-    table = top.mapInArrow(_encode(tokenizer, id_type(tokenizer)), "word string, ids binary").toArrow()
-    return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
+    words = some.mapInArrow(_tidy(_count(split)), "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
+    top = words.orderBy(F.desc("count"), "word").limit(COMMON_WORDS)
+    table = (top.mapInArrow(_tidy(_encode(tokenizer, id_type(tokenizer))), "word string, count bigint, ids binary")
+             .toArrow().sort_by([("count", "descending"), ("word", "ascending")]))
+    return table["word"].to_pylist(), table["ids"].combine_chunks()
+
+
+class Parts:
+    """The ids of numbered words, one after the other, with each word's start and size."""
+
+    def __init__(self, ids: pa.Array, kind: np.dtype):
+        self.flat = np.frombuffer(b"".join(ids.to_pylist()), kind)
+        self.sizes = pc.binary_length(ids).to_numpy(zero_copy_only=False).astype(np.int64) // kind.itemsize
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
 
 def _packed(batch: pa.RecordBatch) -> bytes:
@@ -209,20 +233,26 @@ def _unpacked(data: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(data).read_next_batch()
 
 
-def _look_up(split: Splitter, common, kind: np.dtype):
-    """Texts as packed blocks: their ids with gaps, the place of each gap's word in a list, and that list."""
+def _look_up(split: Splitter, common):
+    """Texts as packed blocks: the numbers of their words, and the words that have none in ``common``.
+
+    Those get the numbers after the common ones, by their place in the block's list.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Lookup(split, common.value, kind)
+        known = Lookup(split, common.value)
         for batch, texts in _texts(batches):
             found, places = [known.text(t) for t in texts], {}
-            gaps = [[places.setdefault(w, len(places)) for w in words] for _, words in found]
-            block = _packed(batch.drop_columns(["text"])
-                            .append_column("ids", pa.array([ids for ids, _ in found], pa.binary()))
-                            .append_column("gaps", pa.array(gaps, pa.list_(pa.int32()))))
-            words = _packed(pa.RecordBatch.from_arrays([pa.array(places, pa.string())], names=["word"]))
-            name = int.from_bytes(hashlib.blake2b(block + words, digest_size=8).digest(), signed=True)
-            yield pa.RecordBatch.from_arrays([pa.array([name], pa.int64()), pa.array([block]), pa.array([words])],
-                                             names=["block", "texts", "words"])
+            others = [len(known.common) + places.setdefault(w, len(places)) for _, words in found for w in words]
+            numbers = np.frombuffer(b"".join([n for n, _ in found]), np.uint32).copy()
+            numbers[numbers == 0xFFFFFFFF] = others
+            sizes = pa.array([len(n) // 4 for n, _ in found], pa.int32())
+            block = [_packed(batch.drop_columns(["text"]).append_column("size", sizes)),
+                     # First bytes, second bytes and so on stand together, which compresses far better.
+                     _packed(pa.RecordBatch.from_arrays(list(numbers.view(np.uint8).reshape(-1, 4).T.copy()), names=[*"0123"])),
+                     _packed(pa.RecordBatch.from_arrays([pa.array(places, pa.string())], names=["word"]))]
+            name = int.from_bytes(hashlib.blake2b(b"".join(block), digest_size=8).digest(), signed=True)
+            yield pa.RecordBatch.from_arrays([pa.array([name], pa.int64()), *(pa.array([b]) for b in block)],
+                                             names=["block", "texts", "numbers", "words"])
     return run
 
 
@@ -235,32 +265,33 @@ def _other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["block", "place", "word"])
 
 
-def _filled(texts: pa.RecordBatch, words: pa.StructArray | None, kind: np.dtype) -> pa.ListArray:
-    """The ids of a block's texts, with each gap replaced by the ids of the word that belongs there."""
-    ids = texts.column("ids")
-    flat = np.frombuffer(b"".join(ids.to_pylist()), kind)
-    ends = np.cumsum([0, *pc.binary_length(ids).to_pylist()]) // kind.itemsize
-    sizes, starts = np.ones(len(flat), np.int64), np.arange(len(flat))
+def _filled(numbers: np.ndarray, ends: np.ndarray, common: Parts, words: pa.StructArray | None,
+            kind: np.dtype) -> pa.ListArray:
+    """The ids of a block's texts, whose words are given by their numbers."""
+    flat, sizes, starts = common.flat, common.sizes, common.starts
     if words is not None:
-        place, parts = words.flatten()
-        long = pc.binary_length(parts).to_numpy().astype(np.int64) // kind.itemsize
+        place, ids = words.flatten()
+        others = Parts(ids, kind)
+        # Equal blocks share their words, so that a place may come more than once.
         size, start = np.zeros((2, len(place)), np.int64)
-        size[place], start[place] = long, len(flat) + np.cumsum(long) - long
-        gaps, which = np.flatnonzero(flat == np.iinfo(kind).max), texts.column("gaps").flatten().to_numpy()
-        sizes[gaps], starts[gaps] = size[which], start[which]
-        flat = np.concatenate([flat, np.frombuffer(b"".join(parts.to_pylist()), kind)])
-    done = np.concatenate([[0], np.cumsum(sizes)])
-    flat = flat[np.repeat(starts - done[:-1], sizes) + np.arange(done[-1])]
+        size[place], start[place] = others.sizes, len(flat) + others.starts
+        flat = np.concatenate([flat, others.flat])
+        sizes, starts = np.concatenate([sizes, size]), np.concatenate([starts, start])
+    long = sizes[numbers]
+    done = np.concatenate([[0], np.cumsum(long)])
+    flat = flat[np.repeat(starts[numbers] - done[:-1], long) + np.arange(done[-1])]
     return pa.ListArray.from_arrays(pa.array(done[ends], pa.int32()), pa.array(flat.astype(np.int32)))
 
 
-def _fill(kind: np.dtype):
+def _fill(common, kind: np.dtype):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for packed, words in zip(batch.column("texts"), batch.column("found")):
+            for packed, numbers, words in zip(*map(batch.column, ("texts", "numbers", "found"))):
                 texts = _unpacked(packed.as_py())
-                yield (texts.drop_columns(["ids", "gaps"])
-                       .append_column("token_ids", _filled(texts, words.values, kind)))
+                split = np.stack([c.to_numpy() for c in _unpacked(numbers.as_py()).columns], axis=1)
+                ends = np.cumsum([0, *texts.column("size").to_pylist()])
+                yield (texts.drop_columns(["size"]).append_column(
+                    "token_ids", _filled(split.view(np.uint32).ravel(), ends, common.value, words.values, kind)))
     return run
 
 
@@ -277,17 +308,19 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame
     texts = docs.select(F.col(text_col).cast("string").alias("text"),
                         F.struct(*rest).alias("rest") if rest else F.lit(None).cast("int").alias("rest"))
     split, kind = Splitter(special_tokens(tokenizer)), id_type(tokenizer)
-    common = docs.sparkSession.sparkContext.broadcast(common_words(texts, tokenizer))
+    share = docs.sparkSession.sparkContext.broadcast
+    words, ids = common_words(texts, tokenizer)
+    numbers, parts = share({w: i.to_bytes(4, "little") for i, w in enumerate(words)}), share(Parts(ids, kind))
     # Both uses below read all columns, so that Spark shuffles the blocks once for both.
-    blocks = (texts.mapInArrow(_look_up(split, common, kind), "block bigint, texts binary, words binary")
+    blocks = (texts.mapInArrow(_tidy(_look_up(split, numbers)), "block bigint, texts binary, numbers binary, words binary")
               .repartition("block"))
     # Sorted, so that a word comes to be encoded once and not at each of its places.
-    words = (blocks.mapInArrow(_other_words, "block bigint, place int, word string")
+    words = (blocks.mapInArrow(_tidy(_other_words), "block bigint, place int, word string")
              .repartition("word").sortWithinPartitions("word")
-             .mapInArrow(_encode(tokenizer, kind), "block bigint, place int, word string, ids binary"))
+             .mapInArrow(_tidy(_encode(tokenizer, kind)), "block bigint, place int, word string, ids binary"))
     found = words.groupBy("block").agg(F.collect_list(F.struct("place", "ids")).alias("found"))
     done = (blocks.join(found, "block", "left")
-            .mapInArrow(_fill(kind), f"rest {texts.schema['rest'].dataType.simpleString()}, token_ids array<int>"))
+            .mapInArrow(_tidy(_fill(parts, kind)), f"rest {texts.schema['rest'].dataType.simpleString()}, token_ids array<int>"))
     return done.select(*[F.col("rest")[c].alias(c) for c in rest], "token_ids")
 
 
@@ -307,6 +340,23 @@ def pieces(tokenizer: str) -> list[bytes]:
             for i in range(model.get_vocab_size())]
 
 
+def _decode(table):
+    """Texts of ids, passed on in small parts, so that a task holds few of them at a time."""
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        piece = table.value.__getitem__
+        _release()
+        for column in columns:
+            for start in range(0, len(column), HELD_TEXTS):
+                ids = column.slice(start, HELD_TEXTS)
+                ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+                flat = ids.flatten().to_numpy()
+                yield pa.array([b"".join(map(piece, flat[a:b].tolist())).decode("utf-8", "replace")
+                                for a, b in zip(ends, ends[1:])], pa.string())
+            column = ids = flat = None
+            _release()
+    return run
+
+
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` with ``decoded``, the text of its ``token_ids``.
 
@@ -314,14 +364,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     lets each task hold it. Bytes that are not UTF-8 become U+FFFD.
     """
     table = encoded.sparkSession.sparkContext.broadcast(pieces(tokenizer))
-
-    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        piece = table.value.__getitem__
-        for ids in columns:
-            flat, ends = ids.flatten().to_numpy(), np.cumsum([0, *(len(x) if x.is_valid else 0 for x in ids)])
-            yield pa.array([b"".join(map(piece, flat[a:b].tolist())).decode("utf-8", "replace")
-                            for a, b in zip(ends, ends[1:])], pa.string())
-    return encoded.withColumn("decoded", F.arrow_udf(run, "string")("token_ids"))
+    return encoded.withColumn("decoded", F.arrow_udf(_decode(table), "string")("token_ids"))
 
 
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
